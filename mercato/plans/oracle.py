@@ -1,0 +1,3 @@
+"""DuckDB SQL for reports, written from their definitions rather than from the Spark code."""
+
+ORACLE_SQL: dict[str, str] = {}
