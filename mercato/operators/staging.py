@@ -178,6 +178,34 @@ def stage_products(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _count(digits: int):
+    return lambda c: to_count(c, digits)
+
+
+# Typed columns of each staged table and the rule that converts each one.
+CONVERSIONS: dict[str, dict] = {
+    "orders": {**{c: to_time for c in ORDER_TIMES}, "order_estimated_delivery_date": to_date},
+    "order_items": {
+        "order_item_id": _count(3),
+        "shipping_limit_date": to_time,
+        "price": to_money,
+        "freight_value": to_money,
+    },
+    "order_payments": {
+        "payment_sequential": _count(3),
+        "payment_installments": _count(3),
+        "payment_value": to_money,
+    },
+    "order_reviews": {
+        "review_score": _count(3),
+        "review_creation_date": to_time,
+        "review_answer_timestamp": to_time,
+    },
+    "products": {c: _count(d) for c, d in PRODUCT_NUMBERS.items()},
+    "geolocation": {"geolocation_lat": to_coordinate, "geolocation_lng": to_coordinate},
+}
+
+
 STAGERS = {
     "customers": stage_customers,
     "geolocation": stage_geolocation,
