@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import baskets as bk
 from mercato.operators import customers as cu
 from mercato.operators import delivery as de
 from mercato.operators import payments as pay
@@ -202,3 +203,16 @@ def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, root: str, tolerance=Decimal("0.01")) -> DataFrame:
     w = Layers(spark, root)
     return pay.payment_reconciliation(w.fact_orders, w.order_payments, tolerance)
+
+
+# baskets
+def market_basket_pairs(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    return bk.market_basket_pairs(Layers(spark, root).fact_order_items, min_orders)
+
+
+def frequent_itemsets(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    return bk.frequent_itemsets(Layers(spark, root).fact_order_items, min_orders)
+
+
+def product_co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
+    return bk.product_co_purchase_components(Layers(spark, root).fact_order_items)
