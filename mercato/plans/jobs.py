@@ -38,20 +38,37 @@ WAREHOUSE_TABLES = (
     "fact_order_items",
 )
 
-# Facts are stored partitioned by purchase year so period reports prune files.
-PARTITION_COLUMN = "purchase_year"
+# Key of each warehouse table's storage buckets. Rows are stored in
+# ``key_bucket`` partitions (a hash of the key), so an incremental refresh
+# rewrites only the buckets that hold changed keys.
+BUCKET_KEYS = {
+    "dim_customer": "customer_id",
+    "dim_product": "product_id",
+    "dim_seller": "seller_id",
+    "dim_location": "zip_code_prefix",
+    "fact_orders": "order_id",
+    "fact_order_items": "order_id",
+}
+PARTITION_COLUMN = "key_bucket"
+DEFAULT_BUCKETS = 64
 
 
 class ReconciliationError(RuntimeError):
     """Written tables disagree where they must agree."""
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
+    """Storage bucket of a key: a stable hash, so a key always lands in the same bucket."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_table(df: DataFrame, path: str, bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``df`` as the complete table at ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.save(path)
+    if bucket_key is None:
+        df.write.mode("overwrite").parquet(path)
+        return
+    bucketed = df.withColumn(PARTITION_COLUMN, bucket_of(bucket_key, buckets))
+    bucketed.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -85,10 +102,6 @@ def build_staging_layer(spark: SparkSession, root: str, out_dir: str | None = No
     return _report(spark, rows, "table_name string, raw_rows bigint, staged_rows bigint")
 
 
-def with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, (F.col("date_key") / 10000).cast("int"))
-
-
 def write_warehouse(spark: SparkSession, layers: Layers, out: str) -> dict[str, int]:
     """Build and write the seven warehouse tables below ``out``; return their row counts.
 
@@ -97,19 +110,21 @@ def write_warehouse(spark: SparkSession, layers: Layers, out: str) -> dict[str,
     disagree on revenue or item count.
     """
     paths = {t: f"{out}/{t}" for t in WAREHOUSE_TABLES}
-    write_table(layers.dim_location, paths["dim_location"])
-    locations = read_table(spark, paths["dim_location"])
 
-    write_table(dw.link_customer_location(layers.dim_customer, locations), paths["dim_customer"])
-    write_table(dw.link_seller_location(layers.dim_seller, locations), paths["dim_seller"])
-    write_table(layers.dim_product, paths["dim_product"])
-    write_table(layers.dim_date, paths["dim_date"])
+    def write(table: str, df: DataFrame) -> None:
+        write_table(df, paths[table], BUCKET_KEYS.get(table))
 
-    write_table(with_year(layers.fact_order_items), paths["fact_order_items"], PARTITION_COLUMN)
+    write("dim_location", layers.dim_location)
+    locations = read_table(spark, paths["dim_location"])
+    write("dim_customer", dw.link_customer_location(layers.dim_customer, locations))
+    write("dim_seller", dw.link_seller_location(layers.dim_seller, locations))
+    write("dim_product", layers.dim_product)
+    write("dim_date", layers.dim_date)
+
+    write("fact_order_items", layers.fact_order_items)
     items = read_table(spark, paths["fact_order_items"])
     customers = read_table(spark, paths["dim_customer"])
-    orders = dw.fact_orders(layers.current_orders, items, layers.order_reviews, customers)
-    write_table(with_year(orders), paths["fact_orders"], PARTITION_COLUMN)
+    write("fact_orders", dw.fact_orders(layers.current_orders, items, layers.order_reviews, customers))
 
     check_facts(spark, read_table(spark, paths["fact_orders"]), items)
     return {t: count_rows(spark, p) for t, p in paths.items()}
@@ -129,3 +144,10 @@ def build_warehouse(spark: SparkSession, root: str, out_dir: str | None = None)
     counts = write_warehouse(spark, Layers(spark, root), out)
     return _report(spark, [(t, counts[t]) for t in WAREHOUSE_TABLES], "table_name string, rows bigint")
 
+
+
+def refresh_warehouse_end_to_end(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Append the exports landed below ``root`` to raw, restage and rebuild, resuming after a stop."""
+    from mercato.plans.refresh import refresh_end_to_end
+
+    return refresh_end_to_end(spark, root, out_dir or stable_dir(spark, "end_to_end", root))
