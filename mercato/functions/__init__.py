@@ -8,6 +8,7 @@ from mercato.functions.convert import (
     to_date,
     to_money,
     to_time,
+    trim_space,
 )
 from mercato.functions.text import STATE_NAMES, clean_city, display_city, expand_state
 
@@ -23,4 +24,5 @@ __all__ = [
     "to_date",
     "to_money",
     "to_time",
+    "trim_space",
 ]

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 # Control (Cc) and format (Cf) characters: CR, LF, tab, U+200B, U+FEFF, ...
 INVISIBLE_CHARS = r"[\p{Cc}\p{Cf}]"
+# White space at either end, Unicode separators (such as U+00A0) included.
+EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 # A plain decimal number: optional minus, digits, optional dot and digits.
 DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
 # A calendar date, optionally followed by a time of day after a space or T.
@@ -33,9 +35,14 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def trim_space(col: Column | str) -> Column:
+    """Trim white space, including no-break and other Unicode spaces, from both ends."""
+    return F.regexp_replace(_c(col), EDGE_SPACE, "")
+
+
 def strip_invisible(col: Column | str) -> Column:
-    """Remove control and format characters, then trim spaces."""
-    return F.trim(F.regexp_replace(_c(col), INVISIBLE_CHARS, ""))
+    """Remove control and format characters, then trim white space."""
+    return trim_space(F.regexp_replace(_c(col), INVISIBLE_CHARS, ""))
 
 
 def to_time(col: Column | str) -> Column:
@@ -54,7 +61,7 @@ def to_date(col: Column | str) -> Column:
 
 
 def _decimal(col: Column | str, precision: int, scale: int) -> Column:
-    text = F.trim(_c(col))
+    text = trim_space(col)
     return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast(f"decimal({precision},{scale})"))
 
 

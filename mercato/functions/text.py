@@ -12,6 +12,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mercato.functions.convert import trim_space
+
 # Brazilian state codes and their full names without accents.
 STATE_NAMES = {
     "AC": "Acre",
@@ -67,7 +69,7 @@ def expand_state(col: Column | str) -> Column:
     """
     c = _c(col)
     names = F.create_map(*[F.lit(x) for x in chain.from_iterable(STATE_NAMES.items())])
-    return F.coalesce(F.try_element_at(names, F.upper(F.trim(c))), c)
+    return F.coalesce(F.try_element_at(names, F.upper(trim_space(c))), c)
 
 
 def clean_city(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions import clean_city
+from mercato.functions import clean_city, trim_space
 from mercato.operators.common import pct, scalar
 
 # Natural keys of the raw tables, compared as raw text.
@@ -126,7 +126,7 @@ def orphan_references(child_name: str, child: DataFrame, column: str, parent: Da
 def missing_category_translations(raw_products: DataFrame, lookup: DataFrame, raw_items: DataFrame) -> DataFrame:
     """Product categories the lookup cannot translate, with their products and items."""
     key = "product_category_name"
-    cats = raw_products.select("product_id", F.trim(F.col(key)).alias(key)).where(F.col(key).isNotNull())
+    cats = raw_products.select("product_id", trim_space(F.col(key)).alias(key)).where(F.col(key).isNotNull())
     missing = cats.join(lookup.select(key), key, "left_anti")
     products = missing.groupBy(key).agg(F.count(F.lit(1)).alias("products"))
     ids = missing.where(F.col("product_id").isNotNull()).select(key, "product_id").distinct()

@@ -18,6 +18,7 @@ from mercato.functions import (
     display_city,
     expand_state,
     strip_invisible,
+    trim_space,
     to_coordinate,
     to_count,
     to_date,
@@ -170,7 +171,7 @@ def stage_products(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     key, english = "product_category_name", "product_category_name_english"
     names = lookup.select(F.col(key).alias("_key"), F.col(english).alias("_english"))
-    joined = raw.join(names, F.trim(raw[key]) == names["_key"], "left")
+    joined = raw.join(names, trim_space(raw[key]) == names["_key"], "left")
     return joined.select(
         "product_id",
         F.coalesce(F.col("_english"), raw[key]).alias(key),

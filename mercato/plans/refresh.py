@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from mercato.functions import trim_space
 from mercato.operators import staging as stg
 from mercato.operators import warehouse as dw
 from mercato.plans.jobs import (
@@ -182,7 +183,7 @@ def refresh_warehouse(
     if saved["categories"] is not None:
         cats = saved["categories"].select(F.col("product_category_name").alias("_category"))
         raw_products = layers.raw("products")
-        named = raw_products.join(cats, F.trim(raw_products["product_category_name"]) == cats["_category"], "left_semi")
+        named = raw_products.join(cats, trim_space(raw_products["product_category_name"]) == cats["_category"], "left_semi")
         products = _union([products, named.select("product_id").where(F.col("product_id").isNotNull())])
     if products is not None:
         merge("dim_product", products, layers.dim_product.join(products, "product_id", "left_semi"))

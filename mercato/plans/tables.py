@@ -9,6 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans.layers import Layers
+from mercato.plans.warehouse_sql import WAREHOUSE_SQL
+
+# DuckDB statements of each table over the raw tables (see warehouse_sql).
+STAGED_CUSTOMERS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_customers"
+STAGED_SELLERS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_sellers"
+STAGED_GEOLOCATION_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_geolocation"
+STAGED_ORDER_ITEMS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_order_items"
+STAGED_ORDER_PAYMENTS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_order_payments"
+STAGED_ORDER_REVIEWS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_order_reviews"
+STAGED_ORDERS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_orders"
+STAGED_PRODUCTS_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_products"
+STAGED_CATEGORY_TRANSLATION_SQL = WAREHOUSE_SQL + "SELECT * FROM stg_category_translation"
+CUSTOMER_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_customer"
+PRODUCT_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_product"
+SELLER_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_seller"
+LOCATION_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_location"
+LINKED_CUSTOMERS_SQL = WAREHOUSE_SQL + "SELECT * FROM link_customer_location"
+LINKED_SELLERS_SQL = WAREHOUSE_SQL + "SELECT * FROM link_seller_location"
+ITEM_FACT_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_order_items"
+ORDER_FACT_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_orders"
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
