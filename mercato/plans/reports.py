@@ -18,6 +18,7 @@ from mercato.operators import products as pr
 from mercato.operators import sales as sa
 from mercato.operators import sellers as se
 from mercato.plans.layers import Layers
+from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
 
 # sales
@@ -216,3 +217,310 @@ def frequent_itemsets(spark: SparkSession, root: str, min_orders: int = 20) -> D
 
 def product_co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
     return bk.product_co_purchase_components(Layers(spark, root).fact_order_items)
+
+
+# DuckDB statements of the reports over the raw tables, appended to the
+# warehouse views of ``warehouse_sql`` (used to check the Spark reports).
+def _pct(num: str, den: str) -> str:
+    return f"100.0 * CAST({num} AS DOUBLE) / CAST(nullif({den}, 0) AS DOUBLE)"
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CAST({num} AS DOUBLE) / CAST(nullif({den}, 0) AS DOUBLE)"
+
+
+_MONTHS = """, monthly AS (
+  SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
+         strftime(order_purchase_timestamp, '%B') AS month_name,
+         CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue, count(*) AS orders
+  FROM fact_orders WHERE date_key BETWEEN 20160101 AND 20201231 GROUP BY ALL
+)
+"""
+MONTHLY_SALES_SQL = WAREHOUSE_SQL + _MONTHS + "SELECT * FROM monthly"
+MONTHLY_GROWTH_SQL = WAREHOUSE_SQL + _MONTHS + f"""
+SELECT m.year, m.month, m.revenue, p.revenue AS previous_revenue, {_pct("m.revenue - p.revenue", "p.revenue")} AS growth_pct
+FROM monthly m LEFT JOIN monthly p ON p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+ORDER_VOLUME_BY_MONTH_SQL = WAREHOUSE_SQL + """
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS period_start, count(*) AS orders
+FROM fact_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+AVERAGE_TICKET_SQL = WAREHOUSE_SQL + f"""
+SELECT count(total_order_value) AS orders, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue,
+       {_ratio("sum(total_order_value)", "count(total_order_value)")} AS average_ticket
+FROM fact_orders
+"""
+PURCHASE_TIMING_SQL = WAREHOUSE_SQL + """
+SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS weekday, CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour,
+       count(*) AS orders, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue
+FROM fact_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+ORDER_STATUS_FUNNEL_SQL = WAREHOUSE_SQL + f"""
+, counts AS (
+  SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month_start, order_status, count(*) AS orders
+  FROM current_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+)
+SELECT month_start, order_status, orders, {_pct("orders", "sum(orders) OVER (PARTITION BY month_start)")} AS share_pct
+FROM counts
+"""
+CATEGORY_MONTHLY_REVENUE_SQL = WAREHOUSE_SQL + """
+SELECT product_category_name, CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key // 100) % 100 AS INTEGER) AS month,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue, count(*) AS items
+FROM item_categories WHERE date_key IS NOT NULL GROUP BY 1, 2, 3
+"""
+AVG_DELIVERY_TIME_SQL = WAREHOUSE_SQL + """
+SELECT count(*) AS delivered_orders, avg(CAST(delivery_days AS DOUBLE)) AS avg_delivery_days FROM delivered
+"""
+LATE_DELIVERY_RATE_SQL = WAREHOUSE_SQL + f"""
+SELECT count(*) AS delivered_orders, count(*) FILTER (WHERE delivery_delay > 0) AS late_orders,
+       {_pct("count(*) FILTER (WHERE delivery_delay > 0)", "count(*)")} AS late_pct
+FROM delivered
+"""
+DELIVERY_TIME_BY_STATE_SQL = WAREHOUSE_SQL + """
+SELECT c.customer_state, count(*) AS delivered_orders, avg(CAST(d.delivery_days AS DOUBLE)) AS avg_delivery_days
+FROM delivered d LEFT JOIN dim_customer c ON d.customer_id = c.customer_id GROUP BY 1
+"""
+REVIEW_VS_DELIVERY_SQL = WAREHOUSE_SQL + """
+SELECT delivery_days, count(*) AS orders, count(avg_review_score) AS reviewed_orders, avg(avg_review_score) AS avg_review_score
+FROM fact_orders WHERE delivery_days IS NOT NULL GROUP BY 1
+"""
+DELIVERY_SEGMENTS_SQL = WAREHOUSE_SQL + """
+SELECT CASE WHEN delivery_delay <= 0 THEN 'On Time' WHEN delivery_delay <= 5 THEN 'Slight Delay' ELSE 'Severe Delay' END AS segment,
+       count(*) AS orders, count(avg_review_score) AS reviewed_orders, avg(avg_review_score) AS avg_review_score
+FROM fact_orders WHERE delivery_delay IS NOT NULL GROUP BY 1
+"""
+OVERDUE_ORDERS_SQL = WAREHOUSE_SQL + """
+, cutoff AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS as_of FROM current_orders)
+SELECT order_id, order_status, order_estimated_delivery_date,
+       CAST(datediff('day', order_estimated_delivery_date, as_of) AS INTEGER) AS days_overdue
+FROM current_orders, cutoff
+WHERE order_status NOT IN ('delivered', 'canceled', 'unavailable')
+  AND order_delivered_customer_date IS NULL AND order_estimated_delivery_date < as_of
+"""
+_PEOPLE = ", people AS (SELECT * FROM fact_orders WHERE customer_unique_id IS NOT NULL)\n"
+TOP_CUSTOMERS_SQL = WAREHOUSE_SQL + _PEOPLE + """
+, spent AS (SELECT customer_unique_id, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS total_spent, count(*) AS orders
+            FROM people GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC NULLS LAST, customer_unique_id) AS INTEGER) AS rank,
+       customer_unique_id, total_spent, orders
+FROM spent ORDER BY rank LIMIT 10
+"""
+CUSTOMER_LIFETIME_VALUE_SQL = WAREHOUSE_SQL + _PEOPLE + f"""
+SELECT customer_unique_id, count(*) AS orders, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS total_spent,
+       {_ratio("sum(total_order_value)", "count(total_order_value)")} AS avg_ticket,
+       min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+FROM people GROUP BY 1
+"""
+RETENTION_COHORTS_SQL = WAREHOUSE_SQL + _PEOPLE + f"""
+, active AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+             FROM people WHERE order_purchase_timestamp IS NOT NULL)
+, cohort AS (SELECT customer_unique_id, min(month) AS cohort_month FROM active GROUP BY 1)
+, counts AS (
+  SELECT c.cohort_month,
+         CAST((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month) AS INTEGER) AS months_since,
+         count(*) AS active_customers
+  FROM active a JOIN cohort c USING (customer_unique_id) GROUP BY 1, 2
+)
+SELECT cohort_month, months_since, active_customers,
+       max(CASE WHEN months_since = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS cohort_size,
+       {_pct("active_customers", "max(CASE WHEN months_since = 0 THEN active_customers END) OVER (PARTITION BY cohort_month)")} AS retention_pct
+FROM counts
+"""
+RFM_SEGMENTS_SQL = WAREHOUSE_SQL + _PEOPLE + """
+, cutoff AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS as_of FROM fact_orders)
+, per AS (
+  SELECT customer_unique_id, max(CAST(order_purchase_timestamp AS DATE)) AS last_day, count(*) AS frequency,
+         CAST(coalesce(sum(total_order_value), 0) AS DECIMAL(18,2)) AS monetary
+  FROM people GROUP BY 1
+)
+, ranked AS (
+  SELECT customer_unique_id, CAST(datediff('day', last_day, as_of) AS INTEGER) AS recency_days, frequency, monetary,
+         rank() OVER (ORDER BY datediff('day', last_day, as_of) DESC) AS rr,
+         rank() OVER (ORDER BY frequency) AS fr, rank() OVER (ORDER BY monetary) AS mr,
+         count(*) OVER () AS n
+  FROM per, cutoff WHERE last_day IS NOT NULL
+)
+, scored AS (
+  SELECT customer_unique_id, recency_days, frequency, monetary,
+         CAST(floor(5 * (rr - 1) / n) + 1 AS INTEGER) AS r_score,
+         CAST(floor(5 * (fr - 1) / n) + 1 AS INTEGER) AS f_score,
+         CAST(floor(5 * (mr - 1) / n) + 1 AS INTEGER) AS m_score
+  FROM ranked
+)
+SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+               WHEN f_score >= 4 AND r_score >= 3 THEN 'Loyal'
+               WHEN f_score >= 4 THEN 'At Risk'
+               WHEN r_score >= 4 THEN 'Recent'
+               WHEN r_score <= 2 THEN 'Lost'
+               ELSE 'Regular' END AS segment
+FROM scored
+"""
+CUSTOMER_CHURN_SQL = WAREHOUSE_SQL + _PEOPLE + f"""
+, cutoff AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS as_of FROM fact_orders)
+, last AS (SELECT customer_unique_id, max(CAST(order_purchase_timestamp AS DATE)) AS last_day FROM people GROUP BY 1)
+, counts AS (
+  SELECT CASE WHEN datediff('day', last_day, as_of) > 180 THEN 'churned' ELSE 'active' END AS status, count(*) AS customers
+  FROM last, cutoff WHERE last_day IS NOT NULL GROUP BY 1
+)
+SELECT status, customers, {_pct("customers", "sum(customers) OVER ()")} AS share_pct FROM counts
+"""
+REPEAT_RATE_SQL = WAREHOUSE_SQL + _PEOPLE + f"""
+, per AS (SELECT customer_unique_id, count(*) AS n FROM people GROUP BY 1)
+SELECT count(*) AS customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
+       {_pct("count(*) FILTER (WHERE n > 1)", "count(*)")} AS repeat_pct
+FROM per
+"""
+SALES_BY_STATE_SQL = WAREHOUSE_SQL + """
+SELECT customer_state, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue, count(*) AS orders
+FROM orders_by_state GROUP BY 1
+"""
+AVG_SPEND_BY_REGION_SQL = WAREHOUSE_SQL + f"""
+SELECT customer_state, count(total_order_value) AS orders, count(DISTINCT customer_unique_id) AS customers,
+       CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue,
+       {_ratio("sum(total_order_value)", "count(total_order_value)")} AS avg_per_order,
+       {_ratio("sum(total_order_value)", "count(DISTINCT customer_unique_id)")} AS avg_per_customer
+FROM orders_by_state GROUP BY 1
+"""
+CUSTOMERS_BY_LOCATION_SQL = WAREHOUSE_SQL + """
+SELECT l.location_state, l.location_city, count(DISTINCT f.customer_unique_id) AS customers, count(*) AS orders,
+       CAST(sum(f.total_order_value) AS DECIMAL(18,2)) AS spend
+FROM fact_orders f LEFT JOIN link_customer_location l ON f.customer_id = l.customer_id GROUP BY 1, 2
+"""
+CUSTOMER_CONCENTRATION_SQL = WAREHOUSE_SQL + f"""
+SELECT customer_state, count(DISTINCT customer_unique_id) AS customers,
+       {_pct("count(DISTINCT customer_unique_id)", "(SELECT count(DISTINCT customer_unique_id) FROM dim_customer)")} AS share_pct
+FROM dim_customer GROUP BY 1
+"""
+STATE_SCORECARD_SQL = WAREHOUSE_SQL + f"""
+SELECT customer_state, count(*) AS orders, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue,
+       count(*) FILTER (WHERE delivery_delay IS NOT NULL AND delivery_days IS NOT NULL) AS delivered_orders,
+       avg(CAST(delivery_days AS DOUBLE)) FILTER (WHERE delivery_delay IS NOT NULL AND delivery_days IS NOT NULL) AS avg_delivery_days,
+       {_pct("count(*) FILTER (WHERE delivery_delay > 0 AND delivery_days IS NOT NULL)", "count(*) FILTER (WHERE delivery_delay IS NOT NULL AND delivery_days IS NOT NULL)")} AS late_pct,
+       avg(avg_review_score) AS avg_review_score
+FROM orders_by_state GROUP BY 1
+"""
+TOP_CATEGORIES_BY_REVENUE_SQL = WAREHOUSE_SQL + """
+, per AS (SELECT product_category_name, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue, count(*) AS items
+          FROM item_categories GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_category_name) AS INTEGER) AS rank, product_category_name, revenue, items
+FROM per ORDER BY rank LIMIT 10
+"""
+TOP_CATEGORIES_BY_UNITS_SQL = WAREHOUSE_SQL + """
+, per AS (SELECT product_category_name, count(*) AS items, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue
+          FROM item_categories GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY items DESC, product_category_name) AS INTEGER) AS rank, product_category_name, items, revenue
+FROM per ORDER BY rank LIMIT 10
+"""
+AVG_TICKET_BY_PRODUCT_SQL = WAREHOUSE_SQL + f"""
+SELECT product_id, count(*) AS items, CAST(sum(price) AS DECIMAL(18,2)) AS revenue, {_ratio("sum(price)", "count(price)")} AS avg_price
+FROM fact_order_items WHERE product_id IS NOT NULL GROUP BY 1
+"""
+TOP_PRODUCTS_SQL = WAREHOUSE_SQL + """
+, per AS (SELECT product_id, count(*) AS items, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue
+          FROM fact_order_items WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY items DESC, product_id) AS INTEGER) AS rank, product_id, items, revenue
+FROM per ORDER BY rank LIMIT 10
+"""
+ITEM_TICKET_DISTRIBUTION_SQL = WAREHOUSE_SQL + """
+SELECT CAST(50.00 * floor(total_value / 50.00) AS DECIMAL(18,2)) AS bucket_start, count(*) AS items
+FROM fact_order_items WHERE total_value IS NOT NULL GROUP BY 1
+"""
+PARETO_CONTRIBUTION_SQL = WAREHOUSE_SQL + f"""
+, per AS (SELECT product_id AS group_key, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue
+          FROM fact_order_items WHERE product_id IS NOT NULL GROUP BY 1)
+, ranked AS (
+  SELECT group_key, revenue, row_number() OVER (ORDER BY revenue DESC, group_key) AS rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, group_key ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(revenue) OVER () AS total
+  FROM per
+)
+SELECT group_key, revenue, rank, {_pct("revenue", "total")} AS share_pct, {_pct("cum", "total")} AS cumulative_pct
+FROM ranked
+"""
+TOP_SELLERS_SQL = WAREHOUSE_SQL + """
+, per AS (SELECT seller_id, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue, count(*) AS items,
+                 count(DISTINCT order_id) AS orders
+          FROM fact_order_items WHERE seller_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, seller_id) AS INTEGER) AS rank, seller_id, revenue, items, orders
+FROM per ORDER BY rank LIMIT 10
+"""
+_SELLER_ORDERS = """, seller_orders AS (
+  SELECT p.seller_id, f.* EXCLUDE (customer_id)
+  FROM (SELECT DISTINCT seller_id, order_id FROM fact_order_items WHERE seller_id IS NOT NULL) p
+  JOIN fact_orders f ON p.order_id = f.order_id
+)
+"""
+WORST_DELIVERY_SELLERS_SQL = WAREHOUSE_SQL + _SELLER_ORDERS + """
+, per AS (SELECT seller_id, count(*) AS delivered_orders, avg(CAST(delivery_delay AS DOUBLE)) AS avg_delay,
+                 avg(CAST(delivery_days AS DOUBLE)) AS avg_delivery_days
+          FROM seller_orders WHERE delivery_delay IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY avg_delay DESC, seller_id) AS INTEGER) AS rank, seller_id, delivered_orders, avg_delay, avg_delivery_days
+FROM per ORDER BY rank LIMIT 10
+"""
+SELLER_SCORECARD_SQL = WAREHOUSE_SQL + _SELLER_ORDERS + f"""
+, sales AS (SELECT seller_id, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue, count(*) AS items,
+                   count(DISTINCT order_id) AS orders
+            FROM fact_order_items WHERE seller_id IS NOT NULL GROUP BY 1)
+, service AS (SELECT seller_id, count(delivery_delay) AS delivered_orders,
+                     count(*) FILTER (WHERE delivery_delay > 0) AS late, avg(avg_review_score) AS avg_review_score
+              FROM seller_orders GROUP BY 1)
+SELECT s.seller_id, s.revenue, s.items, s.orders, coalesce(v.delivered_orders, 0) AS delivered_orders,
+       {_pct("v.late", "v.delivered_orders")} AS late_pct, v.avg_review_score
+FROM sales s LEFT JOIN service v USING (seller_id)
+"""
+SELLER_DISTRIBUTION_SQL = WAREHOUSE_SQL + f"""
+SELECT seller_state, seller_city, count(*) AS sellers, {_pct("count(*)", "(SELECT count(*) FROM dim_seller)")} AS share_pct
+FROM dim_seller GROUP BY 1, 2
+"""
+SELLER_CUSTOMER_STATE_FLOWS_SQL = WAREHOUSE_SQL + """
+SELECT s.seller_state, c.customer_state, count(*) AS items, CAST(coalesce(sum(i.price), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(i.freight_value), 0) AS DECIMAL(18,2)) AS freight
+FROM fact_order_items i LEFT JOIN dim_seller s ON i.seller_id = s.seller_id
+LEFT JOIN dim_customer c ON i.customer_id = c.customer_id GROUP BY 1, 2
+"""
+SELLER_CUSTOMER_DISTANCE_SQL = WAREHOUSE_SQL + """
+, points AS (SELECT location_key, latitude, longitude FROM dim_location WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+, pairs AS (
+  SELECT i.freight_value, f.delivery_days, sp.latitude AS slat, sp.longitude AS slng, cp.latitude AS clat, cp.longitude AS clng
+  FROM fact_order_items i
+  JOIN link_seller_location s ON i.seller_id = s.seller_id JOIN points sp ON s.location_key = sp.location_key
+  JOIN link_customer_location c ON i.customer_id = c.customer_id JOIN points cp ON c.location_key = cp.location_key
+  LEFT JOIN fact_orders f ON i.order_id = f.order_id
+)
+, dist AS (
+  SELECT *, 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(clat - slat) / 2), 2)
+           + cos(radians(slat)) * cos(radians(clat)) * pow(sin(radians(clng - slng) / 2), 2)))) AS km
+  FROM pairs
+)
+SELECT CASE WHEN km < 50 THEN '0-50' WHEN km < 200 THEN '50-200' WHEN km < 500 THEN '200-500'
+            WHEN km < 1000 THEN '500-1000' ELSE '1000+' END AS band,
+       count(*) AS items, avg(km) AS avg_distance_km, avg(CAST(freight_value AS DOUBLE)) AS avg_freight,
+       avg(CAST(delivery_days AS DOUBLE)) AS avg_delivery_days
+FROM dist GROUP BY 1
+"""
+PAYMENT_TYPE_MIX_SQL = WAREHOUSE_SQL + f"""
+, pay_rows AS (SELECT DISTINCT * FROM stg_order_payments)
+SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       CAST(sum(payment_value) AS DECIMAL(18,2)) AS total_value,
+       {_pct("sum(payment_value)", "(SELECT sum(payment_value) FROM pay_rows)")} AS value_share_pct,
+       avg(CAST(payment_installments AS DOUBLE)) AS avg_installments
+FROM pay_rows GROUP BY 1
+"""
+PAYMENT_RECONCILIATION_SQL = WAREHOUSE_SQL + """
+, paid AS (SELECT order_id, sum(payment_value) AS paid, count(*) AS n
+           FROM (SELECT DISTINCT * FROM stg_order_payments) WHERE order_id IS NOT NULL GROUP BY 1)
+, cmp AS (
+  SELECT f.order_id, CAST(coalesce(f.total_order_value, 0) + coalesce(f.total_freight, 0) AS DECIMAL(18,2)) AS billed,
+         CAST(coalesce(p.paid, 0) AS DECIMAL(18,2)) AS paid, p.n
+  FROM fact_orders f LEFT JOIN paid p ON f.order_id = p.order_id
+)
+SELECT order_id, billed, paid, CAST(paid - billed AS DECIMAL(18,2)) AS difference,
+       CASE WHEN n IS NULL THEN 'unpaid' ELSE 'mismatch' END AS status
+FROM cmp WHERE abs(paid - billed) > 0.01
+"""
+MARKET_BASKET_PAIRS_SQL = WAREHOUSE_SQL + """
+, basket AS (SELECT DISTINCT order_id, product_id FROM fact_order_items WHERE product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
