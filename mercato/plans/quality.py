@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import quality as q
 from mercato.operators.staging import CONVERSIONS
 from mercato.plans.layers import Layers
+from mercato.plans.warehouse_sql import CLEAN_CITY_SQL, WAREHOUSE_SQL
 
 # Raw tables whose staging keeps one row per raw row.
 ROW_PRESERVING = (
@@ -69,3 +70,98 @@ def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         w.seller_locations,
     )
 
+
+
+# DuckDB statements of the quality reports over the raw tables.
+CLEAN_CITY_AUDIT_SQL = f"""
+SELECT geolocation_city, {CLEAN_CITY_SQL('geolocation_city')} AS cleaned, count(*) AS samples
+FROM mkt_geolocation GROUP BY 1
+"""
+
+
+def _typed_sql() -> str:
+    from mercato.plans.warehouse_sql import _dec, _time
+
+    rules = {
+        "orders": [(c, _time(c)) for c in ("order_purchase_timestamp", "order_approved_at",
+                                           "order_delivered_carrier_date", "order_delivered_customer_date",
+                                           "order_estimated_delivery_date")],
+        "order_items": [("order_item_id", _dec("order_item_id", 3, 0)), ("shipping_limit_date", _time("shipping_limit_date")),
+                        ("price", _dec("price", 18, 2)), ("freight_value", _dec("freight_value", 18, 2))],
+        "order_payments": [("payment_sequential", _dec("payment_sequential", 3, 0)),
+                           ("payment_installments", _dec("payment_installments", 3, 0)),
+                           ("payment_value", _dec("payment_value", 18, 2))],
+        "order_reviews": [("review_score", _dec("review_score", 3, 0)),
+                          ("review_creation_date", _time("review_creation_date")),
+                          ("review_answer_timestamp", _time("review_answer_timestamp"))],
+        "products": [(c, _dec(c, d, 0)) for c, d in (("product_name_lenght", 3), ("product_description_lenght", 5),
+                                                     ("product_photos_qty", 3), ("product_weight_g", 5),
+                                                     ("product_length_cm", 3), ("product_height_cm", 3),
+                                                     ("product_width_cm", 3))],
+        "geolocation": [("geolocation_lat", _dec("geolocation_lat", 9, 6)), ("geolocation_lng", _dec("geolocation_lng", 9, 6))],
+    }
+    parts = []
+    for table, cols in rules.items():
+        for col, expr in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, count({col}) AS raw_values, "
+                f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({expr}) IS NULL) AS failed FROM mkt_{table}"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return (
+        f"SELECT table_name, column_name, raw_values, failed, "
+        f"100.0 * CAST(failed AS DOUBLE) / CAST(nullif(raw_values, 0) AS DOUBLE) AS failed_pct FROM ({body})"
+    )
+
+
+TYPE_CONVERSION_AUDIT_SQL = _typed_sql()
+
+
+def _duplicates_sql() -> str:
+    keys = {
+        "orders": ("mkt_orders", ["order_id"]),
+        "order_items": ("mkt_order_items", ["order_id", "order_item_id"]),
+        "order_payments": ("mkt_order_payments", ["order_id", "payment_sequential"]),
+        "order_reviews": ("mkt_order_reviews", ["review_id", "order_id"]),
+        "customers": ("mkt_customers", ["customer_id"]),
+        "sellers": ("mkt_sellers", ["seller_id"]),
+        "products": ("mkt_products", ["product_id"]),
+        "product_category_name_translation": ("mkt_category_translation", ["product_category_name"]),
+    }
+    parts = []
+    for table, (src, cols) in keys.items():
+        not_null = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        key = " || '|' || ".join(cols)
+        parts.append(
+            f"SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS copies, "
+            f"count(DISTINCT {src}) AS versions FROM {src} WHERE {not_null} GROUP BY {', '.join(cols)} HAVING count(*) >= 2"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_KEY_REPORT_SQL = _duplicates_sql()
+
+
+def _orphans_sql() -> str:
+    parts = []
+    for child, col, parent, pcol in q.REFERENCES:
+        c, p = f"mkt_{child}", f"mkt_{parent}"
+        orphan = f"{col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {p} WHERE {pcol} IS NOT NULL)"
+        parts.append(
+            f"SELECT '{child}.{col}' AS relation, count(*) AS child_rows, count(*) FILTER (WHERE {col} IS NULL) AS null_rows, "
+            f"count(*) FILTER (WHERE {orphan}) AS orphan_rows, count(DISTINCT {col}) FILTER (WHERE {orphan}) AS orphan_values FROM {c}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+ORPHAN_REFERENCE_REPORT_SQL = _orphans_sql()
+
+MISSING_CATEGORY_TRANSLATIONS_SQL = WAREHOUSE_SQL + """
+, cats AS (SELECT product_id, regexp_replace(product_category_name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS product_category_name
+           FROM mkt_products WHERE product_category_name IS NOT NULL)
+, missing AS (SELECT * FROM cats WHERE product_category_name NOT IN (SELECT product_category_name FROM stg_category_translation))
+, ids AS (SELECT DISTINCT product_category_name, product_id FROM missing WHERE product_id IS NOT NULL)
+, items AS (SELECT i.product_category_name, count(*) AS items FROM ids i JOIN mkt_order_items o ON o.product_id = i.product_id GROUP BY 1)
+SELECT m.product_category_name, count(*) AS products, coalesce(max(i.items), 0) AS items
+FROM missing m LEFT JOIN items i USING (product_category_name) GROUP BY 1
+"""
