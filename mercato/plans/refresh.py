@@ -52,11 +52,12 @@ def append_raw(root: str, batch: dict[str, DataFrame]) -> None:
         land_raw(rows, table).write.mode("append").parquet(table_path(root, RAW_FILES[table]))
 
 
-def _ids(batch: dict[str, DataFrame], table: str, column: str, alias: str) -> DataFrame | None:
+def _ids(batch: dict[str, DataFrame], table: str, column: str, alias: str, keep_null: bool = False) -> DataFrame | None:
     df = batch.get(table)
     if df is None:
         return None
-    return df.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull())
+    ids = df.select(F.col(column).alias(alias))
+    return ids if keep_null else ids.where(F.col(alias).isNotNull())
 
 
 def _union(parts: list[DataFrame | None]) -> DataFrame | None:
@@ -84,10 +85,13 @@ def merge_table(
     contents are written to ``scratch`` first, because a table cannot be
     overwritten by a plan that reads it.
     """
-    keys = touched.select(F.col(key)).distinct().withColumn(PARTITION_COLUMN, bucket_of(key, buckets))
+    keys = touched.select(F.col(key).alias("_key")).distinct().withColumn(PARTITION_COLUMN, bucket_of("_key", buckets))
     hit = keys.select(PARTITION_COLUMN).distinct()
     current = spark.read.parquet(path)
-    kept = current.join(hit, PARTITION_COLUMN, "left_semi").join(keys, [PARTITION_COLUMN, key], "left_anti")
+    in_hit = current.join(hit, PARTITION_COLUMN, "left_semi")
+    # Null-safe key match: a NULL key (such as a location without zip) is a key like any other.
+    same = (in_hit[PARTITION_COLUMN] == keys[PARTITION_COLUMN]) & in_hit[key].eqNullSafe(keys["_key"])
+    kept = in_hit.join(keys, same, "left_anti")
     fresh = rebuilt.withColumn(PARTITION_COLUMN, bucket_of(key, buckets)).select(*current.columns)
     kept.unionByName(fresh).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(scratch)
     (
@@ -122,7 +126,7 @@ def refresh_warehouse(
         ]
     )
     customer_ids = _ids(batch, "customers", "customer_id", "customer_id")
-    zips = _ids(batch, "geolocation", "geolocation_zip_code_prefix", "zip_code_prefix")
+    zips = _ids(batch, "geolocation", "geolocation_zip_code_prefix", "zip_code_prefix", keep_null=True)
     seller_ids = _ids(batch, "sellers", "seller_id", "seller_id")
     product_ids = _ids(batch, "products", "product_id", "product_id")
     categories = None
@@ -157,9 +161,10 @@ def refresh_warehouse(
 
     # Locations of touched zips, then the customers and sellers linked through them.
     if saved["zips"] is not None:
-        z = saved["zips"]
-        rebuilt = layers.dim_location.join(z, "zip_code_prefix", "left_semi")
-        merge("dim_location", z, rebuilt)
+        z = saved["zips"].select(F.col("zip_code_prefix").alias("_zip"))
+        locs = layers.dim_location
+        rebuilt = locs.join(z, locs["zip_code_prefix"].eqNullSafe(z["_zip"]), "left_semi")
+        merge("dim_location", saved["zips"], rebuilt)
     locations = read_table(spark, paths["dim_location"])
 
     def touched_people(ids: DataFrame | None, dim: DataFrame, key: str, zip_col: str) -> DataFrame | None:

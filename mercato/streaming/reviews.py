@@ -84,6 +84,6 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 def run_review_loader(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the landed review files to the end and return the raw review table."""
     stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    query = start_review_loader(stream, f"{out}/reviews", f"{out}/checkpoints/reviews")
+    query = start_review_loader(stream, out, f"{out}/checkpoints/reviews")
     query.awaitTermination()
-    return read_reviews(spark, f"{out}/reviews")
+    return read_reviews(spark, out)
