@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 INVISIBLE_CHARS = r"[\p{Cc}\p{Cf}]"
 # White space at either end, Unicode separators (such as U+00A0) included.
 EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-# A plain decimal number: optional minus, digits, optional dot and digits.
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
-# A calendar date, optionally followed by a time of day after a space or T.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# A plain decimal number (optional minus, digits, optional dot and digits)
+# between optional white space; group 1 is the number.
+DECIMAL_TEXT = r"^[\s\p{Z}]*(-?[0-9]+(?:\.[0-9]+)?)[\s\p{Z}]*$"
+# A calendar date, optionally followed by a time of day after a space or T,
+# between optional white space; group 1 is the date and time.
+TIME_TEXT = r"^[\s\p{Z}]*([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?)[\s\p{Z}]*$"
 
 
 def _c(col: Column | str) -> Column:
@@ -51,8 +53,8 @@ def to_time(col: Column | str) -> Column:
     The cast to ``timestamp_ntz`` reads the wall-clock time as written, so the
     session time zone never shifts a value.
     """
-    text = strip_invisible(col)
-    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    shaped = F.regexp_extract(F.regexp_replace(_c(col), INVISIBLE_CHARS, ""), TIME_TEXT, 1)
+    return F.when(shaped != "", shaped.try_cast("timestamp_ntz"))
 
 
 def to_date(col: Column | str) -> Column:
@@ -61,8 +63,8 @@ def to_date(col: Column | str) -> Column:
 
 
 def _decimal(col: Column | str, precision: int, scale: int) -> Column:
-    text = trim_space(col)
-    return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast(f"decimal({precision},{scale})"))
+    number = F.regexp_extract(_c(col), DECIMAL_TEXT, 1)
+    return F.when(number != "", number.try_cast(f"decimal({precision},{scale})"))
 
 
 def to_money(col: Column | str) -> Column:

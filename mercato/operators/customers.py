@@ -87,11 +87,22 @@ def _as_of(fact_orders: DataFrame, as_of):
     return F.lit(as_of).cast("date")
 
 
-def _worse_counts(values: DataFrame, measure: str, larger_is_worse: bool) -> DataFrame:
-    """Per distinct value of ``measure``: how many customers are strictly worse."""
+def _worse_counts(values: DataFrame, measure: str, larger_is_worse: bool, small_domain: bool) -> DataFrame:
+    """Per distinct value of ``measure``: how many customers are strictly worse.
+
+    Customers are first counted per distinct value. A measure with a small
+    domain (days since the last purchase, number of orders) keeps few
+    distinct values, so one window over them is cheap; a measure with about
+    one value per customer (money spent) uses the range-partitioned running
+    total instead.
+    """
     per_value = values.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
     col = F.col(measure)
     order = [col.desc()] if larger_is_worse else [col.asc()]
+    if small_domain:
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        worse = F.coalesce(F.sum("_n").over(before), F.lit(0))
+        return per_value.select(measure, worse.alias(f"_{measure}_worse"))
     ranked = running_total(per_value, order, "_n", "_upto")
     return ranked.select(measure, (F.col("_upto") - F.col("_n")).alias(f"_{measure}_worse"))
 
@@ -104,8 +115,9 @@ def rfm_segments(fact_orders: DataFrame, as_of=None, bins: int = 5) -> DataFrame
 
     A measure's rank is one plus the number of customers strictly worse on
     it, so ties share a score: ``score = 1 + floor(bins * (rank - 1) / N)``.
-    The counts of worse customers come from a distributed running total over
-    the distinct values (see ``running_total``), never from one global window.
+    Customers are counted per distinct value first; the counts of worse
+    customers are running totals over those values (see ``_worse_counts``),
+    never a window over all customers.
     """
     cutoff = _as_of(fact_orders, as_of)
     per = _people(fact_orders).groupBy("customer_unique_id").agg(
@@ -121,8 +133,12 @@ def rfm_segments(fact_orders: DataFrame, as_of=None, bins: int = 5) -> DataFrame
     )
     total = scalar(per, F.count(F.lit(1)))
     out = per
-    for measure, larger_is_worse in (("recency_days", True), ("frequency", False), ("monetary", False)):
-        out = out.join(_worse_counts(per, measure, larger_is_worse), measure)
+    for measure, larger_is_worse, small in (
+        ("recency_days", True, True),
+        ("frequency", False, True),
+        ("monetary", False, False),
+    ):
+        out = out.join(_worse_counts(per, measure, larger_is_worse, small), measure)
 
     def score(measure: str):
         rank = F.col(f"_{measure}_worse") + 1

@@ -64,19 +64,27 @@ def current_orders(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_items(staged_items: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per sold item (order id, item id) of an order with a current row.
+def unique_items(staged_items: DataFrame) -> DataFrame:
+    """One row per (order id, item id): the version smallest by product, seller, price, freight, shipping limit.
 
-    A repeated item keeps the version smallest by product, seller, price,
-    freight and shipping limit. ``customer_id`` and ``date_key`` come from the
-    current order; ``total_value`` is price plus freight.
+    Copies of an item are combined in each task before the shuffle.
     """
-    items = _pick_min(
+    return _pick_min(
         staged_items.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()),
         ["order_id", "order_item_id"],
         ["product_id", "seller_id", "price", "freight_value", "shipping_limit_date"],
         ["product_id", "seller_id", "price", "freight_value"],
     )
+
+
+def fact_order_items(staged_items: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per sold item (order id, item id) of an order with a current row.
+
+    A repeated item keeps the version smallest by product, seller, price,
+    freight and shipping limit. ``customer_id`` and ``date_key`` come from the
+    current order; ``total_value`` is price plus freight.
+    """
+    items = unique_items(staged_items)
     orders = current.select(
         "order_id", "customer_id", date_key("order_purchase_timestamp").alias("date_key")
     )
@@ -114,6 +122,9 @@ def fact_orders(
 
     Items and reviews are each reduced to one row per order before joining,
     so neither multiplies the other. ``customers`` is the customer dimension.
+    ``item_fact`` may be the item fact or the unique staged items: the join
+    with ``current`` keeps only items of orders with a current row either way,
+    so the orders need not be read a second time.
     """
     totals = item_fact.groupBy("order_id").agg(
         F.sum("price").cast("decimal(18,2)").alias("total_order_value"),

@@ -114,5 +114,5 @@ class Layers:
     @cached_property
     def fact_orders(self) -> DataFrame:
         return dw.fact_orders(
-            self.current_orders, self.fact_order_items, self.order_reviews, self.dim_customer
+            self.current_orders, dw.unique_items(self.order_items), self.order_reviews, self.dim_customer
         )
