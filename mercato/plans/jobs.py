@@ -9,7 +9,8 @@ whole chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import warehouse as dw
@@ -51,6 +52,8 @@ BUCKET_KEYS = {
 }
 PARTITION_COLUMN = "key_bucket"
 DEFAULT_BUCKETS = 64
+# Folder below a warehouse that records how its tables are bucketed.
+LAYOUT = "layout"
 
 
 class ReconciliationError(RuntimeError):
@@ -62,13 +65,29 @@ def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_table(df: DataFrame, path: str, bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``df`` as the complete table at ``path``, replacing earlier output."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    bucket_key: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+    sums: tuple[str, ...] = (),
+) -> dict:
+    """Write ``df`` as the complete table at ``path``, replacing earlier output.
+
+    Returns the written row count (and the sums of ``sums`` columns), observed
+    while writing rather than by reading the table again. A bucketed table is
+    first clustered by bucket, so each bucket is written by one task as one
+    file instead of one file per task and bucket.
+    """
+    seen = Observation()
+    metrics = [F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in sums]]
     if bucket_key is None:
-        df.write.mode("overwrite").parquet(path)
-        return
-    bucketed = df.withColumn(PARTITION_COLUMN, bucket_of(bucket_key, buckets))
-    bucketed.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+        df.observe(seen, *metrics).write.mode("overwrite").parquet(path)
+    else:
+        bucketed = df.withColumn(PARTITION_COLUMN, bucket_of(bucket_key, buckets))
+        clustered = bucketed.repartition(buckets, PARTITION_COLUMN).observe(seen, *metrics)
+        clustered.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    return dict(seen.get)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -102,17 +121,32 @@ def build_staging_layer(spark: SparkSession, root: str, out_dir: str | None = No
     return _report(spark, rows, "table_name string, raw_rows bigint, staged_rows bigint")
 
 
-def write_warehouse(spark: SparkSession, layers: Layers, out: str) -> dict[str, int]:
+def default_buckets(spark: SparkSession) -> int:
+    """Storage buckets per table: the session's shuffle parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
+
+
+def read_buckets(spark: SparkSession, warehouse: str) -> int:
+    """The bucket count a warehouse was written with."""
+    return int(spark.read.parquet(f"{warehouse}/{LAYOUT}").first()["buckets"])
+
+
+def write_warehouse(spark: SparkSession, layers: Layers, out: str, buckets: int | None = None) -> dict[str, int]:
     """Build and write the seven warehouse tables below ``out``; return their row counts.
 
     Dimensions come first and are read back for the facts; the order fact is
-    built from the written item fact, and the job fails if the two facts
-    disagree on revenue or item count.
+    built from the written item fact. Row counts and revenue are observed
+    while writing, and the job fails if the two facts disagree on revenue or
+    item count. Tables are stored in ``buckets`` hash buckets of their key
+    (by default the shuffle parallelism), recorded for later refreshes.
     """
+    buckets = buckets or default_buckets(spark)
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{out}/{LAYOUT}")
     paths = {t: f"{out}/{t}" for t in WAREHOUSE_TABLES}
+    written: dict[str, dict] = {}
 
-    def write(table: str, df: DataFrame) -> None:
-        write_table(df, paths[table], BUCKET_KEYS.get(table))
+    def write(table: str, df: DataFrame, sums: tuple[str, ...] = ()) -> None:
+        written[table] = write_table(df, paths[table], BUCKET_KEYS.get(table), buckets, sums)
 
     write("dim_location", layers.dim_location)
     locations = read_table(spark, paths["dim_location"])
@@ -121,13 +155,23 @@ def write_warehouse(spark: SparkSession, layers: Layers, out: str) -> dict[str,
     write("dim_product", layers.dim_product)
     write("dim_date", layers.dim_date)
 
-    write("fact_order_items", layers.fact_order_items)
-    items = read_table(spark, paths["fact_order_items"])
-    customers = read_table(spark, paths["dim_customer"])
-    write("fact_orders", dw.fact_orders(layers.current_orders, items, layers.order_reviews, customers))
-
-    check_facts(spark, read_table(spark, paths["fact_orders"]), items)
-    return {t: count_rows(spark, p) for t, p in paths.items()}
+    # Both facts need each order's current row; keep it rather than rebuild it.
+    current = layers.current_orders.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write("fact_order_items", dw.fact_order_items(layers.order_items, current), ("price",))
+        items = read_table(spark, paths["fact_order_items"])
+        customers = read_table(spark, paths["dim_customer"])
+        orders = dw.fact_orders(current, items, layers.order_reviews, customers)
+        write("fact_orders", orders, ("total_order_value", "total_items"))
+    finally:
+        current.unpersist()
+
+    o, i = written["fact_orders"], written["fact_order_items"]
+    if (o["total_order_value"] or 0) != (i["price"] or 0) or (o["total_items"] or 0) != i["rows"]:
+        raise ReconciliationError(
+            f"order fact {o['total_order_value']}/{o['total_items']} != item fact {i['price']}/{i['rows']}"
+        )
+    return {t: int(written[t]["rows"]) for t in WAREHOUSE_TABLES}
 
 
 def check_facts(spark: SparkSession, fact_orders: DataFrame, fact_items: DataFrame) -> None:

@@ -37,6 +37,7 @@ from mercato.plans.jobs import (
     bucket_of,
     check_facts,
     count_rows,
+    read_buckets,
     read_table,
     write_staging,
     write_warehouse,
@@ -93,7 +94,8 @@ def merge_table(
     same = (in_hit[PARTITION_COLUMN] == keys[PARTITION_COLUMN]) & in_hit[key].eqNullSafe(keys["_key"])
     kept = in_hit.join(keys, same, "left_anti")
     fresh = rebuilt.withColumn(PARTITION_COLUMN, bucket_of(key, buckets)).select(*current.columns)
-    kept.unionByName(fresh).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(scratch)
+    merged = kept.unionByName(fresh).repartition(buckets, PARTITION_COLUMN)
+    merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(scratch)
     (
         spark.read.parquet(scratch)
         .select(*current.columns)
@@ -110,12 +112,13 @@ def refresh_warehouse(
     batch: dict[str, DataFrame],
     warehouse: str,
     scratch_root: str,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> dict[str, int]:
     """Append ``batch`` (raw table name to rows) to the raw layer and merge it into ``warehouse``.
 
-    Returns the row count of every warehouse table after the merge.
+    Returns the row count of every warehouse table after the merge. Keys go
+    to the buckets the warehouse was written with.
     """
+    buckets = read_buckets(spark, warehouse)
     batch = {t: land_raw(df, t) for t, df in batch.items()}
     # Keys touched by the batch, saved before the append changes the raw tables.
     orders = _union(
