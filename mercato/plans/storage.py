@@ -1,14 +1,15 @@
 """Where jobs write: a shared folder named by the cluster's ``spark.checkpoint.dir``.
 
 Written tables and checkpoints go below the folder the cluster names for
-checkpoints, which every executor can reach; nothing is written to a
-machine-local temporary folder.
+checkpoints, which every executor can reach; on a cluster nothing is
+written to a machine-local folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,11 @@ APP_FOLDER = "mercato"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
+    """The shared folder of ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    A cluster must name it. A local session (one machine, so its disk is
+    shared by every task) without one gets a new folder for the session.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
@@ -25,6 +30,10 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # SparkContext.setCheckpointDir adds a random sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="mercato-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        return folder
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
