@@ -140,3 +140,28 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, EXPORT_LINES_FILE)).select(
         "file_name", F.col("line_no").cast("long").alias("line_no"), "line"
     )
+
+
+def read_export_files(spark: SparkSession, landing: str, glob: str = "*.csv") -> DataFrame:
+    """Read the delimited files below ``landing`` as export lines (``file_name``, ``line_no``, ``line``).
+
+    ``file_name`` is the path below ``landing``; files are found recursively
+    and matched by ``glob``. Each file is read whole by one task and split at
+    line feeds (a final line feed ends the last line rather than starting an
+    empty one), so a single file must fit in a task's memory; landings of
+    many files spread across the cluster.
+    """
+    files = spark.read.text(landing, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("_text")
+    )
+    base = landing.rstrip("/")
+    # Paths come back as URIs (file:/..., hdfs://host/...); keep what follows the landing folder.
+    relative = F.regexp_replace(F.col("_path"), r"^.*?" + _regex_escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
+    body = F.regexp_replace(F.col("_text"), "\n$", "")
+    return files.select(relative.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
+    )
+
+
+def _regex_escape(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_" else ch for ch in text)

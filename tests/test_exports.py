@@ -130,3 +130,24 @@ def test_loading_twice_doubles_rows(spark, small_dir, tmp_path):
     total = lines.where(F.col("file_name").startswith("landing/reviews/")).select("file_name").distinct().count()
     records = exports.parsed_records(lines.where(F.col("file_name").startswith("landing/reviews/"))).count()
     assert first["read"] == records - total
+
+
+def test_landed_files_read_as_lines(spark, small_dir, tmp_path):
+    from mercato.sources.raw import read_export_files
+
+    lines = read_export_lines(spark, small_dir)
+    expected = {}
+    for r in lines.collect():
+        expected.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    landing = tmp_path / "landing"
+    for name, numbered in expected.items():
+        path = landing / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        text = "\n".join(numbered[i] for i in sorted(numbered)) + "\n"
+        path.write_bytes(text.encode("utf-8"))
+    got = read_export_files(spark, str(landing)).collect()
+    assert {(r["file_name"], r["line_no"], r["line"]) for r in got} == {
+        (f, i, line) for f, numbered in expected.items() for i, line in numbered.items()
+    }
+    split = ingest.review_exports(read_export_files(spark, str(landing)))
+    assert split.accepted.count() == ingest.review_exports(lines).accepted.count()
