@@ -84,5 +84,7 @@ def to_coordinate(col: Column | str) -> Column:
 
 def date_key(ts: Column | str) -> Column:
     """``yyyyMMdd`` of a timestamp's date as an int; NULL for NULL."""
-    d = _c(ts).cast("date")
+    if isinstance(ts, str):
+        return F.expr(f"CAST(year(`{ts}`) * 10000 + month(`{ts}`) * 100 + day(`{ts}`) AS INT)")
+    d = ts.cast("date")
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

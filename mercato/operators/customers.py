@@ -199,11 +199,16 @@ def sales_by_state(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def avg_spend_by_region(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Mean spend per order and per customer in each customer state."""
+REGION_LEVELS = {"state": ("customer_state",), "city": ("customer_state", "customer_city")}
+
+
+def avg_spend_by_region(fact_orders: DataFrame, customers: DataFrame, by: str = "state") -> DataFrame:
+    """Mean spend per order and per customer in each customer state (or state and city)."""
+    levels = REGION_LEVELS[by]
+    places = customers.select("customer_id", *levels)
     agg = (
-        with_customer_state(fact_orders, customers)
-        .groupBy("customer_state")
+        fact_orders.join(places, "customer_id", "left")
+        .groupBy(*levels)
         .agg(
             F.count("total_order_value").alias("orders"),
             F.countDistinct("customer_unique_id").alias("customers"),
@@ -211,7 +216,7 @@ def avg_spend_by_region(fact_orders: DataFrame, customers: DataFrame) -> DataFra
         )
     )
     return agg.select(
-        "customer_state",
+        *levels,
         "orders",
         "customers",
         "revenue",

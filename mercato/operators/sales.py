@@ -75,13 +75,13 @@ def order_volume_by_period(fact_orders: DataFrame, period: str = "month") -> Dat
     )
 
 
-def average_ticket(fact_orders: DataFrame) -> DataFrame:
-    """Mean order value (freight excluded) over orders with a value."""
-    agg = fact_orders.agg(
+def average_ticket(fact_orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean order value (freight excluded) over orders with a value, overall or per ``by`` columns."""
+    agg = fact_orders.groupBy(*by).agg(
         F.count("total_order_value").alias("orders"),
         money_sum("total_order_value").alias("revenue"),
     )
-    return agg.select("orders", "revenue", ratio("revenue", "orders").alias("average_ticket"))
+    return agg.select(*by, "orders", "revenue", ratio("revenue", "orders").alias("average_ticket"))
 
 
 def purchase_timing(fact_orders: DataFrame) -> DataFrame:

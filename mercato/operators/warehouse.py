@@ -34,16 +34,11 @@ CALENDAR_END = dt.date(2020, 12, 31)
 UNKNOWN_CATEGORY = "unknown"
 
 
-def _pick_min(df: DataFrame, keys: list[str], ordered: list[Column | str], rest: list[str]) -> DataFrame:
-    """One row per ``keys``: the row smallest by ``ordered`` (NULLs first)."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in ordered]
-    names = [f"_o{i}" for i in range(len(cols))]
-    packed = F.struct(*[c.alias(n) for c, n in zip(cols, names)], *[F.col(c) for c in rest])
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(packed).alias("_best"))
-        .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
-    )
+def _pick_min(df: DataFrame, keys: list[str], ordered: list[str], rest: list[str]) -> DataFrame:
+    """One row per ``keys``: the row smallest by ``ordered`` (SQL expressions, NULLs first)."""
+    pairs = [(f"_o{i}", expr) for i, expr in enumerate(ordered)] + [(c, f"`{c}`") for c in rest]
+    packed = F.expr("min(named_struct(" + ", ".join(f"'{name}', {expr}" for name, expr in pairs) + "))")
+    return df.groupBy(*keys).agg(packed.alias("_best")).selectExpr(*keys, *[f"_best.`{c}` AS `{c}`" for c in rest])
 
 
 def current_orders(staged_orders: DataFrame) -> DataFrame:
@@ -54,12 +49,12 @@ def current_orders(staged_orders: DataFrame) -> DataFrame:
     NULLs first. Rows without an order id are dropped. The choice depends on
     the set of versions only, never on their arrival order.
     """
-    filled = sum((F.col(c).isNotNull().cast("int") for c in ORDER_TIME_COLUMNS), F.lit(0))
+    filled = " + ".join(f"CAST(`{c}` IS NOT NULL AS INT)" for c in ORDER_TIME_COLUMNS)
     rest = list(ORDER_COLUMNS[1:])
     return _pick_min(
         staged_orders.where(F.col("order_id").isNotNull()),
         ["order_id"],
-        [-filled, "order_status", "customer_id", *ORDER_TIME_COLUMNS],
+        [f"-({filled})", "order_status", "customer_id", *ORDER_TIME_COLUMNS],
         rest,
     )
 

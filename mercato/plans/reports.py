@@ -36,8 +36,8 @@ def order_volume_by_period(spark: SparkSession, root: str, period: str = "month"
     return sa.order_volume_by_period(Layers(spark, root).fact_orders, period)
 
 
-def average_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return sa.average_ticket(Layers(spark, root).fact_orders)
+def average_ticket(spark: SparkSession, root: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return sa.average_ticket(Layers(spark, root).fact_orders, by)
 
 
 def purchase_timing(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +114,9 @@ def sales_by_state(spark: SparkSession, root: str) -> DataFrame:
     return cu.sales_by_state(w.fact_orders, w.dim_customer)
 
 
-def avg_spend_by_region(spark: SparkSession, root: str) -> DataFrame:
+def avg_spend_by_region(spark: SparkSession, root: str, by: str = "state") -> DataFrame:
     w = Layers(spark, root)
-    return cu.avg_spend_by_region(w.fact_orders, w.dim_customer)
+    return cu.avg_spend_by_region(w.fact_orders, w.dim_customer, by)
 
 
 def customers_by_location(spark: SparkSession, root: str) -> DataFrame:

@@ -127,11 +127,8 @@ def land_raw(df: DataFrame, table: str) -> DataFrame:
     Columns the input lacks become NULL.
     """
     present = set(df.columns)
-    return df.select(
-        [
-            (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
-            for c in RAW_COLUMNS[table]
-        ]
+    return df.selectExpr(
+        *[f"CAST(`{c}` AS STRING) AS `{c}`" if c in present else f"CAST(NULL AS STRING) AS `{c}`" for c in RAW_COLUMNS[table]]
     )
 
 

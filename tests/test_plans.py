@@ -39,10 +39,10 @@ def test_no_python_and_no_cartesian(spark, small_dir, report):
 
 def test_unused_sides_are_not_read(spark, small_dir):
     # Monthly sales needs no review score and no person: both one-row-per-key
-    # left joins of the order fact drop out, and no review text is read.
+    # left joins of the order fact drop out. Orders and items are read once each.
     plan = _plan(reports.monthly_sales(spark, small_dir))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
-    assert len(schemas) == 3
+    assert len(schemas) == 2
     assert not any("review" in s or "customer_unique_id" in s for s in schemas)
 
 
