@@ -245,6 +245,14 @@ ORDER_VOLUME_BY_MONTH_SQL = WAREHOUSE_SQL + """
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS period_start, count(*) AS orders
 FROM fact_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
 """
+ORDER_VOLUME_BY_DAY_SQL = WAREHOUSE_SQL + """
+SELECT CAST(order_purchase_timestamp AS DATE) AS period_start, count(*) AS orders
+FROM fact_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+ORDER_VOLUME_BY_YEAR_SQL = WAREHOUSE_SQL + """
+SELECT CAST(date_trunc('year', order_purchase_timestamp) AS DATE) AS period_start, count(*) AS orders
+FROM fact_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
 AVERAGE_TICKET_SQL = WAREHOUSE_SQL + f"""
 SELECT count(total_order_value) AS orders, CAST(sum(total_order_value) AS DECIMAL(18,2)) AS revenue,
        {_ratio("sum(total_order_value)", "count(total_order_value)")} AS average_ticket
@@ -437,6 +445,18 @@ PARETO_CONTRIBUTION_SQL = WAREHOUSE_SQL + f"""
 SELECT group_key, revenue, rank, {_pct("revenue", "total")} AS share_pct, {_pct("cum", "total")} AS cumulative_pct
 FROM ranked
 """
+CATEGORY_PARETO_SQL = WAREHOUSE_SQL + f"""
+, per AS (SELECT product_category_name AS group_key, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue
+          FROM item_categories GROUP BY 1)
+, ranked AS (
+  SELECT group_key, revenue, row_number() OVER (ORDER BY revenue DESC, group_key) AS rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, group_key ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(revenue) OVER () AS total
+  FROM per
+)
+SELECT group_key, revenue, rank, {_pct("revenue", "total")} AS share_pct, {_pct("cum", "total")} AS cumulative_pct
+FROM ranked
+"""
 TOP_SELLERS_SQL = WAREHOUSE_SQL + """
 , per AS (SELECT seller_id, CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue, count(*) AS items,
                  count(DISTINCT order_id) AS orders

@@ -75,6 +75,7 @@ def test_quoted_fields_line_breaks_and_bad_counts(spark):
 
 
 def test_header_with_carriage_return_binds_last_column(spark):
+    # Made-up export whose last header name keeps its carriage return.
     text = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\r\nr1,o1,5,,,c,a\r"
     split = ingest.review_exports(lines_of(spark, {"landing/reviews/x.csv": text}))
     assert split.accepted.collect()[0]["review_answer_timestamp"] == "a"
@@ -89,6 +90,7 @@ def test_values_cut_to_width_but_message_whole(spark):
 
 
 def test_record_split_across_chunks(spark):
+    # Made-up file whose quoted records span the chunk boundaries.
     body = ['a,"multi', "line", 'text",b'] * 3
     text = "x,y\n" + "\n".join(body)
     parsed = exports.parsed_records(lines_of(spark, {"f.csv": text}), chunk_lines=2).orderBy("line_no").collect()
@@ -97,6 +99,7 @@ def test_record_split_across_chunks(spark):
 
 
 def test_translation_load_is_strict(spark, tmp_path):
+    # Made-up lookup file for the test; the second version has a malformed last record.
     good = "product_category_name,product_category_name_english\r\na,b\r\nc,d\r"
     lines = lines_of(spark, {ingest.TRANSLATION_FILE: good})
     counts = ingest.load_translation_export(lines, str(tmp_path / "t"))
@@ -108,6 +111,7 @@ def test_translation_load_is_strict(spark, tmp_path):
 
 
 def test_manifest_binds_by_name_and_rejects_unknown_columns(spark, tmp_path):
+    # Made-up seller exports for the test: reordered header, a short record, an unknown column.
     files = {
         "landing/sellers/a.csv": "seller_state,seller_id,seller_city\nSP,s1,x\nRJ,s2",
         "landing/other/b.csv": "seller_id,colour\ns3,red",

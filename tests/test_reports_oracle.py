@@ -55,3 +55,15 @@ CASES = [
 def test_report_matches_sql(spark, request, scale, name, report, sql):
     root = request.getfixturevalue(scale)
     assert check(report(spark, root), root, sql, rel=1e-6) == []
+
+
+PARAMETER_CASES = [
+    ("volume_by_day", lambda s, d: r.order_volume_by_period(s, d, "day"), r.ORDER_VOLUME_BY_DAY_SQL),
+    ("volume_by_year", lambda s, d: r.order_volume_by_period(s, d, "year"), r.ORDER_VOLUME_BY_YEAR_SQL),
+    ("pareto_by_category", lambda s, d: r.pareto_contribution(s, d, "category"), r.CATEGORY_PARETO_SQL),
+]
+
+
+@pytest.mark.parametrize("name,report,sql", PARAMETER_CASES, ids=[c[0] for c in PARAMETER_CASES])
+def test_report_parameters_match_sql(spark, odd_dir, name, report, sql):
+    assert check(report(spark, odd_dir), odd_dir, sql, rel=1e-6) == []
