@@ -82,3 +82,26 @@ def test_review_stream_loads_each_file_once(spark, small_dir, tmp_path):
     assert _rows(again) == _rows(batch)
     rejects = sr.read_rejects(spark, out)
     assert _rows(rejects) == _rows(ingest_plans.export_reject_report(spark, small_dir).where(F.col("file_name").startswith("landing/reviews/")))
+
+
+def test_replayed_batches_change_nothing(spark, odd_dir, tmp_path):
+    # A micro-batch replayed after a failure (same batch id, same rows) rewrites the same output.
+    orders = read_raw(spark, odd_dir, "orders")
+    items = read_raw(spark, odd_dir, "order_items")
+    tagged = ss.tagged_stream(orders, items).withColumn("_part", F.pmod(F.xxhash64("order_id"), F.lit(3)))
+    parts = [tagged.where(F.col("_part") == p).drop("_part") for p in range(3)]
+    sink = ss.MonthlySalesSink(str(tmp_path / "m"))
+    sink(parts[0], 0)
+    sink(parts[1], 1)
+    sink(parts[1], 1)
+    sink(parts[2], 2)
+    sink(parts[2], 2)
+    assert _rows(ss.read_monthly_sales(spark, str(tmp_path / "m"))) == _rows(reports.monthly_sales(spark, odd_dir))
+
+    lines = read_export_lines(spark, odd_dir).where(F.col("file_name").startswith("landing/reviews/"))
+    reviews = sr.ReviewFileSink(str(tmp_path / "r"))
+    reviews(lines, 0)
+    reviews(lines, 0)
+    reviews(lines, 1)
+    got = sr.read_reviews(spark, str(tmp_path / "r"))
+    assert _rows(got) == _rows(ingest_plans.ingest_review_exports(spark, odd_dir, str(tmp_path / "batch")))
