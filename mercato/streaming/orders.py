@@ -29,6 +29,22 @@ def current_schema(spark: SparkSession):
     return current_orders(stage_orders(empty)).schema
 
 
+# State store that keeps state on local disk (with changelog checkpoints) instead of in the heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a provider.
+
+    The query keeps one row per order id; on the heap-backed default that
+    state must fit in executor memory, which it does not at warehouse scale.
+    """
+    if spark.conf.get(STATE_STORE_CONF, HEAP_PROVIDER) == HEAP_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def start_order_upserts(
     raw_stream: DataFrame,
     table: str,
@@ -37,6 +53,7 @@ def start_order_upserts(
     processing_time: str | None = None,
 ):
     """Start the query that merges arriving order versions into ``table``."""
+    prefer_disk_state(raw_stream.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         logs.write_batch(batch.select(*ORDER_COLUMNS), table, batch_id, key="order_id")
