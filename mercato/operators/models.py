@@ -77,8 +77,9 @@ def order_features(
     """Facts known when an order is placed, one row per order fact.
 
     Purchase time, the promised delivery window, item count, prices and
-    freight, the main item's category, summed weight and volume, and the
-    customer's and main seller's states.
+    freight, the main (most expensive) item's category, the number of
+    categories, summed weight and volume, and the customer's and main
+    seller's states.
     """
     sizes = staged_products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.max("product_weight_g").cast("double").alias("_weight"),
@@ -96,7 +97,6 @@ def order_features(
     main = F.min(F.struct((-F.col("price")).alias("p"), "product_category_name", "seller_state"))
     per_order = items.groupBy("order_id").agg(
         F.max("price").cast("double").alias("max_price"),
-        F.countDistinct("seller_id").alias("sellers"),
         F.countDistinct("product_category_name").alias("categories"),
         F.sum("_weight").alias("weight_g"),
         F.sum("_volume").alias("volume_cm3"),
@@ -131,7 +131,6 @@ PURCHASE_NUMERIC = [
     "total_order_value",
     "total_freight",
     "max_price",
-    "sellers",
     "categories",
     "weight_g",
     "volume_cm3",
@@ -165,30 +164,49 @@ def late_delivery_model(features: DataFrame) -> DataFrame:
     )
 
 
-REVIEW_NUMERIC = PURCHASE_NUMERIC + ["delivery_days", "delivery_delay", "delivered", "late_days"]
+# The order fact's own columns (without the review score) and its products and categories.
+REVIEW_NUMERIC = [
+    "purchase_month",
+    "purchase_weekday",
+    "purchase_hour",
+    "total_items",
+    "total_order_value",
+    "total_freight",
+    "categories",
+    "weight_g",
+    "volume_cm3",
+    "delivery_days",
+    "delivery_delay",
+    "delivered",
+    "late_days",
+]
+REVIEW_CATEGORICAL = ["main_category", "order_status"]
 
 
 def low_review_model(features: DataFrame) -> DataFrame:
     """Chance that an order's review is low (2 or less), from delivery outcome and contents.
 
-    Uses the order fact (without its review score) and the items' products
-    and categories; trains on reviewed orders outside the held-out ids.
+    Uses only the order fact's columns (without its review score) and the
+    items' products and categories; no review text, no places. Trains on
+    reviewed orders outside the held-out ids.
     """
     reviewed = features.where(F.col("avg_review_score").isNotNull()).select(
         "*",
         F.col("delivery_days").isNotNull().cast("double").alias("delivered"),
         F.greatest(F.col("delivery_delay"), F.lit(0)).alias("late_days"),
     )
-    data = _prepared(
-        reviewed,
-        REVIEW_NUMERIC,
-        [F.col("order_status"), (F.col("avg_review_score") <= 2).cast("double").alias("label")],
-    ).withColumn("order_status", F.coalesce("order_status", F.lit("unknown")))
+    data = reviewed.select(
+        "order_id",
+        *[_num(c).alias(c) for c in REVIEW_NUMERIC],
+        "main_category",
+        F.coalesce("order_status", F.lit("unknown")).alias("order_status"),
+        (F.col("avg_review_score") <= 2).cast("double").alias("label"),
+    )
     return fit_and_score(
         data.where(~held_out("order_id")),
         data.where(held_out("order_id")),
         REVIEW_NUMERIC,
-        PURCHASE_CATEGORICAL + ["order_status"],
+        REVIEW_CATEGORICAL,
         "label",
         "order_id",
         "low_probability",
