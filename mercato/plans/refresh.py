@@ -217,10 +217,6 @@ def refresh_warehouse(
     return {t: count_rows(spark, p) for t, p in paths.items()}
 
 
-# Steps of the end-to-end refresh, in order.
-END_TO_END_STEPS = ("seed_raw", "load_reviews", "load_translation", "load_manifest", "staging", "warehouse")
-
-
 def _done(spark: SparkSession, marker: str) -> bool:
     try:
         return spark.read.json(marker).count() > 0
