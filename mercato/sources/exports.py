@@ -135,11 +135,19 @@ def with_headers(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(df: DataFrame, columns: list[str]) -> list[Column]:
-    """Values of ``columns`` taken from ``fields`` by position of their name in ``header``."""
+def bind_by_header(df: DataFrame, columns: list[str], mapping: dict[str, str] | None = None) -> list[Column]:
+    """Values of ``columns`` taken from ``fields`` by position of their name in ``header``.
+
+    ``mapping`` renames cleaned header names to target columns first (an
+    explicit column mapping); unmapped names bind as they are.
+    """
+    header = F.col("header")
+    if mapping:
+        names = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+        header = F.transform(header, lambda h: F.coalesce(F.try_element_at(names, h), h))
     out = []
     for c in columns:
-        idx = F.array_position("header", F.lit(c)).cast("int")
+        idx = F.array_position(header, F.lit(c)).cast("int")
         out.append(F.when(idx > 0, F.try_element_at("fields", idx)).alias(c))
     return out
 

@@ -155,3 +155,11 @@ def test_landed_files_read_as_lines(spark, small_dir, tmp_path):
     }
     split = ingest.review_exports(read_export_files(spark, str(landing)))
     assert split.accepted.count() == ingest.review_exports(lines).accepted.count()
+
+
+def test_explicit_mapping_renames_header_names(spark):
+    # Made-up export whose header uses other names for two columns.
+    text = "id,order,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\nr1,o1,5,,,c,a"
+    split = ingest.review_exports(lines_of(spark, {"landing/reviews/m.csv": text}), {"id": "review_id", "order": "order_id"})
+    row = split.accepted.collect()[0]
+    assert (row["review_id"], row["order_id"], row["review_answer_timestamp"]) == ("r1", "o1", "a")
