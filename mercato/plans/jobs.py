@@ -104,12 +104,15 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def write_staging(spark: SparkSession, layers: Layers, out: str) -> dict[str, tuple[int, int]]:
-    """Stage and write the nine tables below ``out``; return (raw, staged) row counts."""
+    """Stage and write the nine tables below ``out``; return (raw, staged) row counts.
+
+    Staged rows are counted while writing; raw rows are counted on their own
+    (a scan that reads no columns), so the report checks one against the other.
+    """
     counts = {}
     for table in STAGED_TABLES:
-        path = f"{out}/{table}"
-        write_table(layers.staged(table), path)
-        counts[table] = (layers.raw(table).count(), count_rows(spark, path))
+        staged = int(write_table(layers.staged(table), f"{out}/{table}")["rows"])
+        counts[table] = (layers.raw(table).count(), staged)
     return counts
 
 
