@@ -49,3 +49,20 @@ def test_unused_sides_are_not_read(spark, small_dir):
 def test_late_filter_reaches_nothing_it_should_not(spark, small_dir):
     plan = _plan(reports.overdue_orders(spark, small_dir))
     assert "review_comment_message" not in plan
+
+
+def test_order_fact_shuffles(spark, small_dir):
+    # With broadcasts off, the order fact reads each of its four tables once and
+    # shuffles: orders once, items and reviews twice (combine copies, then
+    # co-partition by order), customers once, and the fact once for the customer join.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(tables.fact_orders(spark, small_dir)).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", old_aqe)
+    assert plan.count("Scan parquet") == 4
+    assert plan.count("Exchange") == 7
