@@ -1,14 +1,18 @@
 """Staged and warehouse tables built from a landing folder of raw tables.
 
-Each function takes a session and the folder holding the raw tables and
-returns the table as a lazy DataFrame.
+Each function takes a session and the folder holding the raw tables, writes
+the table (replacing an earlier run's output, so a rerun gives the same
+table) and returns it read back. ``out_dir`` defaults to a fixed folder for
+``root`` below the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.plans.jobs import write_table
 from mercato.plans.layers import Layers
+from mercato.plans.storage import stable_dir
 from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
 # DuckDB statements of each table over the raw tables (see warehouse_sql).
@@ -31,73 +35,83 @@ ITEM_FACT_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_order_items"
 ORDER_FACT_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_orders"
 
 
-def stage_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).customers
+def _stored(spark: SparkSession, root: str, name: str, df: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write ``df`` as table ``name`` and return the written table."""
+    path = f"{out_dir or stable_dir(spark, 'tables', root)}/{name}"
+    write_table(df, path)
+    return spark.read.parquet(path)
 
 
-def stage_sellers(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).sellers
+def stage_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_customers", Layers(spark, root).customers, out_dir)
 
 
-def stage_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).geolocation
+def stage_sellers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_sellers", Layers(spark, root).sellers, out_dir)
 
 
-def stage_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).order_items
+def stage_geolocation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_geolocation", Layers(spark, root).geolocation, out_dir)
 
 
-def stage_order_payments(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).order_payments
+def stage_order_items(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_order_items", Layers(spark, root).order_items, out_dir)
 
 
-def stage_order_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).order_reviews
+def stage_order_payments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_order_payments", Layers(spark, root).order_payments, out_dir)
 
 
-def stage_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).orders
+def stage_order_reviews(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_order_reviews", Layers(spark, root).order_reviews, out_dir)
 
 
-def stage_products(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).products
+def stage_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_orders", Layers(spark, root).orders, out_dir)
 
 
-def stage_category_translation(spark: SparkSession, root: str, additions=None) -> DataFrame:
-    return Layers(spark, root, category_additions=additions).category_translation
+def stage_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "stage_products", Layers(spark, root).products, out_dir)
 
 
-def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).dim_customer
+def stage_category_translation(
+    spark: SparkSession, root: str, additions=None, out_dir: str | None = None
+) -> DataFrame:
+    lookup = Layers(spark, root, category_additions=additions).category_translation
+    return _stored(spark, root, "stage_category_translation", lookup, out_dir)
 
 
-def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).dim_product
+def dim_customer(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "dim_customer", Layers(spark, root).dim_customer, out_dir)
 
 
-def dim_seller(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).dim_seller
+def dim_product(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "dim_product", Layers(spark, root).dim_product, out_dir)
 
 
-def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).dim_location
+def dim_seller(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "dim_seller", Layers(spark, root).dim_seller, out_dir)
 
 
-def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).dim_date
+def dim_location(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "dim_location", Layers(spark, root).dim_location, out_dir)
 
 
-def link_customer_location(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).customer_locations
+def dim_date(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "dim_date", Layers(spark, root).dim_date, out_dir)
 
 
-def link_seller_location(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).seller_locations
+def link_customer_location(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "link_customer_location", Layers(spark, root).customer_locations, out_dir)
 
 
-def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).fact_order_items
+def link_seller_location(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "link_seller_location", Layers(spark, root).seller_locations, out_dir)
 
 
-def fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).fact_orders
+def fact_order_items(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "fact_order_items", Layers(spark, root).fact_order_items, out_dir)
+
+
+def fact_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, root, "fact_orders", Layers(spark, root).fact_orders, out_dir)

@@ -7,7 +7,12 @@ import io
 
 import pytest
 
-from mercato.plans import quality, reports, tables
+from mercato.plans import quality, reports
+from mercato.plans.layers import Layers
+
+
+def order_fact(spark, root):
+    return Layers(spark, root).fact_orders
 
 
 def _plan(df) -> str:
@@ -26,7 +31,7 @@ REPORTS = [
     reports.seller_customer_distance,
     quality.orphan_reference_report,
     quality.duplicate_key_report,
-    tables.fact_orders,
+    order_fact,
 ]
 
 
@@ -60,7 +65,7 @@ def test_order_fact_shuffles(spark, small_dir):
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
-        plan = _plan(tables.fact_orders(spark, small_dir)).split("\n\n")[0]
+        plan = _plan(order_fact(spark, small_dir)).split("\n\n")[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.enabled", old_aqe)
