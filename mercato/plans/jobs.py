@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercato.operators import warehouse as dw
 from mercato.plans.layers import Layers
 from mercato.plans.storage import stable_dir
+from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
 STAGED_TABLES = (
     "customers",
@@ -198,3 +199,40 @@ def refresh_warehouse_end_to_end(spark: SparkSession, root: str, out_dir: str |
     from mercato.plans.refresh import refresh_end_to_end
 
     return refresh_end_to_end(spark, root, out_dir or stable_dir(spark, "end_to_end", root))
+
+
+# DuckDB statements of the job reports over the raw tables (used to check them).
+STAGING_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {raw}) AS raw_rows, "
+    f"(SELECT count(*) FROM {staged}) AS staged_rows"
+    for table, raw, staged in (
+        ("customers", "mkt_customers", "mkt_customers"),
+        ("geolocation", "mkt_geolocation", "mkt_geolocation"),
+        ("order_items", "mkt_order_items", "mkt_order_items"),
+        ("order_payments", "mkt_order_payments", "mkt_order_payments"),
+        ("order_reviews", "mkt_order_reviews", "mkt_order_reviews"),
+        ("orders", "mkt_orders", "mkt_orders"),
+        ("products", "mkt_products", "mkt_products"),
+        ("sellers", "mkt_sellers", "mkt_sellers"),
+        (
+            "product_category_name_translation",
+            "mkt_category_translation",
+            "(SELECT DISTINCT regexp_replace(regexp_replace(product_category_name, '[\\p{Cc}\\p{Cf}]', '', 'g'), "
+            "'^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS k FROM mkt_category_translation "
+            "WHERE product_category_name IS NOT NULL)",
+        ),
+    )
+)
+
+WAREHOUSE_COUNTS_SQL = WAREHOUSE_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {view}) AS rows"
+    for table, view in (
+        ("dim_customer", "link_customer_location"),
+        ("dim_product", "dim_product"),
+        ("dim_seller", "link_seller_location"),
+        ("dim_location", "dim_location"),
+        ("dim_date", "range(DATE '2016-01-01', DATE '2021-01-01', INTERVAL 1 DAY)"),
+        ("fact_orders", "fact_orders"),
+        ("fact_order_items", "fact_order_items"),
+    )
+)

@@ -165,3 +165,23 @@ MISSING_CATEGORY_TRANSLATIONS_SQL = WAREHOUSE_SQL + """
 SELECT m.product_category_name, count(*) AS products, coalesce(max(i.items), 0) AS items
 FROM missing m LEFT JOIN items i USING (product_category_name) GROUP BY 1
 """
+
+
+def _reconciliation_sql() -> str:
+    tables = ("customers", "geolocation", "order_items", "order_payments", "order_reviews", "orders", "products", "sellers")
+    checks = [(f"rows_{t}", f"(SELECT count(*) FROM mkt_{t})", f"(SELECT count(*) FROM stg_{t})") for t in tables]
+    checks += [
+        ("fact_revenue", "(SELECT sum(total_order_value) FROM fact_orders)", "(SELECT sum(price) FROM fact_order_items)"),
+        ("fact_items", "(SELECT sum(total_items) FROM fact_orders)", "(SELECT count(*) FROM fact_order_items)"),
+        ("customer_link", "(SELECT count(*) FROM dim_customer)", "(SELECT count(*) FROM link_customer_location)"),
+        ("seller_link", "(SELECT count(*) FROM dim_seller)", "(SELECT count(*) FROM link_seller_location)"),
+    ]
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, CAST(coalesce({left}, 0) AS DECIMAL(38,2)) AS left_value, "
+        f"CAST(coalesce({right}, 0) AS DECIMAL(38,2)) AS right_value"
+        for name, left, right in checks
+    )
+    return WAREHOUSE_SQL + f", checks AS ({rows}) SELECT *, left_value = right_value AS matches FROM checks"
+
+
+LAYER_RECONCILIATION_SQL = _reconciliation_sql()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has one."""
+    from mercato.plans import jobs as j
     from mercato.plans import quality as q
     from mercato.plans import reports as r
     from mercato.plans import tables as t
@@ -75,4 +76,8 @@ def oracle_queries() -> dict[str, str]:
         "duplicate_key_report": q.DUPLICATE_KEY_REPORT_SQL,
         "orphan_reference_report": q.ORPHAN_REFERENCE_REPORT_SQL,
         "missing_category_translations": q.MISSING_CATEGORY_TRANSLATIONS_SQL,
+        "layer_reconciliation": q.LAYER_RECONCILIATION_SQL,
+        "build_staging_layer": j.STAGING_COUNTS_SQL,
+        "build_warehouse": j.WAREHOUSE_COUNTS_SQL,
+        "incremental_warehouse_refresh": j.WAREHOUSE_COUNTS_SQL,
     }

@@ -27,3 +27,14 @@ def test_layer_reconciliation_all_match(spark, odd_dir):
     rows = {r["check_name"]: r for r in qp.layer_reconciliation(spark, odd_dir).collect()}
     assert len(rows) == 12
     assert all(r["matches"] for r in rows.values()), [r for r in rows.values() if not r["matches"]]
+
+
+def test_layer_reconciliation_matches_sql(spark, odd_dir):
+    assert check(qp.layer_reconciliation(spark, odd_dir), odd_dir, qp.LAYER_RECONCILIATION_SQL) == []
+
+
+def test_job_reports_match_sql(spark, odd_dir, tmp_path):
+    from mercato.plans import jobs
+
+    assert check(jobs.build_staging_layer(spark, odd_dir, str(tmp_path / "s")), odd_dir, jobs.STAGING_COUNTS_SQL) == []
+    assert check(jobs.build_warehouse(spark, odd_dir, str(tmp_path / "w")), odd_dir, jobs.WAREHOUSE_COUNTS_SQL) == []
