@@ -51,3 +51,68 @@ def latest(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """The newest row of each key (highest ``batch_id``), without the log columns."""
     newest = F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(c) for c in columns]))
     return df.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in columns])
+
+
+SNAPSHOT = "upto"
+
+
+def snapshot_path(table: str) -> str:
+    """Folder of the compacted snapshots of a log table."""
+    return f"{table}.snapshots"
+
+
+def _snapshots(spark: SparkSession, table: str, schema: T.StructType, bucketed: bool = False) -> DataFrame:
+    fields = list(schema.fields) + ([T.StructField(BUCKET, T.IntegerType())] if bucketed else [])
+    full = T.StructType(fields + [T.StructField(SNAPSHOT, T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(snapshot_path(table))
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def read_compacted(
+    spark: SparkSession, table: str, schema: T.StructType, bucketed: bool = False, before: int | None = None
+) -> DataFrame:
+    """The newest snapshot (rows tagged with its batch id) plus every later batch of a log.
+
+    ``before`` limits both to batches below it, for a sink that must see only
+    earlier batches. Without snapshots this is the whole log.
+    """
+    snaps = _snapshots(spark, table, schema, bucketed)
+    if before is not None:
+        snaps = snaps.where(F.col(SNAPSHOT) < before)
+    newest = F.coalesce(snaps.select(F.max(SNAPSHOT)).scalar(), F.lit(-1))
+    base = snaps.where(F.col(SNAPSHOT) == newest).withColumnRenamed(SNAPSHOT, BATCH)
+    log = read_log(spark, table, schema, bucketed).where(F.col(BATCH) > newest)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
+    return log.unionByName(base.select(*log.columns))
+
+
+def compact_latest(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    keys: list[str],
+    upto: int,
+    bucketed: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Snapshot the newest row of every key over batches up to ``upto``.
+
+    A bucketed log keeps its bucket column (a hash of the first key) in the
+    snapshot, so readers that prune by bucket still find snapshot rows.
+    """
+    rows = read_compacted(spark, table, schema, bucketed, before=upto + 1)
+    columns = [f.name for f in schema.fields if f.name not in keys]
+    snap = latest(rows, keys, columns)
+    if bucketed:
+        snap = snap.withColumn(BUCKET, bucket_of(F.col(keys[0]), buckets))
+    snap.write.mode("overwrite").parquet(f"{snapshot_path(table)}/{SNAPSHOT}={upto}")
+
+
+def compact_sums(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], upto: int) -> None:
+    """Snapshot the per-key sums of an additive log over batches up to ``upto``."""
+    rows = read_compacted(spark, table, schema, before=upto + 1)
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+    rows.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{snapshot_path(table)}/{SNAPSHOT}={upto}")

@@ -51,12 +51,21 @@ def start_order_upserts(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int | None = None,
 ):
-    """Start the query that merges arriving order versions into ``table``."""
-    prefer_disk_state(raw_stream.sparkSession)
+    """Start the query that merges arriving order versions into ``table``.
+
+    With ``compact_every`` the table is snapshotted every that many batches,
+    so reading it costs the newest snapshot plus the batches since.
+    """
+    spark = raw_stream.sparkSession
+    prefer_disk_state(spark)
+    schema = current_schema(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         logs.write_batch(batch.select(*ORDER_COLUMNS), table, batch_id, key="order_id")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            logs.compact_latest(spark, table, schema, ["order_id"], batch_id, bucketed=True)
 
     writer = (
         order_updates(raw_stream)
@@ -70,13 +79,17 @@ def start_order_upserts(
 
 def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table: the newest row of every order id."""
-    log = logs.read_log(spark, table, current_schema(spark), bucketed=True)
+    log = logs.read_compacted(spark, table, current_schema(spark), bucketed=True)
     return logs.latest(log, ["order_id"], list(ORDER_COLUMNS[1:])).select(*ORDER_COLUMNS)
 
 
-def run_order_upserts(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def run_order_upserts(
+    spark: SparkSession, landing: str, out: str, files_per_batch: int = 1, compact_every: int | None = 4
+) -> DataFrame:
     """Stream the raw order files in ``landing`` to the end and return the current-orders table."""
     stream = spark.readStream.schema(raw_schema("orders")).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    query = start_order_upserts(stream, f"{out}/current_orders", f"{out}/checkpoints/current_orders")
+    query = start_order_upserts(
+        stream, f"{out}/current_orders", f"{out}/checkpoints/current_orders", compact_every=compact_every
+    )
     query.awaitTermination()
     return read_current_orders(spark, f"{out}/current_orders")

@@ -75,9 +75,10 @@ def contributions(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
 class MonthlySalesSink:
     """``foreachBatch`` sink over a folder of logs below ``root``."""
 
-    def __init__(self, root: str, buckets: int = logs.DEFAULT_BUCKETS):
+    def __init__(self, root: str, buckets: int = logs.DEFAULT_BUCKETS, compact_every: int | None = None):
         self.root = root
         self.buckets = buckets
+        self.compact_every = compact_every
         self.orders_log = f"{root}/raw_orders"
         self.items_log = f"{root}/raw_items"
         self.contrib_log = f"{root}/contributions"
@@ -110,8 +111,8 @@ class MonthlySalesSink:
             return log.where(F.col(logs.BATCH) <= batch_id).join(touched, keys, "left_semi")
 
         new = contributions(history(self.orders_log, "orders"), history(self.items_log, "order_items"))
-        previous = logs.read_log(spark, self.contrib_log, CONTRIBUTION, bucketed=True)
-        previous = previous.where(F.col(logs.BATCH) < batch_id).join(touched, keys, "left_semi")
+        previous = logs.read_compacted(spark, self.contrib_log, CONTRIBUTION, bucketed=True, before=batch_id)
+        previous = previous.join(touched, keys, "left_semi")
         old = logs.latest(previous, ["order_id"], ["year", "month", "value", "counted"])
 
         # Every touched order gets a row, so an order that stops counting clears its old one.
@@ -140,6 +141,9 @@ class MonthlySalesSink:
             )
         )
         logs.write_batch(deltas, self.delta_log, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            logs.compact_latest(spark, self.contrib_log, CONTRIBUTION, ["order_id"], batch_id, True, self.buckets)
+            logs.compact_sums(spark, self.delta_log, DELTA, ["year", "month"], batch_id)
 
 
 def tagged_stream(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
@@ -149,12 +153,25 @@ def tagged_stream(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     return o.unionByName(i, allowMissingColumns=True)
 
 
-def start_monthly_sales(raw_orders: DataFrame, raw_items: DataFrame, root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    """Start the query that keeps the monthly deltas below ``root`` up to date."""
+def start_monthly_sales(
+    raw_orders: DataFrame,
+    raw_items: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    compact_every: int | None = None,
+):
+    """Start the query that keeps the monthly deltas below ``root`` up to date.
+
+    With ``compact_every`` the contribution and delta logs are snapshotted
+    every that many batches, so each batch reads the newest snapshot plus the
+    batches since.
+    """
     writer = (
         tagged_stream(raw_orders, raw_items)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(MonthlySalesSink(root))
+        .foreachBatch(MonthlySalesSink(root, compact_every=compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
@@ -162,7 +179,7 @@ def start_monthly_sales(raw_orders: DataFrame, raw_items: DataFrame, root: str,
 
 def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue and orders: the sum of all deltas, months without orders dropped."""
-    deltas = logs.read_log(spark, f"{root}/monthly_deltas", DELTA)
+    deltas = logs.read_compacted(spark, f"{root}/monthly_deltas", DELTA)
     totals = deltas.groupBy("year", "month").agg(
         F.sum("d_revenue").alias("_revenue"), F.sum("d_valued").alias("_valued"), F.sum("d_orders").alias("orders")
     )
@@ -175,10 +192,19 @@ def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_monthly_sales(spark: SparkSession, orders_landing: str, items_landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def run_monthly_sales(
+    spark: SparkSession,
+    orders_landing: str,
+    items_landing: str,
+    out: str,
+    files_per_batch: int = 1,
+    compact_every: int | None = 4,
+) -> DataFrame:
     """Stream the raw order and item files to the end and return the monthly table."""
     orders = spark.readStream.schema(raw_schema("orders")).option("maxFilesPerTrigger", files_per_batch).parquet(orders_landing)
     items = spark.readStream.schema(raw_schema("order_items")).option("maxFilesPerTrigger", files_per_batch).parquet(items_landing)
-    query = start_monthly_sales(orders, items, f"{out}/monthly_sales", f"{out}/checkpoints/monthly_sales")
+    query = start_monthly_sales(
+        orders, items, f"{out}/monthly_sales", f"{out}/checkpoints/monthly_sales", compact_every=compact_every
+    )
     query.awaitTermination()
     return read_monthly_sales(spark, f"{out}/monthly_sales")

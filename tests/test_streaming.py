@@ -48,11 +48,12 @@ def test_order_upserts_equal_current_orders_across_restart(spark, odd_dir, tmp_p
     def stream():
         return spark.readStream.schema(raw_schema("orders")).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
 
-    so.start_order_upserts(stream(), f"{out}/t", f"{out}/cp").awaitTermination()
+    so.start_order_upserts(stream(), f"{out}/t", f"{out}/cp", compact_every=2).awaitTermination()
     for p in (3, 4):
         shutil.copytree(f"{landing}_all/part{p:03d}", f"{landing}/part{p:03d}")
-    so.start_order_upserts(stream(), f"{out}/t", f"{out}/cp").awaitTermination()
+    so.start_order_upserts(stream(), f"{out}/t", f"{out}/cp", compact_every=2).awaitTermination()
     got = so.read_current_orders(spark, f"{out}/t")
+    assert (tmp_path / "out" / "t.snapshots").is_dir()
     expected = Layers(spark, odd_dir).current_orders.select(*ORDER_COLUMNS)
     assert _rows(got) == _rows(expected)
 
@@ -90,7 +91,7 @@ def test_replayed_batches_change_nothing(spark, odd_dir, tmp_path):
     items = read_raw(spark, odd_dir, "order_items")
     tagged = ss.tagged_stream(orders, items).withColumn("_part", F.pmod(F.xxhash64("order_id"), F.lit(3)))
     parts = [tagged.where(F.col("_part") == p).drop("_part") for p in range(3)]
-    sink = ss.MonthlySalesSink(str(tmp_path / "m"))
+    sink = ss.MonthlySalesSink(str(tmp_path / "m"), compact_every=2)
     sink(parts[0], 0)
     sink(parts[1], 1)
     sink(parts[1], 1)
