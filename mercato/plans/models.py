@@ -15,13 +15,16 @@ def _features(w: Layers) -> DataFrame:
 
 
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a delivered order arrives late, from facts known at purchase."""
     return m.late_delivery_model(_features(Layers(spark, root)))
 
 
 def low_review_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that an order's review is low (2 or less), from delivery outcome and contents."""
     return m.low_review_model(_features(Layers(spark, root)))
 
 
 def repeat_purchase_model(spark: SparkSession, root: str, cutoff=None, horizon_days: int = 180) -> DataFrame:
+    """Which customers buy again within ``horizon_days`` after ``cutoff``, from their history before it."""
     w = Layers(spark, root)
     return m.repeat_purchase_model(w.fact_orders, w.dim_customer, cutoff, horizon_days)

@@ -25,22 +25,26 @@ ROW_PRESERVING = (
 
 
 def clean_city_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw geolocation city with its cleaned form and sample count."""
     return q.clean_city_audit(Layers(spark, root).raw("geolocation"))
 
 
 def type_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed staging column: raw values present and how many failed to convert."""
     w = Layers(spark, root)
     parts = [q.conversion_failures(t, w.raw(t), conv) for t, conv in CONVERSIONS.items()]
     return q.type_conversion_audit(parts)
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Natural keys held by two or more raw rows, with copies and distinct versions, for every raw table."""
     w = Layers(spark, root)
     parts = [q.duplicate_keys(t, w.raw(t)) for t in q.NATURAL_KEYS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per reference between raw tables: child rows, NULL references and references to nothing."""
     w = Layers(spark, root)
     parts = [
         q.orphan_references(child, w.raw(child), col, w.raw(parent), pcol)
@@ -50,11 +54,13 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_category_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Product categories the lookup cannot translate, with their products and items."""
     w = Layers(spark, root)
     return q.missing_category_translations(w.raw("products"), w.category_translation, w.raw("order_items"))
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Checks that staging keeps row counts, both facts agree and links add no rows."""
     w = Layers(spark, root)
     raw = {t: w.raw(t) for t in ROW_PRESERVING}
     staged = {t: w.staged(t) for t in ROW_PRESERVING}

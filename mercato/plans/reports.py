@@ -23,173 +23,211 @@ from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
 # sales
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and orders per purchase month inside the warehouse calendar."""
     w = Layers(spark, root)
     return sa.monthly_sales(w.fact_orders, w.dim_date)
 
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month percent change in revenue."""
     w = Layers(spark, root)
     return sa.monthly_growth(sa.monthly_sales(w.fact_orders, w.dim_date))
 
 
 def order_volume_by_period(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+    """Orders per purchase day, month or year (``period_start`` is the period's first day)."""
     return sa.order_volume_by_period(Layers(spark, root).fact_orders, period)
 
 
 def average_ticket(spark: SparkSession, root: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean order value (freight excluded) over orders with a value, overall or per ``by`` columns."""
     return sa.average_ticket(Layers(spark, root).fact_orders, by)
 
 
 def purchase_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue by weekday (1 Monday to 7 Sunday) and hour of purchase."""
     return sa.purchase_timing(Layers(spark, root).fact_orders)
 
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per purchase month and status, items or not, with each status's share of the month."""
     return sa.order_status_funnel(Layers(spark, root).current_orders)
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue and units per category and purchase month."""
     w = Layers(spark, root)
     return sa.category_monthly_revenue(w.fact_order_items, w.dim_product)
 
 
 # delivery
 def avg_delivery_time(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders and their mean days from purchase to delivery."""
     return de.avg_delivery_time(Layers(spark, root).fact_orders)
 
 
 def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of delivered orders that arrived after the estimated date."""
     return de.late_delivery_rate(Layers(spark, root).fact_orders)
 
 
 def delivery_time_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders and mean delivery days per customer state."""
     w = Layers(spark, root)
     return de.delivery_time_by_state(w.fact_orders, w.dim_customer)
 
 
 def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per customer state."""
     w = Layers(spark, root)
     return de.approx_delivery_percentiles(w.fact_orders, w.dim_customer)
 
 
 def review_vs_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score for each number of days an order took to arrive."""
     return de.review_vs_delivery(Layers(spark, root).fact_orders)
 
 
 def delivery_segments(spark: SparkSession, root: str, slight_days: int = 5) -> DataFrame:
+    """Orders and mean review score for on-time, slightly and severely late deliveries."""
     return de.delivery_segments(Layers(spark, root).fact_orders, slight_days)
 
 
 def overdue_orders(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Open orders whose estimated delivery date has passed without delivery."""
     return de.overdue_orders(Layers(spark, root).current_orders, as_of)
 
 
 # customers
 def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` customers who spent most (ties by id)."""
     return cu.top_customers(Layers(spark, root).fact_orders, n)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, spend to date, mean ticket, first and last purchase."""
     return cu.customer_lifetime_value(Layers(spark, root).fact_orders)
 
 
 def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers by month of first purchase and whole months since."""
     return cu.retention_cohorts(Layers(spark, root).fact_orders)
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of=None, bins: int = 5) -> DataFrame:
+    """Recency, frequency and monetary values, scores from 1 to ``bins`` and a segment."""
     return cu.rfm_segments(Layers(spark, root).fact_orders, as_of, bins)
 
 
 def customer_churn(spark: SparkSession, root: str, as_of=None, days: int = 180) -> DataFrame:
+    """Customers and share by status: churned when idle more than ``days`` at ``as_of``."""
     return cu.customer_churn(Layers(spark, root).fact_orders, as_of, days)
 
 
 def repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers with more than one order."""
     return cu.repeat_rate(Layers(spark, root).fact_orders)
 
 
 def sales_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and orders per customer state (NULL for orders without a customer row)."""
     w = Layers(spark, root)
     return cu.sales_by_state(w.fact_orders, w.dim_customer)
 
 
 def avg_spend_by_region(spark: SparkSession, root: str, by: str = "state") -> DataFrame:
+    """Mean spend per order and per customer in each customer state (or state and city)."""
     w = Layers(spark, root)
     return cu.avg_spend_by_region(w.fact_orders, w.dim_customer, by)
 
 
 def customers_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, orders and spend per linked location state and city."""
     w = Layers(spark, root)
     return cu.customers_by_location(w.fact_orders, w.customer_locations)
 
 
 def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Number and share of distinct people per customer state."""
     return cu.customer_concentration(Layers(spark, root).dim_customer)
 
 
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and an approximate count of distinct buyers per purchase month."""
     return cu.approx_monthly_active_customers(Layers(spark, root).fact_orders)
 
 
 def state_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state: sales, delivery time, punctuality and review score."""
     w = Layers(spark, root)
     return cu.state_scorecard(w.fact_orders, w.dim_customer)
 
 
 # products
 def top_categories_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` categories with the highest item revenue."""
     w = Layers(spark, root)
     return pr.top_categories_by_revenue(w.fact_order_items, w.dim_product, n)
 
 
 def top_categories_by_units(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling categories by units."""
     w = Layers(spark, root)
     return pr.top_categories_by_units(w.fact_order_items, w.dim_product, n)
 
 
 def avg_ticket_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and mean item price of every product sold."""
     return pr.avg_ticket_by_product(Layers(spark, root).fact_order_items)
 
 
 def top_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling products by units, with their revenue."""
     return pr.top_products(Layers(spark, root).fact_order_items, n)
 
 
 def item_ticket_distribution(spark: SparkSession, root: str, width=Decimal("50.00")) -> DataFrame:
+    """Histogram of item totals (price plus freight) in buckets of ``width``."""
     return pr.item_ticket_distribution(Layers(spark, root).fact_order_items, width)
 
 
 def pareto_contribution(spark: SparkSession, root: str, by: str = "product_id") -> DataFrame:
+    """Each product's (or category's) revenue share and cumulative share, largest first."""
     w = Layers(spark, root)
     return pr.pareto_contribution(w.fact_order_items, w.dim_product, by)
 
 
 # sellers
 def top_sellers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the highest item revenue."""
     return se.top_sellers(Layers(spark, root).fact_order_items, n)
 
 
 def worst_delivery_sellers(spark: SparkSession, root: str, n: int = 10, min_orders: int = 1) -> DataFrame:
+    """Sellers whose delivered orders arrive latest against the estimate, each order once."""
     w = Layers(spark, root)
     return se.worst_delivery_sellers(w.fact_order_items, w.fact_orders, n, min_orders)
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per seller: revenue, volume, punctuality and review score."""
     w = Layers(spark, root)
     return se.seller_scorecard(w.fact_order_items, w.fact_orders)
 
 
 def seller_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number and share of sellers per seller state and city."""
     return se.seller_distribution(Layers(spark, root).dim_seller)
 
 
 def seller_customer_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Items, revenue and freight from each seller state to each customer state."""
     w = Layers(spark, root)
     return se.seller_customer_state_flows(w.fact_order_items, w.dim_seller, w.dim_customer)
 
 
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Freight and delivery time by distance band between seller and buyer locations."""
     w = Layers(spark, root)
     return se.seller_customer_distance(
         w.fact_order_items, w.fact_orders, w.seller_locations, w.customer_locations, w.dim_location
@@ -198,24 +236,29 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
 
 # payments
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, orders, value and mean installments per payment type."""
     return pay.payment_type_mix(Layers(spark, root).order_payments)
 
 
 def payment_reconciliation(spark: SparkSession, root: str, tolerance=Decimal("0.01")) -> DataFrame:
+    """Orders whose payments differ from item value plus freight by more than ``tolerance``."""
     w = Layers(spark, root)
     return pay.payment_reconciliation(w.fact_orders, w.order_payments, tolerance)
 
 
 # baskets
 def market_basket_pairs(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    """Unordered pairs of different products held together by at least ``min_orders`` orders."""
     return bk.market_basket_pairs(Layers(spark, root).fact_order_items, min_orders)
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    """Sets of two or more products contained in at least ``min_orders`` baskets."""
     return bk.frequent_itemsets(Layers(spark, root).fact_order_items, min_orders)
 
 
 def product_co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with the smallest product id of its co-purchase cluster and the cluster size."""
     return bk.product_co_purchase_components(Layers(spark, root).fact_order_items)
 
 
