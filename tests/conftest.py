@@ -1,6 +1,7 @@
 """Shared fixtures: one local Spark session and the test-data folders.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+The folder holding sf0.001, sf0.01, sf0.1 and the odd-rows copy comes from
+TEST_DATA_DIR.
 """
 
 from __future__ import annotations
@@ -52,10 +53,5 @@ def tiny_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(os.path.dirname(base.rstrip("/")), "odd") if not os.path.isdir(os.path.join(base, "odd")) else os.path.join(base, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-rows test data")
-    return path
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
