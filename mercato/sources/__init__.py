@@ -1,0 +1 @@
+"""Raw tables, export files held as lines, and the loads that land them."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with exactly-once, per-batch sinks."""
