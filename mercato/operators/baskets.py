@@ -10,7 +10,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.plans.storage import ensure_checkpoint_dir
+from mercato.operators.components import connected_components
+from mercato.plans.storage import saved
 
 
 def basket_rows(fact_items: DataFrame) -> DataFrame:
@@ -84,42 +85,13 @@ def co_purchase_edges(fact_items: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Smallest reachable node id of every node (``id``, ``component``).
-
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the smallest label among itself and its neighbours, then the label of
-    its label. Labels only decrease and stay inside the component, so the
-    fixpoint is the component minimum. Each round's labels are checkpointed
-    to the shared checkpoint folder to cut the plan's lineage.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
-        jumped = merged.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
-
 def product_co_purchase_components(fact_items: DataFrame) -> DataFrame:
     """Every product with the smallest product id of its co-purchase cluster and the cluster size."""
     nodes = basket_rows(fact_items).select(F.col("product_id").alias("id")).distinct()
-    comp = connected_components(nodes, co_purchase_edges(fact_items))
+    linked = connected_components(co_purchase_edges(fact_items))
+    comp = saved(
+        nodes.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "co-purchase"
+    )
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("product_id"), F.col("component").alias("component_id"), "component_size"

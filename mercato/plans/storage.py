@@ -1,46 +1,24 @@
-"""Where jobs write: a shared folder named by the cluster's ``spark.checkpoint.dir``.
+"""Where jobs write: the shared folder that the session names.
 
-Written tables and checkpoints go below the folder the cluster names for
-checkpoints, which every executor can reach; on a cluster nothing is
-written to a machine-local folder.
+Written tables and checkpoints go below ``spark.checkpoint.dir``, or below
+``spark.sql.warehouse.dir`` (which every session has) where that is unset.
+The rule is the same for every master; on a cluster both settings must name
+storage that all executors reach.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "mercato"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-
-    A cluster must name it. A local session (one machine, so its disk is
-    shared by every task) without one gets a new folder for the session.
-    """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        # SparkContext.setCheckpointDir adds a random sub-folder; use its parent.
-        return current.rstrip("/").rsplit("/", 1)[0]
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="mercato-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), APP_FOLDER, "checkpoints"))
+    """The folder of ``spark.checkpoint.dir``, else of ``spark.sql.warehouse.dir``."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def _join(base: str, *parts: str) -> str:
@@ -56,3 +34,15 @@ def stable_dir(spark: SparkSession, job: str, source: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job``."""
     return _join(shared_root(spark), APP_FOLDER, job, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new Parquet table below the shared folder and read back.
+
+    Cuts the plan's lineage: later steps read the table, so a lost executor
+    costs no recomputation of what came before, and the rows stay the same
+    however often they are read.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
