@@ -90,3 +90,9 @@ def extended(schema: StructType, **added: str) -> StructType:
     for name, kind in added.items():
         out.add(name, kind)
     return out
+
+
+def groups(values: np.ndarray) -> list[np.ndarray]:
+    """The positions of each distinct value, one array for each."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(order) else []
