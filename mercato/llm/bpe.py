@@ -142,3 +142,10 @@ def corpus_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """Each document's token ids, their number, and the text that they decode to."""
+    ranks = vocabulary(docs.sparkSession)
+    decoded = decode(encode(docs, ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
