@@ -22,10 +22,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import coded, groups, mixed, pieces, words
+from mercato.llm.texts import groups, long_hashes, mixed, pieces, words
 from mercato.operators.components import connected_components
 from mercato.plans.storage import saved
 
@@ -34,20 +35,20 @@ WORDS, PERCENT = 5, 75
 #: An n-gram is common when at least one in so many documents holds it; common ones are at most so many times
 #: the mean number of n-grams of a document.
 COMMON = 1000
-#: First n-grams looked at. Each of them is shared with probability 1/2 or more by a similar pair, so all of
-#: them miss such a pair with probability below 2 ** -48, rarer than a chance match of two 64-bit hashes.
-FIRST = 48
+#: First n-grams looked at where at most a third are common. A similar pair shares each of them with a chance of
+#: 5/8 or more, and so misses all with a chance below 10 ** -13.
+FIRST = 32
+#: Bytes of text held as n-grams at one time.
+PIECE = 8 << 20
 
 
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     """The hashes of each text's distinct n-grams, sorted; a shorter text's whole sequence is its only one."""
     flat, lengths = words(texts)
-    codes, distinct = coded(flat)
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.cast(pa.large_binary()).to_pylist()), np.uint64, len(distinct))
-    word = each[codes]
+    word = long_hashes(flat)
     rolled = np.zeros(max(0, len(word) - WORDS + 1), np.uint64)
     for k in range(WORDS):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + word[k : k + len(rolled)]
+        rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + word[k : k + len(rolled)]
     rolled, found = mixed(rolled), []
     for start, n in zip(np.cumsum(lengths) - lengths, lengths):
         if n >= WORDS:
@@ -70,7 +71,7 @@ def _common_ngrams(docs: DataFrame, total: int) -> np.ndarray:
     """
 
     def count(batches):
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             found, n = np.unique(np.concatenate(ngram_sets(batch["text"])), return_counts=True)
             often = n >= max(2, batch.num_rows // COMMON)
             yield pa.RecordBatch.from_pydict({"ngram": found[often].view(np.int64), "n": n[often]})
@@ -85,7 +86,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(_common_ngrams(docs, docs.count()))
 
     def sign(batches):
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             sets = ngram_sets(batch["text"])
             keys = []
             for found in sets:
@@ -113,31 +114,40 @@ def _set_hash(ngrams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63)
 
 
+def _sets_of(short: list[bytes]) -> list[np.ndarray]:
+    """The n-gram sets of compressed texts, some hundred texts at a time."""
+    found = []
+    for i in range(0, len(short), 500):
+        texts = [zstandard.decompress(t) for t in short[i : i + 500]]
+        found += ngram_sets(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+    return found
+
+
 def _sizes_fit(a: str, b: str) -> Column:
     return (F.col(a) * 100 >= F.col(b) * PERCENT) & (F.col(b) * 100 >= F.col(a) * PERCENT)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, blocks: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of ``sets`` (``set``, ``ngrams``) that are similar.
+    """The ``pairs`` (``a``, ``b``) of ``sets`` (``set``, ``short``: a compressed text that has it) that are similar.
 
     A row of the matrix meets up to some hundred others in one block; a row
     with more partners goes to several blocks.
     """
     block = F.pmod(F.xxhash64("a", F.pmod(F.xxhash64("b"), F.lit(64))), F.lit(blocks))
     placed = pairs.select("a", "b", block.alias("block"))
-    right = placed.join(sets, F.col("b") == F.col("set")).select("block", "a", "b", "ngrams")
+    right = placed.join(sets, F.col("b") == F.col("set")).select("block", "a", "b", "short")
     left = placed.select("block", "a").distinct().join(sets, F.col("a") == F.col("set"))
-    rows = right.union(left.select("block", "a", F.lit(None).cast("long").alias("b"), "ngrams"))
+    rows = right.union(left.select("block", "a", F.lit(None).cast("long").alias("b"), "short"))
 
     def multiply(table: pa.Table) -> pa.Table:
         a, b = table["a"].to_numpy(), table["b"].fill_null(0).to_numpy()
-        own, held = table["b"].is_null().to_numpy(), table["ngrams"].to_pylist()
+        own, held = table["b"].is_null().to_numpy(), _sets_of(table["short"].to_pylist())
         links = [np.zeros((0, 2), np.int64)]
         for at in groups(a):
-            row = np.frombuffer(held[at[own[at]][0]], np.uint64)
+            row = held[at[own[at]][0]]
             others = [i for i in at if not own[i]]
-            ngrams = np.frombuffer(b"".join(held[i] for i in others), np.uint64)
-            sizes = np.array([len(held[i]) // 8 for i in others])
+            ngrams = np.concatenate([held[i] for i in others])
+            sizes = np.array([len(held[i]) for i in others])
             hit = row[np.minimum(np.searchsorted(row, ngrams), len(row) - 1)] == ngrams
             overlap = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
             good = 100 * overlap >= PERCENT * (len(row) + sizes - overlap)
@@ -161,25 +171,33 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signed = _signatures(docs)
-    keys = signed.where("size > 0").select("set", "size", F.explode("keys").alias("key")).distinct()
-    order = F.struct(F.xxhash64("set").alias("at"), "set", "size")
-    heads = keys.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.set <> high.set")
-    heads = saved(heads, "ngram-heads")
+    keys = signed.where("size > 0").select("set", "size", F.explode("keys").alias("key"))
+    # Sets are hashes, so the least and the greatest are two of the group at random.
+    heads = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
     # Only n-grams of more than one set matter from here on.
-    keys = saved(keys.join(heads.select("key", F.explode(F.array("low", "high")).alias("head")), "key"), "ngram-keys")
-    starts = keys.where((F.col("set") != F.col("head.set")) & _sizes_fit("size", "head.size"))
-    starts = saved(starts.select(F.col("head.set").alias("a"), F.col("set").alias("b")).distinct(), "ngram-pairs")
+    keys = saved(keys.join(heads, "key").distinct(), "ngram-keys")
+    starts = keys.select(F.explode(F.array("low", "high")).alias("a"), F.col("set").alias("b"), "size").where("a <> b").distinct()
+    sizes = keys.select(F.col("set").alias("a"), F.col("size").alias("a_size")).distinct()
+    starts = saved(starts.join(sizes, "a").where(_sizes_fit("size", "a_size")).select("a", "b"), "ngram-pairs")
 
     # One document stands for each set that still matters; rows that only share its id are sorted out by their sets.
     wanted = signed.join(keys.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min(F.struct("id")).alias("one"))
     ids = wanted.select(F.col("one.id").alias("one")).distinct()
 
-    def gather(batches):
-        for batch in pieces(batches, "text"):
-            found = [s for s in ngram_sets(batch["text"]) if len(s)]
-            yield pa.RecordBatch.from_pydict({"set": [_set_hash(s) for s in found], "ngrams": [s.tobytes() for s in found]})
+    def shorten(batches):
+        for batch in batches:
+            held = [zstandard.compress((t or "").encode("utf-8", "surrogatepass"), 1) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"id": batch["id"], "short": held})
+
+    def identify(batches):
+        for batch in batches:
+            sets = _sets_of(batch["short"].to_pylist())
+            rows = [i for i, s in enumerate(sets) if len(s)]
+            yield pa.RecordBatch.from_pydict({"set": pa.array([_set_hash(sets[i]) for i in rows], pa.int64()), "short": batch["short"].take(pa.array(rows, pa.int64()))})
 
-    sets = docs.join(ids, docs["id"].eqNullSafe(ids["one"]), "left_semi").mapInArrow(gather, "set long, ngrams binary")
+    # Compressed texts are smaller than their n-grams, so they travel instead.
+    short = docs.mapInArrow(shorten, f"id {docs.schema['id'].dataType.simpleString()}, short binary")
+    sets = short.join(ids, short["id"].eqNullSafe(ids["one"]), "left_semi").mapInArrow(identify, "set long, short binary")
     sets = saved(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "ngram-sets")
 
     links = _links(starts, sets, blocks)

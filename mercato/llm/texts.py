@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 #: Bytes of text that a task holds as words at one time (a single longer text is held alone).
 PIECE_BYTES = 32 << 20
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in batches whose texts in ``column`` hold about ``limit`` bytes."""
@@ -66,6 +69,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def long_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit number for each string, the same in every process, without a loop over the strings.
+
+    The bytes are the digits of a number to an odd base, modulo 2 ** 64.
+    Sums over the whole buffer give every string's part of it, and the base's
+    inverse shifts that part to the string's own start.
+    """
+    binary = strings.cast(pa.large_binary())
+    offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
+    if not len(binary):
+        return np.zeros(0, np.uint64)
+    data = np.frombuffer(binary.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    sums = np.full(len(data) + 1, _BASE)
+    sums[0] = 1
+    np.multiply.accumulate(sums, out=sums)
+    sums[1:] *= data + np.uint64(1)
+    sums[0] = 0
+    np.add.accumulate(sums, out=sums)
+    part = sums[offsets[1:]] - sums[offsets[:-1]]
+    del sums
+    back = np.full(len(data) + 1, _INVERSE)
+    back[0] = 1
+    np.multiply.accumulate(back, out=back)
+    return mixed(part * back[offsets[:-1]])
+
+
 def pack(numbers: np.ndarray, width: int = 4) -> bytes:
     """Non-negative numbers of ``width`` bytes each, every byte place compressed on its own."""
     planes = np.ascontiguousarray(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
