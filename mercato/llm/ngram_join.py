@@ -34,12 +34,14 @@ from mercato.plans.storage import saved
 WORDS, PERCENT = 5, 75
 #: An n-gram is common when at least one in so many documents holds it; common ones are at most so many times
 #: the mean number of n-grams of a document.
-COMMON = 1000
+COMMON = 2000
 #: First n-grams looked at where at most a third are common. A similar pair shares each of them with a chance of
-#: 5/8 or more, and so misses all with a chance below 10 ** -13.
+#: 5/8 or more, and so has fewer than SHARED in common with a chance below 10 ** -9 (10 ** -14 without common ones).
 FIRST = 32
+#: First n-grams that a pair must have in common, if it has that many.
+SHARED = 4
 #: Bytes of text held as n-grams at one time.
-PIECE = 8 << 20
+PIECE = 12 << 20
 
 
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -92,8 +94,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
             for found in sets:
                 at = np.searchsorted(common.value, found)
                 often = common.value[np.minimum(at, len(common.value) - 1)] == found if len(common.value) else np.zeros(len(found), bool)
-                # Similar sets share one of these for certain; where few n-grams are common, FIRST are enough.
-                needed = len(found) - -(-PERCENT * len(found) // 100) + 1
+                # Similar sets share SHARED of these for certain; where few n-grams are common, FIRST are enough.
+                needed = len(found) - -(-PERCENT * len(found) // 100) + SHARED
                 if often.sum() * 3 <= len(found):
                     needed = min(needed, FIRST)
                 keys.append(np.concatenate([found[~often], found[often]])[:needed].view(np.int64) if len(found) else found.view(np.int64))
@@ -173,10 +175,14 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     signed = _signatures(docs)
     keys = signed.where("size > 0").select("set", "size", F.explode("keys").alias("key"))
     # Sets are hashes, so the least and the greatest are two of the group at random.
-    heads = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    heads = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count(F.lit(1)).alias("n"))
     # Only n-grams of more than one set matter from here on.
-    keys = saved(keys.join(heads, "key").distinct(), "ngram-keys")
-    starts = keys.select(F.explode(F.array("low", "high")).alias("a"), F.col("set").alias("b"), "size").where("a <> b").distinct()
+    keys = saved(keys.join(heads.where("low <> high").select("key", "low", "n"), "key").distinct(), "ngram-keys")
+    # The set that shares most in a group is likely the original of its copies, and so links to most of them.
+    weight = keys.groupBy("set").agg(F.sum("n").alias("weight"))
+    hubs = keys.join(weight, "set").groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("hub"))
+    starts = keys.join(hubs, "key").select(F.explode(F.array("low", "hub")).alias("a"), F.col("set").alias("b"), "size")
+    starts = starts.where("a <> b").distinct()
     sizes = keys.select(F.col("set").alias("a"), F.col("size").alias("a_size")).distinct()
     starts = saved(starts.join(sizes, "a").where(_sizes_fit("size", "a_size")).select("a", "b"), "ngram-pairs")
 
@@ -208,7 +214,10 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     rest = saved(rest.join(mixed_keys.select("key"), "key"), "ngram-rest")
     other = rest.toDF("key", "b", "b_size", "b_component")
     pairs = rest.join(other, "key").where((F.col("component") < F.col("b_component")) & _sizes_fit("size", "b_size"))
-    more = _links(saved(pairs.select(F.col("set").alias("a"), "b").distinct(), "ngram-pairs"), sets, blocks)
+    # What a pair shares is counted up; too little for the smaller set's size rules it out.
+    least = F.least(F.lit(SHARED), F.ceil(F.least("size", "b_size") * PERCENT / 100))
+    counted = pairs.groupBy(F.col("set").alias("a"), "b").agg(F.count(F.lit(1)).alias("n"), F.min(least).alias("least"))
+    more = _links(saved(counted.where("n >= least").select("a", "b"), "ngram-pairs"), sets, blocks)
 
     component = connected_components(links.union(more)).toDF("set", "component")
     named = signed.join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
