@@ -19,13 +19,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.dictionaries import answer_tokens, assemble, code_texts
-from mercato.llm.texts import coded, extended, pack, spans, unpack
+from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts
+from mercato.llm.texts import extended, pack, spans, unpack
 
 #: How the published rank files split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same split in the faster standard module, for texts of LATIN characters only, where its classes agree.
 LATIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+#: Pre-tokens put back into place at one time.
+STEP = 1 << 19
 NOT_LATIN = "[^\x00-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]"
 
 
@@ -60,13 +62,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: s
 
     def answer(table: pa.Table) -> pa.Table:
         codec = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        lists = table["tokens"].combine_chunks()
-        codes, distinct = coded(lists.flatten())
+        distinct, parts = asked_tokens(table)
         found = [codec.encode_ordinary(token) for token in distinct.to_pylist()]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for f in found for i in f), np.int64, sizes.sum())
         starts = np.cumsum(sizes) - sizes
-        parts = np.split(codes, lists.offsets.to_numpy()[1:-1] - lists.offsets[0].as_py())
         return pa.table(
             {
                 "block": table["block"],
@@ -81,10 +81,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: s
         slots, given, ids = joined("slots"), joined("sizes"), joined("pieces")
         sizes, starts = np.zeros(len(slots), np.int64), np.zeros(len(slots), np.int64)
         sizes[slots], starts[slots] = given, np.cumsum(given) - given
-        codes, lengths = unpack(block["codes"][0].as_py()), unpack(block["lengths"][0].as_py())
-        ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.concatenate([[0], np.cumsum(lengths)])]
-        tokens = pa.array(ids[spans(starts[codes], sizes[codes])].astype(np.int32))
-        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), tokens)
+        codes, lengths = unpack(block["codes"][0].as_py()).astype(np.int32), unpack(block["lengths"][0].as_py())
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        tokens = np.empty(ends[-1], np.int32)
+        for a in range(0, len(codes), STEP):
+            part = codes[a : a + STEP]
+            tokens[ends[a] : ends[a + len(part)]] = ids[spans(starts[part], sizes[part])]
+        ends = ends[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))
         return pa.table({id: block["ids"].combine_chunks().flatten(), "ids": lists})
 
     answers = answer_tokens(texts, answer, "block long, slots binary, sizes binary, pieces binary")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.dictionaries import answer_tokens, assemble, code_texts
+from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts
 from mercato.llm.texts import coded, hashes, pack, pieces, unpack, words
 from mercato.plans.storage import saved
 
@@ -162,16 +162,14 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     total = texts.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
 
     def answer(table: pa.Table) -> pa.Table:
-        lists = table["tokens"].combine_chunks()
-        codes, distinct = coded(lists.flatten().cast(pa.large_string()))
+        distinct, parts = asked_tokens(table)
         given = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
-        counts = np.bincount(codes, given, len(distinct)).astype(np.int64)
+        counts = np.bincount(np.concatenate(parts), given, len(distinct)).astype(np.int64)
         often = np.flatnonzero((counts * FREQUENT >= total) & (counts > 0))
         group = ending_group(distinct)
         unit = group.copy()
         unit[often] = ENDINGS + hashes(distinct).astype(np.int64)[often]
         rare = np.setdiff1d(np.flatnonzero(counts), often)
-        parts = np.split(codes, lists.offsets.to_numpy()[1:-1] - lists.offsets[0].as_py())
         empty = [None] * len(parts)
         return pa.table(
             {

@@ -20,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import coded, hashes, pack, pieces
+from mercato.llm.texts import coded, hashes, pack, pack_strings, pieces, unpack_strings
 from mercato.plans.storage import saved
 
-#: texts, weights (bool or None) -> flat tokens, tokens of each text
+#: Bytes of text in a block, about (a longer text is a block of its own).
+BLOCK_BYTES = 16 << 20
+#: texts -> all their tokens in order, number of tokens of each text
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
@@ -39,12 +41,12 @@ def code_texts(rows: DataFrame, split: Splitter, name: str) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
     schema = (
         f"block long, share int, ids array<{id_type}>, counted array<boolean>, total long, lengths binary, "
-        "codes binary, slots binary, counts binary, tokens array<string>"
+        "codes binary, slots binary, counts binary, tokens binary"
     )
 
     def blocks(batches):
         base = TaskContext.get().partitionId() << 32
-        for n, batch in enumerate(pieces(batches, "text")):
+        for n, batch in enumerate(pieces(batches, "text", BLOCK_BYTES)):
             flat, lengths = split(batch["text"])
             codes, distinct = coded(flat)
             use = np.repeat(batch["counted"].to_numpy(zero_copy_only=False).astype(bool), lengths)
@@ -65,13 +67,20 @@ def code_texts(rows: DataFrame, split: Splitter, name: str) -> DataFrame:
                     "codes": pa.array([pack(codes), *empty], pa.binary()),
                     "slots": pa.array([None, *(pack(p) for _, p in parts)], pa.binary()),
                     "counts": pa.array([None, *(pack(counts[p]) for _, p in parts)], pa.binary()),
-                    "tokens": pa.array([None, *(distinct.take(pa.array(p)).to_pylist() for _, p in parts)], pa.list_(pa.string())),
+                    "tokens": pa.array([None, *(pack_strings(distinct.take(pa.array(p))) for _, p in parts)], pa.binary()),
                 }
             )
 
     return saved(rows.select("id", "text", "counted").mapInArrow(blocks, schema), name)
 
 
+def asked_tokens(table: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct tokens of a share's rows, and for each row the numbers of its tokens among them."""
+    lists = [unpack_strings(t) for t in table["tokens"].to_pylist()]
+    codes, distinct = coded(pa.concat_arrays(lists))
+    return distinct, np.split(codes, np.cumsum([len(x) for x in lists])[:-1])
+
+
 def answer_tokens(coded_texts: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``answer`` of all rows of each share of tokens (``block``, ``share``, ``slots``, ``counts``, ``tokens``)."""
     asked = coded_texts.where(F.col("share").isNotNull()).select("block", "share", "slots", "counts", "tokens")

@@ -108,6 +108,21 @@ def unpack(data: bytes, width: int = 4) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"<u{width}").reshape(-1).astype(np.int64)
 
 
+def pack_strings(strings: pa.Array) -> bytes:
+    """Strings as compressed bytes: first their lengths, then their text."""
+    lengths = pack(pc.binary_length(strings).to_numpy(zero_copy_only=False))
+    text = b"".join(strings.cast(pa.large_binary()).to_pylist())
+    return len(lengths).to_bytes(8, "little") + lengths + zstandard.compress(text, 1)
+
+
+def unpack_strings(data: bytes) -> pa.Array:
+    """The strings of ``pack_strings``."""
+    size = int.from_bytes(data[:8], "little")
+    ends = np.concatenate([[0], np.cumsum(unpack(data[8 : 8 + size]))])
+    text = zstandard.decompress(data[8 + size :])
+    return pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)])
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every span, one span after another."""
     ends = np.cumsum(lengths)
