@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.plans.storage import saved
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -61,7 +63,8 @@ def running_total(
 
     A window without a partition would pull every row into one task. Instead
     the rows are range-partitioned on ``order`` into ``buckets`` balanced
-    ranges (Spark samples the boundaries), each range is totalled, the small
+    ranges (Spark samples the boundaries), which are written with their
+    number: a second reading must see the same ranges. Each range is totalled, the small
     table of per-range offsets is broadcast (its size is ``buckets``), and a
     window inside each range adds the local running total. The result equals
     the single-window answer; ties in ``order`` stay in one range.
@@ -69,7 +72,7 @@ def running_total(
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = _c(weight)
-    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    ranged = saved(df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()), "ranges")
     ranged = ranged.withColumn("_w", w).withColumn("_one", F.lit(1))
     totals = ranged.groupBy("_bucket").agg(F.sum("_w").alias("_t"), F.sum("_one").alias("_c"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

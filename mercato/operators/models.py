@@ -213,21 +213,31 @@ def low_review_model(features: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(fact_orders: DataFrame, customers: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
-    """Per customer: history before ``cutoff`` and whether they bought within ``horizon_days`` after it."""
+def customer_history(
+    fact_orders: DataFrame, customers: DataFrame, reviews: DataFrame, cutoff: Column, horizon_days: int
+) -> DataFrame:
+    """Per customer: history before ``cutoff`` and whether they bought within ``horizon_days`` after it.
+
+    Reviews and deliveries of earlier orders count only if they happened by
+    the cutoff as well.
+    """
+    known = reviews.where(F.col("review_creation_date").cast("date") <= cutoff)
+    known = known.groupBy("order_id").agg(F.avg("review_score").alias("known_review"))
     day = F.col("order_purchase_timestamp").cast("date")
     with_state = fact_orders.where(F.col("customer_unique_id").isNotNull() & day.isNotNull()).join(
         customers.select("customer_id", "customer_state"), "customer_id", "left"
-    )
+    ).join(known, "order_id", "left")
     before = day <= cutoff
+    # delivery_days counts from the purchase day.
+    delivered = before & (F.date_add(day, F.ceil("delivery_days").cast("int")) <= cutoff)
     after = (day > cutoff) & (day <= F.date_add(cutoff, horizon_days))
     per = with_state.groupBy("customer_unique_id").agg(
         F.count_if(before).alias("orders"),
         F.sum(F.when(before, F.col("total_order_value"))).cast("double").alias("spend"),
         F.max(F.when(before, day)).alias("_last"),
         F.min(F.when(before, day)).alias("_first"),
-        F.avg(F.when(before, F.col("avg_review_score"))).alias("avg_review"),
-        F.avg(F.when(before, F.col("delivery_delay"))).alias("avg_delay"),
+        F.avg(F.when(before, F.col("known_review"))).alias("avg_review"),
+        F.avg(F.when(delivered, F.col("delivery_delay"))).alias("avg_delay"),
         F.avg(F.when(before, F.col("total_items"))).alias("avg_items"),
         F.max(F.when(before, F.col("customer_state"))).alias("state"),
         F.max(after.cast("int")).cast("double").alias("label"),
@@ -250,7 +260,7 @@ HISTORY_NUMERIC = ["orders", "spend", "avg_review", "avg_delay", "avg_items", "r
 
 
 def repeat_purchase_model(
-    fact_orders: DataFrame, customers: DataFrame, cutoff: dt.date | None = None, horizon_days: int = 180
+    fact_orders: DataFrame, customers: DataFrame, reviews: DataFrame, cutoff: dt.date | None = None, horizon_days: int = 180
 ) -> DataFrame:
     """Which customers buy again within ``horizon_days`` after ``cutoff``, from their history before it.
 
@@ -263,7 +273,7 @@ def repeat_purchase_model(
         cut = F.date_sub(latest, horizon_days)
     else:
         cut = F.lit(cutoff).cast("date")
-    hist = customer_history(fact_orders, customers, cut, horizon_days)
+    hist = customer_history(fact_orders, customers, reviews, cut, horizon_days)
     data = hist.select("customer_unique_id", *[_num(c).alias(c) for c in HISTORY_NUMERIC], "state", "label")
     scored = fit_and_score(
         data.where(~held_out("customer_unique_id")),

@@ -62,8 +62,8 @@ class ReconciliationError(RuntimeError):
 
 
 def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
-    """Storage bucket of a key: a stable hash, so a key always lands in the same bucket."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    """Storage bucket of a key: the hash that ``repartition`` deals rows by, so each task holds one bucket."""
+    return F.pmod(F.hash(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def write_table(
@@ -86,7 +86,7 @@ def write_table(
         df.observe(seen, *metrics).write.mode("overwrite").parquet(path)
     else:
         bucketed = df.withColumn(PARTITION_COLUMN, bucket_of(bucket_key, buckets))
-        clustered = bucketed.repartition(buckets, PARTITION_COLUMN).observe(seen, *metrics)
+        clustered = bucketed.repartition(buckets, bucket_key).observe(seen, *metrics)
         clustered.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
     return dict(seen.get)
 

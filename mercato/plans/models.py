@@ -27,4 +27,4 @@ def low_review_model(spark: SparkSession, root: str) -> DataFrame:
 def repeat_purchase_model(spark: SparkSession, root: str, cutoff=None, horizon_days: int = 180) -> DataFrame:
     """Which customers buy again within ``horizon_days`` after ``cutoff``, from their history before it."""
     w = Layers(spark, root)
-    return m.repeat_purchase_model(w.fact_orders, w.dim_customer, cutoff, horizon_days)
+    return m.repeat_purchase_model(w.fact_orders, w.dim_customer, w.order_reviews, cutoff, horizon_days)

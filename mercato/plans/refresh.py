@@ -87,14 +87,15 @@ def merge_table(
     overwritten by a plan that reads it.
     """
     keys = touched.select(F.col(key).alias("_key")).distinct().withColumn(PARTITION_COLUMN, bucket_of("_key", buckets))
-    hit = keys.select(PARTITION_COLUMN).distinct()
+    # At most one number for each bucket; as literals they keep the scan out of the other folders.
+    hit = [row[0] for row in keys.select(PARTITION_COLUMN).distinct().collect()]
     current = spark.read.parquet(path)
-    in_hit = current.join(hit, PARTITION_COLUMN, "left_semi")
+    in_hit = current.where(F.col(PARTITION_COLUMN).isin(hit))
     # Null-safe key match: a NULL key (such as a location without zip) is a key like any other.
     same = (in_hit[PARTITION_COLUMN] == keys[PARTITION_COLUMN]) & in_hit[key].eqNullSafe(keys["_key"])
     kept = in_hit.join(keys, same, "left_anti")
     fresh = rebuilt.withColumn(PARTITION_COLUMN, bucket_of(key, buckets)).select(*current.columns)
-    merged = kept.unionByName(fresh).repartition(buckets, PARTITION_COLUMN)
+    merged = kept.unionByName(fresh).repartition(buckets, key)
     merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(scratch)
     (
         spark.read.parquet(scratch)
@@ -224,6 +225,15 @@ def _done(spark: SparkSession, marker: str) -> bool:
         return False
 
 
+def _closed_runs(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The files that finished runs have loaded (``run``, ``file_name``), or None before the first."""
+    try:
+        found = spark.read.schema("file_name string, run int").json(f"{folder}/*")
+        return None if found.isEmpty() else found
+    except AnalysisException:
+        return None
+
+
 def _mark(spark: SparkSession, marker: str, step: str) -> None:
     spark.createDataFrame([(step,)], "step string").write.mode("overwrite").json(marker)
 
@@ -237,14 +247,21 @@ def refresh_end_to_end(
     """Append the landed exports to raw, restage, and rebuild the warehouse, resumably.
 
     ``source_root`` holds the current raw tables and the table of landed
-    export lines; everything is written below ``out``. Each step writes to
-    its own fixed folder with ``overwrite`` and leaves a marker when it
-    finishes, so a rerun after a stop skips finished steps and redoes the
-    interrupted one from scratch: no load is appended twice.
+    export lines; everything is written below ``out``. Each step of a run
+    writes to its own folder with ``overwrite`` and leaves a marker when it
+    finishes, so after a stop the next call resumes the same run: it skips
+    finished steps and redoes the interrupted one from scratch. A run that
+    reaches its end is closed with the list of files it loaded; the next call
+    starts a new run, which loads only files that no closed run has loaded.
     """
     raw = f"{out}/raw"
-    state = f"{out}/state"
-    lines = read_export_lines(spark, source_root)
+    closed = _closed_runs(spark, f"{out}/runs")
+    run = 0 if closed is None else closed.agg(F.max("run")).first()[0] + 1
+    state = f"{out}/state/run={run}"
+    landed = read_export_lines(spark, source_root)
+    new = landed.select("file_name").distinct()
+    if closed is not None:
+        new = new.join(closed.select("file_name"), "file_name", "left_anti")
 
     def step(name: str, work) -> None:
         marker = f"{state}/{name}"
@@ -252,20 +269,28 @@ def refresh_end_to_end(
             work()
             _mark(spark, marker, name)
 
+    # The list of files is fixed first, so what lands while a run is stopped waits for the next one.
+    # A row without a file stands for the run itself, also when nothing new has landed.
+    listed = f"{out}/files/run={run}"
+    run_itself = spark.createDataFrame([(None,)], "file_name string")
+    step("list_files", lambda: new.union(run_itself).write.mode("overwrite").parquet(listed))
+    files_of_run = spark.read.parquet(listed)
+    lines = landed.join(files_of_run, "file_name", "left_semi")
+
     def seed() -> None:
         for table, name in RAW_FILES.items():
             read_raw(spark, source_root, table).write.mode("overwrite").parquet(f"{table_path(raw, name)}/load=seed")
 
     def reviews() -> None:
         split = ingest.review_exports(lines)
-        split.accepted.write.mode("overwrite").parquet(f"{table_path(raw, RAW_FILES['order_reviews'])}/load=exports")
-        split.rejected.write.mode("overwrite").parquet(f"{out}/rejects/load=reviews")
+        split.accepted.write.mode("overwrite").parquet(f"{table_path(raw, RAW_FILES['order_reviews'])}/load=exports{run}")
+        split.rejected.write.mode("overwrite").parquet(f"{out}/rejects/load=reviews{run}")
 
     def translation() -> None:
         split = ingest.translation_export(lines)
         if split.rejected.limit(1).count():
             raise ingest.LoadError("malformed record in the category translation export")
-        target = f"{table_path(raw, RAW_FILES['product_category_name_translation'])}/load=exports"
+        target = f"{table_path(raw, RAW_FILES['product_category_name_translation'])}/load=exports{run}"
         split.accepted.write.mode("overwrite").parquet(target)
 
     def manifest_entries() -> None:
@@ -276,8 +301,8 @@ def refresh_end_to_end(
             if unknown:
                 raise ingest.LoadError(f"manifest entry {pattern!r}: header columns {unknown} not in {table}")
             split = ingest.split_table(lines, table, files)
-            split.accepted.write.mode("overwrite").parquet(f"{table_path(raw, RAW_FILES[table])}/load=manifest{i}")
-            split.rejected.write.mode("overwrite").parquet(f"{out}/rejects/load=manifest{i}")
+            split.accepted.write.mode("overwrite").parquet(f"{table_path(raw, RAW_FILES[table])}/load=manifest{run}-{i}")
+            split.rejected.write.mode("overwrite").parquet(f"{out}/rejects/load=manifest{run}-{i}")
 
     step("seed_raw", seed)
     step("load_reviews", reviews)
@@ -286,5 +311,6 @@ def refresh_end_to_end(
     layers = Layers(spark, raw)
     step("staging", lambda: write_staging(spark, layers, f"{out}/staging"))
     step("warehouse", lambda: write_warehouse(spark, layers, f"{out}/warehouse"))
+    files_of_run.withColumn("run", F.lit(run)).write.mode("overwrite").json(f"{out}/runs/{run}")
     counts = [(t, count_rows(spark, f"{out}/warehouse/{t}")) for t in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 # Lines per chunk for the running totals; bounds the rows of one window task.
 CHUNK_LINES = 65536
 
-# One field followed by its comma: a quoted field ("" escapes a quote) or any
-# run of non-comma characters. Possessive quantifiers keep the matcher from
-# backtracking (and recursing) over long quoted texts.
-FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One field after its comma: any run of unquoted text and quoted pieces (""
+# escapes a quote; a quote left open reaches to the end of the record).
+# Possessive quantifiers keep the matcher from backtracking (and recursing)
+# over long quoted texts.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+(?:"|$))*+)'
 
 
 def _quotes(line: Column) -> Column:
@@ -88,7 +89,7 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
 
 def split_fields(record: Column) -> Column:
     """Raw field texts of a record (quotes still on), split at commas outside quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:

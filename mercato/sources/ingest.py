@@ -124,9 +124,9 @@ def unknown_header_columns(lines: DataFrame, files: Column, table: str) -> list[
     return [r["name"] for r in names.collect()]
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append rows to the table stored at ``path``."""
-    df.write.mode("append").format(fmt).save(path)
+def append_table(df: DataFrame, path: str | None = None, fmt: str = "parquet", **options: str) -> None:
+    """Append rows to the table at ``path``, or to the one that the format's ``options`` name (such as a database table)."""
+    df.write.mode("append").format(fmt).options(**options).save(path)
 
 
 def load_split(split: Split, table_path: str, reject_path: str | None, name: str) -> dict[str, int]:

@@ -56,10 +56,11 @@ def test_refresh_equals_full_rebuild(spark, odd_dir, tmp_path):
 def test_end_to_end_resumes_after_a_stop(spark, small_dir, tmp_path):
     out = str(tmp_path / "e2e")
     first = Counter(map(tuple, refresh_end_to_end(spark, small_dir, out).collect()))
-    # Simulate a stop during the warehouse step: its marker is gone, its output half written.
-    shutil.rmtree(f"{out}/state/warehouse")
+    # Simulate a stop during the warehouse step: the run isn't closed, the step's marker is gone, its output half written.
+    shutil.rmtree(f"{out}/runs")
+    shutil.rmtree(f"{out}/state/run=0/warehouse")
     shutil.rmtree(f"{out}/warehouse/fact_orders")
     again = Counter(map(tuple, refresh_end_to_end(spark, small_dir, out).collect()))
     assert first == again
     reviews = spark.read.parquet(f"{out}/raw/mkt_order_reviews.parquet")
-    assert reviews.where(F.col("load") == "exports").count() > 0
+    assert reviews.where(F.col("load") == "exports0").count() > 0

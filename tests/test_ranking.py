@@ -22,6 +22,18 @@ def test_running_total_equals_window(spark):
     assert sorted(ours.select("k", "cum", "pos").collect()) == sorted(plain.collect())
 
 
+def test_positions_are_complete_without_exchange_reuse(spark):
+    n = 1_000_000
+    df = spark.range(n).select((F.xxhash64("id") % 1000).alias("v"), "id", F.col("id").cast("string").alias("more"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ours = running_total(df, [F.col("v"), F.col("id")], F.lit(1), "cum", position="pos", buckets=9)
+        got = ours.agg(F.count_distinct("pos"), F.min("pos"), F.max("pos"), F.max("cum"), F.max("more")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got)[:4] == (n, 1, n, n)
+
+
 def test_reports_do_not_depend_on_partitions_or_zone(spark, small_dir):
     def snapshot():
         out = {}
