@@ -148,6 +148,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     found = sample.mapInArrow(extract, "lang string, buckets binary, counts binary")
     found = found.orderBy(F.xxhash64("buckets", "counts"), "lang").toArrow()
     languages = sorted(set(found["lang"].to_pylist()))
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     rows = [(unpack(a), unpack(n)) for a, n in zip(found["buckets"].to_pylist(), found["counts"].to_pylist())]
     return _fit(rows, np.array([languages.index(x) for x in found["lang"].to_pylist()], np.int64), languages)
 
