@@ -24,7 +24,7 @@ from mercato.llm.texts import coded, hashes, pack, pack_strings, pieces, unpack_
 from mercato.plans.storage import saved
 
 #: Bytes of text in a block, about (a longer text is a block of its own).
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: texts -> all their tokens in order, number of tokens of each text
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 

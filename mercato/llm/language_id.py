@@ -128,9 +128,10 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("texts") < SAMPLE * 1_000_000
-    sample = rows.join(sizes, "lang").where(drawn).select("text", "lang")
+    # One number for each language, which the model holds anyway; a join would send all texts by language.
+    sizes = [F.lit(x) for r in rows.groupBy("lang").count().collect() for x in (r["lang"], r["count"])]
+    texts = F.create_map(*sizes)[F.col("lang")] if sizes else F.lit(0)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * texts < SAMPLE * 1_000_000)
 
     def extract(batches):
         for batch in pieces(batches, "text", WINDOW):
