@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts
-from mercato.llm.texts import extended, pack, spans, unpack
+from mercato.llm.texts import extended, pack, pieces, spans, unpack
 
 #: How the published rank files split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same split in the faster standard module, for texts of LATIN characters only, where its classes agree.
 LATIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
-#: Pre-tokens put back into place at one time.
+#: Pre-tokens put back into place, and ids decoded, at one time.
 STEP = 1 << 19
 NOT_LATIN = "[^\x00-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]"
 
@@ -109,7 +109,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: st
         for token, rank in shared.value.items():
             table[rank] = token
         table = pa.array(table, pa.large_binary())
-        for batch in batches:
+        for batch in pieces(batches, ids, STEP):
             lists = batch[ids]
             flat = lists.flatten()
             found = table.take(flat)

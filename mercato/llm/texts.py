@@ -19,9 +19,10 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches whose texts in ``column`` hold about ``limit`` bytes."""
+    """The same rows in order, in batches whose texts (or lists) in ``column`` hold about ``limit`` bytes (or elements)."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        size = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        lengths = pc.fill_null(size(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
