@@ -29,6 +29,8 @@ TOXIC_WEIGHT = 3.0
 EPOCHS = 15
 #: Labelled texts that one task learns from; more texts make more tasks, whose weights are averaged.
 SHARD_ROWS = 16_000
+#: Labelled documents of a corpus that the classifier is fitted on, at most: a sample by a hash of the id.
+SAMPLE_ROWS = 48_000
 #: A text is rejected from this score on.
 THRESHOLD = 0.7
 
@@ -147,9 +149,13 @@ def score(docs: DataFrame, weights: Weights, text: str = "text", out: str = "tox
 
 
 def _corpus_weights(spark: SparkSession, root: str, docs: DataFrame, held_out) -> Weights:
-    """Learn from the labelled documents outside ``held_out``."""
+    """Learn from up to ``SAMPLE_ROWS`` labelled documents outside ``held_out``, a condition on ``doc_id``.
+
+    The sampled labels are few enough to be sent to the texts, which stay where they are.
+    """
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    return train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    sample = labels.where(~held_out & F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    return train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
 def corpus_toxicity(spark: SparkSession, root: str) -> DataFrame:
