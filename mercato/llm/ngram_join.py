@@ -219,8 +219,12 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     counted = pairs.groupBy(F.col("set").alias("a"), "b").agg(F.count(F.lit(1)).alias("n"), F.min(least).alias("least"))
     more = _links(saved(counted.where("n >= least").select("a", "b"), "ngram-pairs"), sets, blocks)
 
-    component = connected_components(links.union(more)).toDF("set", "component")
-    named = signed.join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    # The later links only merge whole components, so the earlier ones are not followed again.
+    a, b = joined.toDF("src", "a"), joined.toDF("dst", "b")
+    between = more.join(a, "src", "left").join(b, "dst", "left").select(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst"))
+    merged = connected_components(between).toDF("component", "top")
+    named = signed.join(joined.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    named = named.join(merged, "component", "left").withColumn("component", F.coalesce("top", "component"))
     named = saved(named.select("id", "size", "component"), "ngram-named")
     least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))
     return named.join(least, "component", "left").select(
