@@ -291,3 +291,20 @@ def state_scorecard(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
         pct("_late", "delivered_orders").alias("late_pct"),
         "avg_review_score",
     )
+
+
+def customer_state_migration(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """People whose orders ship to more than one state: each state, its orders and when they bought there."""
+    states = customers.where(F.col("customer_state").isNotNull()).select("customer_id", "customer_state")
+    per_state = (
+        fact_orders.where(F.col("customer_unique_id").isNotNull())
+        .join(states, "customer_id")
+        .groupBy("customer_unique_id", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min("order_purchase_timestamp").alias("first_purchase"),
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+        )
+    )
+    moved = per_state.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("states")).where("states > 1")
+    return per_state.join(moved, "customer_unique_id", "left_semi")

@@ -126,3 +126,33 @@ def category_monthly_revenue(fact_items: DataFrame, products: DataFrame) -> Data
         (dk / 10000).cast("int").alias("year"),
         ((dk / 100).cast("int") % 100).cast("int").alias("month"),
     ).agg(money_sum_or_zero("price").alias("revenue"), F.count(F.lit(1)).alias("items"))
+
+
+CUBE = ("month_start", "customer_state", "product_category_name")
+
+
+def sales_cube(fact_items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Items, revenue, orders and customers at every mix of purchase month, customer state and category.
+
+    ``level`` names the dimensions that a row is split by (``total`` for
+    none); the others are NULL. Items are first added up per order and
+    category, so the eight levels multiply those rows and not single items.
+    """
+    people = customers.select("customer_id", "customer_unique_id", "customer_state")
+    month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
+    per_order = (
+        item_categories(fact_items, products)
+        .groupBy("order_id", "customer_id", month.alias("month_start"), "product_category_name")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+        .join(people, "customer_id", "left")
+    )
+    split = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    totals = per_order.cube(*CUBE).agg(
+        split.alias("split"),
+        F.sum("items").alias("items"),
+        money_sum_or_zero("revenue").alias("revenue"),
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_unique_id").alias("customers"),
+    )
+    level = F.when(F.col("split") == "", "total").otherwise(F.col("split"))
+    return totals.select(level.alias("level"), *CUBE, "items", "revenue", "orders", "customers")

@@ -59,16 +59,17 @@ def current_orders(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def unique_items(staged_items: DataFrame) -> DataFrame:
+def unique_items(staged_items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per (order id, item id): the version smallest by product, seller, price, freight, shipping limit.
 
-    Copies of an item are combined in each task before the shuffle.
+    Copies of an item are combined in each task before the shuffle. ``extra``
+    names further columns of that version to return.
     """
     return _pick_min(
         staged_items.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()),
         ["order_id", "order_item_id"],
         ["product_id", "seller_id", "price", "freight_value", "shipping_limit_date"],
-        ["product_id", "seller_id", "price", "freight_value"],
+        ["product_id", "seller_id", "price", "freight_value", *extra],
     )
 
 

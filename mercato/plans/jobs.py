@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import warehouse as dw
 from mercato.plans.layers import Layers
-from mercato.plans.storage import stable_dir
+from mercato.plans.storage import PARTITION_COLUMN, read_table, stable_dir
 from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
 STAGED_TABLES = (
@@ -51,7 +51,6 @@ BUCKET_KEYS = {
     "fact_orders": "order_id",
     "fact_order_items": "order_id",
 }
-PARTITION_COLUMN = "key_bucket"
 DEFAULT_BUCKETS = 64
 # Folder below a warehouse that records how its tables are bucketed.
 LAYOUT = "layout"
@@ -91,11 +90,6 @@ def write_table(
     return dict(seen.get)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
-
-
 def count_rows(spark: SparkSession, path: str) -> int:
     return read_table(spark, path).count()
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import staging as stg
 from mercato.operators import warehouse as dw
+from mercato.plans.storage import read_table
 from mercato.sources.raw import read_raw
 
 
@@ -116,3 +117,37 @@ class Layers:
         return dw.fact_orders(
             self.current_orders, dw.unique_items(self.order_items), self.order_reviews, self.dim_customer
         )
+
+
+class StoredWarehouse:
+    """The tables that ``build_warehouse`` wrote below ``root``, under the names that ``Layers`` gives them.
+
+    Reports take it in place of a landing folder and then read these tables
+    only. Reports on rows that the warehouse does not keep (payments, orders
+    without items) need the landing folder.
+    """
+
+    TABLES = ("dim_customer", "dim_product", "dim_seller", "dim_location", "dim_date", "fact_orders", "fact_order_items")
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.TABLES:
+            raise AttributeError(f"a stored warehouse has no {name}")
+        return read_table(self.spark, f"{self.root}/{name}")
+
+    # The stored dimensions carry their locations.
+    @property
+    def customer_locations(self) -> DataFrame:
+        return self.dim_customer
+
+    @property
+    def seller_locations(self) -> DataFrame:
+        return self.dim_seller
+
+
+def tables_of(spark: SparkSession, source: str | StoredWarehouse) -> Layers | StoredWarehouse:
+    """The tables of a landing folder, or the stored warehouse itself."""
+    return source if isinstance(source, StoredWarehouse) else Layers(spark, source)

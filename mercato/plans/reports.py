@@ -1,7 +1,8 @@
 """Business reports over the warehouse built from a landing folder.
 
 Each function takes a session, the folder holding the raw tables and the
-report's parameters, and returns the report as a lazy DataFrame.
+report's parameters, and returns the report as a lazy DataFrame. A
+``StoredWarehouse`` in place of the folder makes the report read its tables.
 """
 
 from __future__ import annotations
@@ -15,251 +16,285 @@ from mercato.operators import customers as cu
 from mercato.operators import delivery as de
 from mercato.operators import payments as pay
 from mercato.operators import products as pr
+from mercato.operators import reviews as rv
 from mercato.operators import sales as sa
 from mercato.operators import sellers as se
-from mercato.plans.layers import Layers
+from mercato.operators import warehouse as dw
+from mercato.plans.layers import Layers, StoredWarehouse, tables_of
 from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
+Source = str | StoredWarehouse
+
 
 # sales
-def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, root: Source) -> DataFrame:
     """Revenue and orders per purchase month inside the warehouse calendar."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return sa.monthly_sales(w.fact_orders, w.dim_date)
 
 
-def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+def monthly_growth(spark: SparkSession, root: Source) -> DataFrame:
     """Month-over-month percent change in revenue."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return sa.monthly_growth(sa.monthly_sales(w.fact_orders, w.dim_date))
 
 
-def order_volume_by_period(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+def order_volume_by_period(spark: SparkSession, root: Source, period: str = "month") -> DataFrame:
     """Orders per purchase day, month or year (``period_start`` is the period's first day)."""
-    return sa.order_volume_by_period(Layers(spark, root).fact_orders, period)
+    return sa.order_volume_by_period(tables_of(spark, root).fact_orders, period)
 
 
-def average_ticket(spark: SparkSession, root: str, by: tuple[str, ...] = ()) -> DataFrame:
+def average_ticket(spark: SparkSession, root: Source, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean order value (freight excluded) over orders with a value, overall or per ``by`` columns."""
-    return sa.average_ticket(Layers(spark, root).fact_orders, by)
+    return sa.average_ticket(tables_of(spark, root).fact_orders, by)
 
 
-def purchase_timing(spark: SparkSession, root: str) -> DataFrame:
+def purchase_timing(spark: SparkSession, root: Source) -> DataFrame:
     """Orders and revenue by weekday (1 Monday to 7 Sunday) and hour of purchase."""
-    return sa.purchase_timing(Layers(spark, root).fact_orders)
+    return sa.purchase_timing(tables_of(spark, root).fact_orders)
 
 
-def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+def order_status_funnel(spark: SparkSession, root: Source) -> DataFrame:
     """Orders per purchase month and status, items or not, with each status's share of the month."""
-    return sa.order_status_funnel(Layers(spark, root).current_orders)
+    return sa.order_status_funnel(tables_of(spark, root).current_orders)
 
 
-def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def category_monthly_revenue(spark: SparkSession, root: Source) -> DataFrame:
     """Item revenue and units per category and purchase month."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return sa.category_monthly_revenue(w.fact_order_items, w.dim_product)
 
 
+def sales_cube(spark: SparkSession, root: Source) -> DataFrame:
+    """Sales totals at every mix of purchase month, customer state and product category."""
+    w = tables_of(spark, root)
+    return sa.sales_cube(w.fact_order_items, w.dim_product, w.dim_customer)
+
+
 # delivery
-def avg_delivery_time(spark: SparkSession, root: str) -> DataFrame:
+def category_delivery_performance(spark: SparkSession, root: Source) -> DataFrame:
+    """Late share and mean delay per product category, beside the usual delay of its sellers."""
+    w = tables_of(spark, root)
+    return de.category_delivery_performance(w.fact_order_items, w.fact_orders, w.dim_product)
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Late orders per customer state, told apart by whether the seller or the carrier was late."""
+    w = Layers(spark, root)
+    items = dw.unique_items(w.order_items, ("shipping_limit_date",))
+    return de.late_delivery_causes(w.fact_orders, w.current_orders, items, w.dim_customer)
+
+
+def review_word_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Which words customers write in good and in bad reviews."""
+    return rv.review_word_scores(Layers(spark, root).order_reviews)
+
+
+def customer_state_migration(spark: SparkSession, root: Source) -> DataFrame:
+    """People whose orders ship to more than one state, with their orders in each."""
+    w = tables_of(spark, root)
+    return cu.customer_state_migration(w.fact_orders, w.dim_customer)
+
+
+def avg_delivery_time(spark: SparkSession, root: Source) -> DataFrame:
     """Delivered orders and their mean days from purchase to delivery."""
-    return de.avg_delivery_time(Layers(spark, root).fact_orders)
+    return de.avg_delivery_time(tables_of(spark, root).fact_orders)
 
 
-def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+def late_delivery_rate(spark: SparkSession, root: Source) -> DataFrame:
     """Share of delivered orders that arrived after the estimated date."""
-    return de.late_delivery_rate(Layers(spark, root).fact_orders)
+    return de.late_delivery_rate(tables_of(spark, root).fact_orders)
 
 
-def delivery_time_by_state(spark: SparkSession, root: str) -> DataFrame:
+def delivery_time_by_state(spark: SparkSession, root: Source) -> DataFrame:
     """Delivered orders and mean delivery days per customer state."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return de.delivery_time_by_state(w.fact_orders, w.dim_customer)
 
 
-def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_delivery_percentiles(spark: SparkSession, root: Source) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per customer state."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return de.approx_delivery_percentiles(w.fact_orders, w.dim_customer)
 
 
-def review_vs_delivery(spark: SparkSession, root: str) -> DataFrame:
+def review_vs_delivery(spark: SparkSession, root: Source) -> DataFrame:
     """Mean review score for each number of days an order took to arrive."""
-    return de.review_vs_delivery(Layers(spark, root).fact_orders)
+    return de.review_vs_delivery(tables_of(spark, root).fact_orders)
 
 
-def delivery_segments(spark: SparkSession, root: str, slight_days: int = 5) -> DataFrame:
+def delivery_segments(spark: SparkSession, root: Source, slight_days: int = 5) -> DataFrame:
     """Orders and mean review score for on-time, slightly and severely late deliveries."""
-    return de.delivery_segments(Layers(spark, root).fact_orders, slight_days)
+    return de.delivery_segments(tables_of(spark, root).fact_orders, slight_days)
 
 
-def overdue_orders(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def overdue_orders(spark: SparkSession, root: Source, as_of=None) -> DataFrame:
     """Open orders whose estimated delivery date has passed without delivery."""
-    return de.overdue_orders(Layers(spark, root).current_orders, as_of)
+    return de.overdue_orders(tables_of(spark, root).current_orders, as_of)
 
 
 # customers
-def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
     """The ``n`` customers who spent most (ties by id)."""
-    return cu.top_customers(Layers(spark, root).fact_orders, n)
+    return cu.top_customers(tables_of(spark, root).fact_orders, n)
 
 
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, root: Source) -> DataFrame:
     """Per customer: orders, spend to date, mean ticket, first and last purchase."""
-    return cu.customer_lifetime_value(Layers(spark, root).fact_orders)
+    return cu.customer_lifetime_value(tables_of(spark, root).fact_orders)
 
 
-def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+def retention_cohorts(spark: SparkSession, root: Source) -> DataFrame:
     """Active customers by month of first purchase and whole months since."""
-    return cu.retention_cohorts(Layers(spark, root).fact_orders)
+    return cu.retention_cohorts(tables_of(spark, root).fact_orders)
 
 
-def rfm_segments(spark: SparkSession, root: str, as_of=None, bins: int = 5) -> DataFrame:
+def rfm_segments(spark: SparkSession, root: Source, as_of=None, bins: int = 5) -> DataFrame:
     """Recency, frequency and monetary values, scores from 1 to ``bins`` and a segment."""
-    return cu.rfm_segments(Layers(spark, root).fact_orders, as_of, bins)
+    return cu.rfm_segments(tables_of(spark, root).fact_orders, as_of, bins)
 
 
-def customer_churn(spark: SparkSession, root: str, as_of=None, days: int = 180) -> DataFrame:
+def customer_churn(spark: SparkSession, root: Source, as_of=None, days: int = 180) -> DataFrame:
     """Customers and share by status: churned when idle more than ``days`` at ``as_of``."""
-    return cu.customer_churn(Layers(spark, root).fact_orders, as_of, days)
+    return cu.customer_churn(tables_of(spark, root).fact_orders, as_of, days)
 
 
-def repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+def repeat_rate(spark: SparkSession, root: Source) -> DataFrame:
     """Share of customers with more than one order."""
-    return cu.repeat_rate(Layers(spark, root).fact_orders)
+    return cu.repeat_rate(tables_of(spark, root).fact_orders)
 
 
-def sales_by_state(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_state(spark: SparkSession, root: Source) -> DataFrame:
     """Revenue and orders per customer state (NULL for orders without a customer row)."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return cu.sales_by_state(w.fact_orders, w.dim_customer)
 
 
-def avg_spend_by_region(spark: SparkSession, root: str, by: str = "state") -> DataFrame:
+def avg_spend_by_region(spark: SparkSession, root: Source, by: str = "state") -> DataFrame:
     """Mean spend per order and per customer in each customer state (or state and city)."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return cu.avg_spend_by_region(w.fact_orders, w.dim_customer, by)
 
 
-def customers_by_location(spark: SparkSession, root: str) -> DataFrame:
+def customers_by_location(spark: SparkSession, root: Source) -> DataFrame:
     """Customers, orders and spend per linked location state and city."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return cu.customers_by_location(w.fact_orders, w.customer_locations)
 
 
-def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+def customer_concentration(spark: SparkSession, root: Source) -> DataFrame:
     """Number and share of distinct people per customer state."""
-    return cu.customer_concentration(Layers(spark, root).dim_customer)
+    return cu.customer_concentration(tables_of(spark, root).dim_customer)
 
 
-def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+def approx_monthly_active_customers(spark: SparkSession, root: Source) -> DataFrame:
     """Orders and an approximate count of distinct buyers per purchase month."""
-    return cu.approx_monthly_active_customers(Layers(spark, root).fact_orders)
+    return cu.approx_monthly_active_customers(tables_of(spark, root).fact_orders)
 
 
-def state_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def state_scorecard(spark: SparkSession, root: Source) -> DataFrame:
     """Per customer state: sales, delivery time, punctuality and review score."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return cu.state_scorecard(w.fact_orders, w.dim_customer)
 
 
 # products
-def top_categories_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_categories_by_revenue(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
     """The ``n`` categories with the highest item revenue."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return pr.top_categories_by_revenue(w.fact_order_items, w.dim_product, n)
 
 
-def top_categories_by_units(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_categories_by_units(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
     """The ``n`` best-selling categories by units."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return pr.top_categories_by_units(w.fact_order_items, w.dim_product, n)
 
 
-def avg_ticket_by_product(spark: SparkSession, root: str) -> DataFrame:
+def avg_ticket_by_product(spark: SparkSession, root: Source) -> DataFrame:
     """Units, revenue and mean item price of every product sold."""
-    return pr.avg_ticket_by_product(Layers(spark, root).fact_order_items)
+    return pr.avg_ticket_by_product(tables_of(spark, root).fact_order_items)
 
 
-def top_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products by units, with their revenue."""
-    return pr.top_products(Layers(spark, root).fact_order_items, n)
+    return pr.top_products(tables_of(spark, root).fact_order_items, n)
 
 
-def item_ticket_distribution(spark: SparkSession, root: str, width=Decimal("50.00")) -> DataFrame:
+def item_ticket_distribution(spark: SparkSession, root: Source, width=Decimal("50.00")) -> DataFrame:
     """Histogram of item totals (price plus freight) in buckets of ``width``."""
-    return pr.item_ticket_distribution(Layers(spark, root).fact_order_items, width)
+    return pr.item_ticket_distribution(tables_of(spark, root).fact_order_items, width)
 
 
-def pareto_contribution(spark: SparkSession, root: str, by: str = "product_id") -> DataFrame:
+def pareto_contribution(spark: SparkSession, root: Source, by: str = "product_id") -> DataFrame:
     """Each product's (or category's) revenue share and cumulative share, largest first."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return pr.pareto_contribution(w.fact_order_items, w.dim_product, by)
 
 
 # sellers
-def top_sellers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_sellers(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
     """The ``n`` sellers with the highest item revenue."""
-    return se.top_sellers(Layers(spark, root).fact_order_items, n)
+    return se.top_sellers(tables_of(spark, root).fact_order_items, n)
 
 
-def worst_delivery_sellers(spark: SparkSession, root: str, n: int = 10, min_orders: int = 1) -> DataFrame:
+def worst_delivery_sellers(spark: SparkSession, root: Source, n: int = 10, min_orders: int = 1) -> DataFrame:
     """Sellers whose delivered orders arrive latest against the estimate, each order once."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return se.worst_delivery_sellers(w.fact_order_items, w.fact_orders, n, min_orders)
 
 
-def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, root: Source) -> DataFrame:
     """One row per seller: revenue, volume, punctuality and review score."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return se.seller_scorecard(w.fact_order_items, w.fact_orders)
 
 
-def seller_distribution(spark: SparkSession, root: str) -> DataFrame:
+def seller_distribution(spark: SparkSession, root: Source) -> DataFrame:
     """Number and share of sellers per seller state and city."""
-    return se.seller_distribution(Layers(spark, root).dim_seller)
+    return se.seller_distribution(tables_of(spark, root).dim_seller)
 
 
-def seller_customer_state_flows(spark: SparkSession, root: str) -> DataFrame:
+def seller_customer_state_flows(spark: SparkSession, root: Source) -> DataFrame:
     """Items, revenue and freight from each seller state to each customer state."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return se.seller_customer_state_flows(w.fact_order_items, w.dim_seller, w.dim_customer)
 
 
-def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+def seller_customer_distance(spark: SparkSession, root: Source) -> DataFrame:
     """Freight and delivery time by distance band between seller and buyer locations."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return se.seller_customer_distance(
         w.fact_order_items, w.fact_orders, w.seller_locations, w.customer_locations, w.dim_location
     )
 
 
 # payments
-def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+def payment_type_mix(spark: SparkSession, root: Source) -> DataFrame:
     """Rows, orders, value and mean installments per payment type."""
-    return pay.payment_type_mix(Layers(spark, root).order_payments)
+    return pay.payment_type_mix(tables_of(spark, root).order_payments)
 
 
-def payment_reconciliation(spark: SparkSession, root: str, tolerance=Decimal("0.01")) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, root: Source, tolerance=Decimal("0.01")) -> DataFrame:
     """Orders whose payments differ from item value plus freight by more than ``tolerance``."""
-    w = Layers(spark, root)
+    w = tables_of(spark, root)
     return pay.payment_reconciliation(w.fact_orders, w.order_payments, tolerance)
 
 
 # baskets
-def market_basket_pairs(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+def market_basket_pairs(spark: SparkSession, root: Source, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of different products held together by at least ``min_orders`` orders."""
-    return bk.market_basket_pairs(Layers(spark, root).fact_order_items, min_orders)
+    return bk.market_basket_pairs(tables_of(spark, root).fact_order_items, min_orders)
 
 
-def frequent_itemsets(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, root: Source, min_orders: int = 20) -> DataFrame:
     """Sets of two or more products contained in at least ``min_orders`` baskets."""
-    return bk.frequent_itemsets(Layers(spark, root).fact_order_items, min_orders)
+    return bk.frequent_itemsets(tables_of(spark, root).fact_order_items, min_orders)
 
 
-def product_co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
+def product_co_purchase_components(spark: SparkSession, root: Source) -> DataFrame:
     """Every product with the smallest product id of its co-purchase cluster and the cluster size."""
-    return bk.product_co_purchase_components(Layers(spark, root).fact_order_items)
+    return bk.product_co_purchase_components(tables_of(spark, root).fact_order_items)
 
 
 # DuckDB statements of the reports over the raw tables, appended to the
@@ -587,3 +622,40 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
 FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+SALES_CUBE_SQL = WAREHOUSE_SQL + """
+, sold AS (
+  SELECT date_trunc('month', strptime(CAST(i.date_key AS VARCHAR), '%Y%m%d'))::DATE AS month_start, c.customer_state,
+         coalesce(p.product_category_name, 'unknown') AS product_category_name, i.price, i.order_id, c.customer_unique_id
+  FROM fact_order_items i LEFT JOIN dim_customer c ON i.customer_id = c.customer_id
+  LEFT JOIN dim_product p ON i.product_id = p.product_id
+)
+SELECT CASE WHEN grouping(month_start, customer_state, product_category_name) = 7 THEN 'total' ELSE concat_ws(',',
+         CASE WHEN grouping(month_start) = 0 THEN 'month_start' END, CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END,
+         CASE WHEN grouping(product_category_name) = 0 THEN 'product_category_name' END) END AS level,
+       month_start, customer_state, product_category_name, count(*) AS items,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(18,2)) AS revenue, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_unique_id) AS customers
+FROM sold GROUP BY CUBE (month_start, customer_state, product_category_name)
+"""
+CUSTOMER_STATE_MIGRATION_SQL = WAREHOUSE_SQL + """
+, bought AS (SELECT f.customer_unique_id, c.customer_state, f.order_purchase_timestamp AS bought_at
+             FROM fact_orders f JOIN dim_customer c ON f.customer_id = c.customer_id
+             WHERE f.customer_unique_id IS NOT NULL AND c.customer_state IS NOT NULL)
+SELECT customer_unique_id, customer_state, count(*) AS orders, min(bought_at) AS first_purchase, max(bought_at) AS last_purchase
+FROM bought WHERE customer_unique_id IN (SELECT customer_unique_id FROM bought GROUP BY 1 HAVING count(DISTINCT customer_state) > 1)
+GROUP BY 1, 2
+"""
+CATEGORY_DELIVERY_PERFORMANCE_SQL = WAREHOUSE_SQL + f"""
+, sold AS (
+  SELECT DISTINCT coalesce(p.product_category_name, 'unknown') AS category, i.order_id, i.seller_id, f.delivery_delay AS delay
+  FROM fact_order_items i JOIN fact_orders f ON i.order_id = f.order_id LEFT JOIN dim_product p ON i.product_id = p.product_id
+  WHERE f.delivery_delay IS NOT NULL
+)
+, usual AS (SELECT seller_id, avg(delay) AS mean FROM (SELECT DISTINCT seller_id, order_id, delay FROM sold) GROUP BY 1)
+, own AS (SELECT category, count(*) AS n, count(*) FILTER (delay > 0) AS late, avg(delay) AS mean
+          FROM (SELECT DISTINCT category, order_id, delay FROM sold) GROUP BY 1)
+, theirs AS (SELECT s.category, avg(u.mean) AS mean FROM sold s JOIN usual u ON s.seller_id = u.seller_id GROUP BY 1)
+SELECT o.category AS product_category_name, o.n AS delivered_orders, {_pct("o.late", "o.n")} AS late_pct, o.mean AS avg_delay,
+       t.mean AS seller_avg_delay
+FROM own o LEFT JOIN theirs t ON o.category = t.category
+"""

@@ -71,6 +71,9 @@ def oracle_queries() -> dict[str, str]:
         "payment_type_mix": r.PAYMENT_TYPE_MIX_SQL,
         "payment_reconciliation": r.PAYMENT_RECONCILIATION_SQL,
         "market_basket_pairs": r.MARKET_BASKET_PAIRS_SQL,
+        "sales_cube": r.SALES_CUBE_SQL,
+        "customer_state_migration": r.CUSTOMER_STATE_MIGRATION_SQL,
+        "category_delivery_performance": r.CATEGORY_DELIVERY_PERFORMANCE_SQL,
         "clean_city_audit": q.CLEAN_CITY_AUDIT_SQL,
         "type_conversion_audit": q.TYPE_CONVERSION_AUDIT_SQL,
         "duplicate_key_report": q.DUPLICATE_KEY_REPORT_SQL,

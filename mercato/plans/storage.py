@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "mercato"
+#: Partition column of tables stored in buckets of their key.
+PARTITION_COLUMN = "key_bucket"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,3 +48,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table without its bucket column."""
+    df = spark.read.parquet(path)
+    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df

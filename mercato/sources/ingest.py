@@ -67,23 +67,24 @@ def rejects_of(data: DataFrame) -> DataFrame:
     )
 
 
-def split_table(lines: DataFrame, table: str, files: Column, mapping: dict[str, str] | None = None) -> Split:
+def split_table(lines: DataFrame, table: str, files: Column, mapping: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> Split:
     """Parse the selected files and split their records into table rows and rejects.
 
     Columns bind by header name, after the optional explicit ``mapping`` of
-    header names to columns.
+    header names to columns. Accepted rows also keep the record columns named
+    in ``keep``, such as ``file_name``.
     """
     data = exports.with_headers(exports.parsed_records(lines.where(files)))
     columns = list(RAW_COLUMNS[table])
     good = data.where(F.col("field_count") == F.col("expected"))
-    bound = good.select(*exports.bind_by_header(good, columns, mapping))
-    accepted = bound.select(*[_truncate(c) for c in columns])
+    bound = good.select(*keep, *exports.bind_by_header(good, columns, mapping))
+    accepted = bound.select(*keep, *[_truncate(c) for c in columns])
     return Split(accepted, rejects_of(data))
 
 
-def review_exports(lines: DataFrame, mapping: dict[str, str] | None = None) -> Split:
+def review_exports(lines: DataFrame, mapping: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> Split:
     """Rows of every review export file and the records skipped on the way."""
-    return split_table(lines, "order_reviews", exports.file_filter(prefix=REVIEW_PREFIX), mapping)
+    return split_table(lines, "order_reviews", exports.file_filter(prefix=REVIEW_PREFIX), mapping, keep)
 
 
 def translation_export(lines: DataFrame, file_name: str = TRANSLATION_FILE) -> Split:

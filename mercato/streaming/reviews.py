@@ -1,12 +1,14 @@
-"""Load review export files continuously as they land, each file exactly once.
+"""Load review export files continuously as they land, each line exactly once.
 
 Landed files arrive as Parquet files of export lines (``file_name``,
-``line_no``, ``line``), each holding whole export files. Every micro-batch
-drops files already loaded by an earlier batch (a file arriving again under
-the same name is ignored), parses the rest with the batch loader's rules and
-appends accepted rows, rejected records and the loaded file names to
-per-batch folders. A replayed batch rewrites its own folders and only
-consults earlier batches, so a restart neither loses nor repeats a file.
+``line_no``, ``line``). The lines of one export file may arrive in several
+parts and micro-batches. A micro-batch keeps the lines not seen before, parses
+the files they belong to anew and whole with the batch loader's rules, and
+appends accepted rows, rejected records and the names of these files to
+per-batch folders; readers take each file from its newest batch. A file
+arriving again under the same name brings no new line and is ignored. A
+replayed batch rewrites its own folders and only consults earlier batches, so
+a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -40,30 +42,37 @@ REJECTS = T.StructType(
 )
 
 
+REVIEWS = T.StructType([*FILES.fields, *raw_schema("order_reviews").fields])
+
+
 class ReviewFileSink:
-    """``foreachBatch`` sink writing reviews, rejects and loaded file names below ``root``."""
+    """``foreachBatch`` sink writing lines, reviews, rejects and parsed file names below ``root``."""
 
     def __init__(self, root: str):
+        self.lines = f"{root}/lines"
         self.reviews = f"{root}/order_reviews"
         self.rejects = f"{root}/rejects"
         self.files = f"{root}/loaded_files"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded = logs.read_log(spark, self.files, FILES).where(F.col(logs.BATCH) < batch_id)
-        lines = (
-            batch.where(exports.file_filter(prefix="landing/reviews/"))
-            .dropDuplicates(["file_name", "line_no"])
-            .join(loaded.select("file_name"), "file_name", "left_anti")
-            .persist()
-        )
+        landed = batch.where(exports.file_filter(prefix="landing/reviews/")).dropDuplicates(["file_name", "line_no"]).persist()
+        # Only the storage buckets of these files are read, of which there is a fixed number.
+        hit = [r[0] for r in landed.select(logs.bucket_of(F.col("file_name"))).distinct().collect()]
+        known = logs.read_log(spark, self.lines, LINES, bucketed=True)
+        known = known.where((F.col(logs.BATCH) < batch_id) & F.col(logs.BUCKET).isin(hit)).select(*LINES.names)
+        new = landed.select(*LINES.names).join(known, ["file_name", "line_no"], "left_anti").select(*LINES.names).persist()
         try:
-            split = review_exports(lines)
+            logs.write_batch(new, self.lines, batch_id, "file_name")
+            files = new.select("file_name").distinct()
+            whole = known.join(files, "file_name", "left_semi").unionByName(new)
+            split = review_exports(whole, keep=("file_name",))
             logs.write_batch(split.accepted, self.reviews, batch_id)
             logs.write_batch(split.rejected.select(*REJECT_COLUMNS), self.rejects, batch_id)
-            logs.write_batch(lines.select("file_name").distinct(), self.files, batch_id)
+            logs.write_batch(files, self.files, batch_id)
         finally:
-            lines.unpersist()
+            new.unpersist()
+            landed.unpersist()
 
 
 def start_review_loader(lines_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
@@ -72,13 +81,19 @@ def start_review_loader(lines_stream: DataFrame, root: str, checkpoint: str, ava
     return writer.start()
 
 
+def _newest(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of each file from the last batch that parsed it."""
+    files = logs.read_log(spark, f"{root}/loaded_files", FILES).groupBy("file_name").agg(F.max(logs.BATCH).alias(logs.BATCH))
+    return logs.read_log(spark, f"{root}/{table}", schema).join(files, ["file_name", logs.BATCH], "left_semi")
+
+
 def read_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The raw review table the stream appended to."""
-    return logs.read_log(spark, f"{root}/order_reviews", raw_schema("order_reviews")).select(*RAW_COLUMNS["order_reviews"])
+    return _newest(spark, root, "order_reviews", REVIEWS).select(*RAW_COLUMNS["order_reviews"])
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return logs.read_log(spark, f"{root}/rejects", REJECTS).select(*REJECT_COLUMNS)
+    return _newest(spark, root, "rejects", REJECTS).select(*REJECT_COLUMNS)
 
 
 def run_review_loader(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:

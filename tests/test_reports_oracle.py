@@ -8,6 +8,9 @@ from mercato.plans import reports as r
 from tests.oracle import check
 
 CASES = [
+    ("sales_cube", r.sales_cube, r.SALES_CUBE_SQL),
+    ("customer_state_migration", r.customer_state_migration, r.CUSTOMER_STATE_MIGRATION_SQL),
+    ("category_delivery_performance", r.category_delivery_performance, r.CATEGORY_DELIVERY_PERFORMANCE_SQL),
     ("monthly_sales", r.monthly_sales, r.MONTHLY_SALES_SQL),
     ("monthly_growth", r.monthly_growth, r.MONTHLY_GROWTH_SQL),
     ("order_volume_by_period", r.order_volume_by_period, r.ORDER_VOLUME_BY_MONTH_SQL),
@@ -58,6 +61,9 @@ def test_report_matches_sql(spark, request, scale, name, report, sql):
 
 
 PARAMETER_CASES = [
+    ("sales_cube", r.sales_cube, r.SALES_CUBE_SQL),
+    ("customer_state_migration", r.customer_state_migration, r.CUSTOMER_STATE_MIGRATION_SQL),
+    ("category_delivery_performance", r.category_delivery_performance, r.CATEGORY_DELIVERY_PERFORMANCE_SQL),
     ("volume_by_day", lambda s, d: r.order_volume_by_period(s, d, "day"), r.ORDER_VOLUME_BY_DAY_SQL),
     ("volume_by_year", lambda s, d: r.order_volume_by_period(s, d, "year"), r.ORDER_VOLUME_BY_YEAR_SQL),
     ("pareto_by_category", lambda s, d: r.pareto_contribution(s, d, "category"), r.CATEGORY_PARETO_SQL),

@@ -106,3 +106,14 @@ def test_replayed_batches_change_nothing(spark, odd_dir, tmp_path):
     reviews(lines, 1)
     got = sr.read_reviews(spark, str(tmp_path / "r"))
     assert _rows(got) == _rows(ingest_plans.ingest_review_exports(spark, odd_dir, str(tmp_path / "batch")))
+
+
+def test_review_file_landing_in_parts_loses_no_line(spark, odd_dir, tmp_path):
+    lines = read_export_lines(spark, odd_dir).where(F.col("file_name").startswith("landing/reviews/"))
+    sink = sr.ReviewFileSink(str(tmp_path / "r"))
+    # The later lines come first, without their header.
+    sink(lines.where("line_no % 7 > 2"), 0)
+    sink(lines.where("line_no % 7 <= 2"), 1)
+    sink(lines, 2)
+    got = sr.read_reviews(spark, str(tmp_path / "r"))
+    assert _rows(got) == _rows(ingest_plans.ingest_review_exports(spark, odd_dir, str(tmp_path / "batch")))

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from mercato.operators import baskets, customers, delivery, products, sales, sellers
+from mercato.operators import baskets, customers, delivery, products, reviews, sales, sellers
 from mercato.operators import staging as stg
 from mercato.operators import warehouse as dw
 from mercato.sources.raw import raw_schema
@@ -105,3 +105,52 @@ def test_basket_pareto_and_sellers(spark, wh):
     assert par == {"p3": (1, 55.0), "p2": (2, 85.0), "p1": (3, 100.0)}
     worst = {r["seller_id"]: r["avg_delay"] for r in sellers.worst_delivery_sellers(wh["items"], wh["orders"]).collect()}
     assert worst["s1"] == pytest.approx(-2.0) and worst["s2"] == pytest.approx(2 / 3)
+
+
+def test_category_delivery_tells_slow_categories_from_slow_sellers(spark, wh):
+    lookup = spark.createDataFrame([("p1", "toys"), ("p2", "toys")], "product_id string, product_category_name string")
+    got = {r[0]: r[1:] for r in delivery.category_delivery_performance(wh["items"], wh["orders"], lookup).collect()}
+    # Sellers' means over their orders: s1 (-9 + 5) / 2, s2 (-9 + 5 + 6) / 3.
+    assert got["toys"] == (2, 50.0, -2.0, pytest.approx(-2 / 3))
+    assert got["unknown"] == (1, 100.0, 6.0, pytest.approx(2 / 3))
+
+
+def test_late_orders_by_cause(spark, wh):
+    from pyspark.sql import functions as F
+
+    handover = F.when(F.col("order_id") == "o2", F.lit("2017-02-07").cast("timestamp_ntz"))
+    current = wh["current"].withColumn("order_delivered_carrier_date", handover)
+    for limit, cause in (("2017-02-06", "seller"), ("2017-02-07", "carrier")):
+        kept = spark.createDataFrame([("o2", limit), ("o2", None), ("o3", limit)], "order_id string, at string")
+        kept = kept.select("order_id", F.col("at").cast("timestamp_ntz").alias("shipping_limit_date"))
+        got = {r["cause"]: (r["orders"], r["share_pct"], r["avg_delay"]) for r in delivery.late_delivery_causes(wh["orders"], current, kept, wh["customers"]).collect()}
+        assert got == {cause: (1, 100.0, 5.0), "unknown": (1, 100.0, 6.0)}
+
+
+def test_people_who_moved_and_cube_totals(spark, wh):
+    from pyspark.sql import functions as F
+
+    assert customers.customer_state_migration(wh["orders"], wh["customers"]).count() == 0
+    moved = wh["customers"].withColumn("customer_state", F.when(F.col("customer_id") == "c2", "Bahia").otherwise(F.col("customer_state")))
+    got = sorted((r[0], r[2]) for r in customers.customer_state_migration(wh["orders"], moved).collect())
+    assert got == [("u1", 1), ("u1", 1)]
+    cube = sales.sales_cube(wh["items"], spark.createDataFrame([], "product_id string, product_category_name string"), wh["customers"])
+    rows = cube.collect()
+    total = next(r for r in rows if r["level"] == "total")
+    assert total[4:] == (7, Decimal("200.00"), 4, 3)
+    assert {r["level"] for r in rows} >= {"month_start", "customer_state,product_category_name"}
+    for level in {r["level"] for r in rows}:
+        assert sum(r["items"] for r in rows if r["level"] == level) == 7
+
+
+def test_review_words(spark):
+    # Invented reviews: a repeated row, one without a score, accents, digits between letters.
+    rows = [
+        ("r1", "o1", "5", "Ótimo", "ótimo OTIMO produto2bom", None, None),
+        ("r1", "o1", "5", "Ótimo", "ótimo OTIMO produto2bom", None, None),
+        ("r2", "o2", "2", None, "produto ruim\n😀", None, None),
+        ("r3", "o3", None, "ruim", None, None, None),
+        ("r4", "o4", "1", None, None, None, None),
+    ]
+    words = reviews.review_word_scores(stg.stage_order_reviews(spark.createDataFrame(rows, raw_schema("order_reviews"))))
+    assert {r[0]: r[1:] for r in words.collect()} == {"otimo": (1, 5.0, 0.0), "produto": (2, 3.5, 50.0), "bom": (1, 5.0, 0.0), "ruim": (1, 2.0, 100.0)}
