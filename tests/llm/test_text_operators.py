@@ -88,6 +88,21 @@ def test_line_dedup_removes_equal_and_near_lines(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_allows_more_edits_in_longer_lines(spark):
+    cut = lambda n: sentence(n)[:n]
+    line = cut(300)
+    word = line.split(" ")[20]
+    rows = [line, line.replace(f" {word} ", " replaced ", 1)]
+    # Spread edits up to the limit go, one more stays; lengths on both sides of each limit.
+    for n in (45, 59, 60, 79, 80, 98, 99, 100, 119, 250, 900):
+        for extra in (0, 1):
+            base, edits = cut(n), max(2, n // 20) + extra
+            places = set(RANDOM.sample(range(n), edits))
+            rows += [base, "".join("#" if i in places else c for i, c in enumerate(base))]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [0, 1] + [0, 1, 0, 0] * 11
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, empty):
     rows = [(i, " ".join(["w"] * RANDOM.randint(1, 40)), "xx", ["a", "b", None][i % 3], "") for i in range(900)]
     table = spark.createDataFrame(rows, DOCS)
