@@ -103,6 +103,15 @@ def test_line_dedup_allows_more_edits_in_longer_lines(spark):
     assert [r.removed_lines for r in got] == [0, 1] + [0, 1, 0, 0] * 11
 
 
+def test_line_dedup_removes_short_repeats(spark):
+    text = f"A short line of text\n}}\n\n{sentence(20)}"
+    rows = [(1, text), (2, text), (3, "A short line of text\n}\nA new short line"), (4, "}"), (5, "\n"), (6, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(table).collect()}
+    assert got == {1: (text, 0), 2: ("", 3), 3: ("}\nA new short line", 1), 4: ("", 1), 5: ("\n", 0), 6: (None, 0)}
+    assert {r.doc_id for r in line_dedup.drop_repeats(table).collect()} == {1, 3, 5, 6}
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, empty):
     rows = [(i, " ".join(["w"] * RANDOM.randint(1, 40)), "xx", ["a", "b", None][i % 3], "") for i in range(900)]
     table = spark.createDataFrame(rows, DOCS)
