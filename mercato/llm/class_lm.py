@@ -3,17 +3,19 @@
 Every token has a class, and the probability of a token after another is the
 probability of its class after the other's class times the probability of the
 token within its class. Classes come from exchange clustering: each unit moves
-to the class that raises the likelihood of the training text most, until none
-moves. Units are the frequent words, one each, and the rare words grouped by
-their endings, so unseen words have a class too; their number is bounded
-whatever the corpus, and only counts between units reach the driver. The counts
-of words grow with the corpus and stay distributed.
+to the class that raises the likelihood of the training text most. It has two
+steps. The first works on the driver, with a bounded number of units: the most
+frequent words, one each, and all others grouped by their endings. The second
+moves every other word seen a few times to the class that fits its own
+neighbours best, in distributed sweeps that share only the counts between
+classes. Rarer and unseen words keep the class of their ending. The counts of
+words grow with the corpus and stay distributed.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ FREQUENT = 1000
 #: Groups of the other words, by ending.
 ENDINGS = 256
 CLASSES = 48
+#: Words seen so often in training get a class by their own neighbours, in so many sweeps.
+FEW, SWEEPS = 3, 4
 #: Added to each count of a word, and to each class's row of transitions in all.
 WORD_PRIOR, CLASS_PRIOR = 0.1, 5.0
 #: Parts in which the counts between units are summed.
@@ -168,7 +172,8 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
         often = np.flatnonzero((counts * FREQUENT >= total) & (counts > 0))
         group = ending_group(distinct)
         unit = group.copy()
-        unit[often] = ENDINGS + hashes(distinct).astype(np.int64)[often]
+        crc = hashes(distinct).astype(np.int64)
+        unit[often] = ENDINGS + crc[often]
         rare = np.setdiff1d(np.flatnonzero(counts), often)
         empty = [None] * len(parts)
         return pa.table(
@@ -177,6 +182,9 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
                 "slots": pa.array([*table["slots"].to_pylist(), None], pa.binary()),
                 "known": pa.array([*(pack(counts[p], 8) for p in parts), None], pa.binary()),
                 "unit": pa.array([*(pack(unit[p], 8) for p in parts), None], pa.binary()),
+                "share": pa.array([*table["share"].to_pylist(), None], pa.int32()),
+                "word": pa.array([*(pack(p) for p in parts), None], pa.binary()),
+                "dealt": pa.array([*(pack(crc[p] % (CLASSES - 1)) for p in parts), None], pa.binary()),
                 "words": pa.array([*empty, distinct.take(pa.array(often)).to_pylist()], pa.list_(pa.string())),
                 "word_counts": pa.array([*empty, counts[often]], pa.list_(pa.int64())),
                 "rare_types": pa.array([*empty, np.bincount(group[rare], minlength=ENDINGS)], pa.list_(pa.int64())),
@@ -185,17 +193,18 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
         )
 
     schema = (
-        "block long, slots binary, known binary, unit binary, words array<string>, word_counts array<long>, "
+        "block long, slots binary, known binary, unit binary, share int, word binary, dealt binary, words array<string>, word_counts array<long>, "
         "rare_types array<long>, rare_counts array<long>"
     )
     answers = saved(answer_tokens(texts, answer, schema), "lm-words")
     model = _fit(rows.where("counted").select("text"), answers.where(F.col("block").isNull()), total)
+    model, found = _own_classes(texts, answers.where(F.col("block").isNotNull()), model)
 
     def build(block: pa.Table, found: pa.Table) -> pa.Table:
         joined = lambda name, width: np.concatenate([unpack(x, width) for x in found[name].to_pylist()])
         slots = joined("slots", 4)
         known, kind = np.zeros(len(slots), np.int64), np.zeros(len(slots), np.int64)
-        known[slots], kind[slots] = joined("known", 8), model.class_of(joined("unit", 8))
+        known[slots], kind[slots] = joined("known", 8), joined("kind", 4)
         codes, lengths = unpack(block["codes"][0].as_py()), unpack(block["lengths"][0].as_py())
         base = np.log10((known + WORD_PRIOR) / (model.total + WORD_PRIOR * (model.distinct + 1)))
         room = model.class_total + WORD_PRIOR * (model.class_distinct + 1)
@@ -214,10 +223,9 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
             }
         )
 
-    found = answers.where(F.col("block").isNotNull()).select("block", "slots", "known", "unit")
     return assemble(
         texts,
-        found,
+        found.select("block", "slots", "known", "kind"),
         build,
         f"`{id}` {docs.schema[id].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
@@ -259,10 +267,108 @@ def _fit(rows: DataFrame, summaries: DataFrame, total: int) -> Model:
         ending_class=own[len(listed) :],
         class_total=class_total,
         class_distinct=unit_types @ member,
-        transitions=np.log10((pairs + CLASS_PRIOR * share) / (pairs.sum(1, keepdims=True) + CLASS_PRIOR)),
+        transitions=_transitions(pairs, share),
     )
 
 
+def _transitions(pairs: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each column after each row, given their counts and each column's share of all."""
+    return np.log10((pairs + CLASS_PRIOR * share) / (pairs.sum(1, keepdims=True) + CLASS_PRIOR))
+
+
+def _own_classes(texts: DataFrame, answers: DataFrame, model: Model) -> tuple[Model, DataFrame]:
+    """Move each word seen ``FEW`` times to the class that fits its neighbours best.
+
+    Returns the model with the counts of the new classes, and ``answers`` with
+    each token's class (``kind``). In a sweep, blocks count the classes before
+    and after each of their words, and the counts of a word meet in its share.
+    """
+    held = "block long, share int, slots binary, known binary, unit binary, word binary, kind binary"
+    held_names = [c.split()[0] for c in held.split(", ")]
+
+    moves = lambda known, unit: (known >= FEW) & (unit < ENDINGS)
+
+    def start(batches):
+        # Words that can move are dealt out first: in one class they would have nothing to tell them apart.
+        for batch in batches:
+            kinds = []
+            for known, unit, dealt in zip(*(batch[c].to_pylist() for c in ("known", "unit", "dealt"))):
+                known, unit = unpack(known, 8), unpack(unit, 8)
+                kinds.append(pack(np.where(moves(known, unit), 1 + unpack(dealt), model.class_of(unit))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kinds, pa.binary())], names=held_names)
+
+    def neighbours(block: pa.Table, found: pa.Table) -> pa.Table:
+        column = lambda name, width=4: [unpack(x, width) for x in found[name].to_pylist()]
+        slots = column("slots")
+        size = sum(map(len, slots))
+        kind, row, place, movable = (np.zeros(size, np.int64) for _ in range(4))
+        for i, (at, k, known, unit) in enumerate(zip(slots, column("kind"), column("known", 8), column("unit", 8))):
+            kind[at], row[at], place[at], movable[at] = k, i, np.arange(len(at)), moves(known, unit)
+        codes = unpack(block["codes"][0].as_py())
+        codes = codes[np.repeat(np.array(block["counted"][0].as_py(), bool), unpack(block["lengths"][0].as_py()))]
+        classes = kind[codes]
+        # Every text ends in class 0, so the first word of the next one follows it.
+        before, after = np.roll(classes, 1), np.roll(classes, -1)
+        pairs = np.bincount(before * CLASSES + classes, minlength=CLASSES**2)
+        use = movable[codes] > 0
+        word = codes[use] * 2 * CLASSES
+        keys, n = np.unique(np.concatenate([word + before[use], word + CLASSES + after[use]]), return_counts=True)
+        code, near = np.divmod(keys, 2 * CLASSES)
+        order = np.argsort(row[code], kind="stable")
+        cuts = np.searchsorted(row[code][order], np.arange(1, len(slots)))
+        keys = (place[code] * 2 * CLASSES + near)[order]
+        added = {
+            "keys": pa.array([*(pack(k, 8) for k in np.split(keys, cuts)), None], pa.binary()),
+            "n": pa.array([*(pack(k, 8) for k in np.split(n[order], cuts)), None], pa.binary()),
+            "pairs": pa.array([*[None] * len(slots), pairs], pa.list_(pa.int64())),
+        }
+        return pa.table({c: pa.array([*found[c].to_pylist(), None], found.schema.field(c).type) for c in found.column_names} | added)
+
+    found = answers.select("block", "share", "slots", "known", "unit", "word", "dealt").mapInArrow(start, held)
+    for sweep in range(SWEEPS + 1):
+        seen = saved(assemble(texts, found, neighbours, f"{held}, keys binary, n binary, pairs array<long>"), "lm-neighbours")
+        pairs = np.zeros(CLASSES**2)
+        for r in seen.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+            pairs[r.pos] = r.n
+        pairs = pairs.reshape(CLASSES, CLASSES)
+        rows = seen.where(F.col("share").isNotNull())
+        if sweep == SWEEPS:
+            break
+        share = (pairs.sum(0) + 1) / (pairs.sum() + CLASSES)
+        # How well each class (column) fits each neighbour before and after it (rows).
+        fit = np.concatenate([_transitions(pairs.T, share), _transitions(pairs, share)], 1).T
+
+        def move(table: pa.Table) -> pa.Table:
+            words, kinds = ([unpack(x) for x in table[c].to_pylist()] for c in ("word", "kind"))
+            kind = np.zeros(1 + max(w.max(initial=0) for w in words), np.int64)
+            keys = []
+            for w, k, x in zip(words, kinds, table["keys"].to_pylist()):
+                kind[w] = k
+                place, near = np.divmod(unpack(x, 8), 2 * CLASSES)
+                keys.append(w[place] * 2 * CLASSES + near)
+            keys, n = np.concatenate(keys), np.concatenate([unpack(x, 8) for x in table["n"].to_pylist()])
+            moved, at = np.unique(keys // (2 * CLASSES), return_inverse=True)
+            near = np.bincount(at * 2 * CLASSES + keys % (2 * CLASSES), n, len(moved) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            score = near @ fit[:, 1:]
+            kind[moved] = 1 + score.argmax(1)
+            return table.select(held_names[:-1]).append_column("kind", pa.array([pack(kind[w]) for w in words], pa.binary()))
+
+        found = rows.groupBy("share").applyInArrow(move, held)
+
+    def count(table: pa.Table) -> pa.Table:
+        word, kind, known = (np.concatenate([unpack(x, w) for x in table[c].to_pylist()]) for c, w in (("word", 4), ("kind", 4), ("known", 8)))
+        _, first = np.unique(word, return_index=True)
+        kind, known = kind[first], known[first]
+        return pa.table({"kind": np.arange(CLASSES), "n": np.bincount(kind, known, CLASSES).astype(np.int64), "types": np.bincount(kind[known > 0], minlength=CLASSES)})
+
+    total, types = np.zeros(CLASSES), np.zeros(CLASSES)
+    counted = rows.select("share", "word", "kind", "known").groupBy("share").applyInArrow(count, "kind long, n long, types long")
+    for r in counted.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).collect():
+        total[r.kind], types[r.kind] = r.n, r.types
+    share = (total + 1) / (total.sum() + CLASSES)
+    return replace(model, class_total=total, class_distinct=types, transitions=_transitions(pairs, share)), rows
+
+
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every text of ``documents`` by a model of nine tenths of them, chosen by id; the rest is ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0

@@ -62,6 +62,16 @@ def test_class_model_counts_and_beats_word_counts(spark, docs, empty):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_class_model_learns_classes_of_infrequent_words(spark):
+    # Two kinds of words take turns; all end alike and none is frequent, so only their neighbours tell them apart.
+    kinds = [[f"{k}{i}zz" for i in range(1500)] for k in "ab"]
+    texts = [" ".join(RANDOM.choice(kinds[j % 2]) + (" the" if j % 2 else " of") for j in range(100)) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = class_lm.score_texts(table, F.col("doc_id") < 270).where("doc_id >= 270").collect()
+    gain = sum(r.score - r.base_score for r in scored) / sum(r.n_tokens for r in scored)
+    assert gain > 0.4
+
+
 def test_ngram_join_equals_brute_force(docs, empty):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
     sets = {}
