@@ -169,7 +169,9 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
         distinct, parts = asked_tokens(table)
         given = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
         counts = np.bincount(np.concatenate(parts), given, len(distinct)).astype(np.int64)
-        often = np.flatnonzero((counts * FREQUENT >= total) & (counts > 0))
+        # The end token is a unit of its own however long the texts are.
+        end = pc.equal(distinct, END).to_numpy(zero_copy_only=False)
+        often = np.flatnonzero(((counts * FREQUENT >= total) & (counts > 0)) | end)
         group = ending_group(distinct)
         unit = group.copy()
         crc = hashes(distinct).astype(np.int64)

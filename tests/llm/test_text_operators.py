@@ -72,6 +72,12 @@ def test_class_model_learns_classes_of_infrequent_words(spark):
     assert gain > 0.4
 
 
+def test_class_model_score_does_not_depend_on_the_place_of_a_text(spark):
+    text = sentence(3000)
+    table = spark.createDataFrame([(i, text) for i in range(6)], "doc_id long, text string").coalesce(1)
+    assert len({round(r.score, 6) for r in class_lm.score_texts(table, F.lit(True)).collect()}) == 1
+
+
 def test_ngram_join_equals_brute_force(docs, empty):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
     sets = {}
