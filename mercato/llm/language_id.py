@@ -122,16 +122,17 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, language
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from rows with a text and a language.
 
-    The fit is on a sample of about ``SAMPLE`` texts of each language, chosen
-    by a hash of the text, so repeated texts are in or out together. Without
+    The fit is on a sample of about ``SAMPLE`` different texts of each language,
+    chosen by a hash of the text; a repeated text counts once. Without
     rows there is no language to predict.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
     # One number for each language, which the model holds anyway; a join would send all texts by language.
-    sizes = [F.lit(x) for r in rows.groupBy("lang").count().collect() for x in (r["lang"], r["count"])]
+    sizes = [F.lit(x) for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect() for x in (r["lang"], r["count"])]
     texts = F.create_map(*sizes)[F.col("lang")] if sizes else F.lit(0)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * texts < SAMPLE * 1_000_000)
+    sample = rows.where(F.pmod("hash", F.lit(1_000_000)) * texts < SAMPLE * 1_000_000)
+    sample = sample.dropDuplicates(["lang", "hash"]).select("text", "lang")
 
     def extract(batches):
         for batch in pieces(batches, "text", WINDOW):

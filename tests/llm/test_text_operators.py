@@ -95,6 +95,14 @@ def test_ngram_join_equals_brute_force(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_language_sample_counts_repeated_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE", 50)
+    monkeypatch.setattr(language_id, "_fit", lambda rows, labels, languages: len(rows))
+    texts = [sentence(9) for _ in range(41)]
+    table = spark.createDataFrame([(t, "xx") for t in texts + texts[-1:] * 2000], "text string, lang string")
+    assert language_id.train(table) == 41
+
+
 def test_line_dedup_removes_equal_and_near_lines(spark, empty):
     line = sentence(12)
     other = sentence(12)
