@@ -238,6 +238,11 @@ def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    others = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near duplicates: one with the smallest id, a NULL id being the last."""
+    # Ids may repeat or be NULL, so a row goes by its id and text.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.xxhash64("text").alias("hash")))
+    others = similar_documents(keyed, "_key").where("_key <> component_id").select("_key")
+    # Rows without a word are in no group, so they all stay.
+    alone = F.when(~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False)), F.monotonically_increasing_id())
+    kept = keyed.withColumn("_alone", alone).join(others, "_key", "left_anti")
+    return kept.dropDuplicates(["_key", "_alone"]).select(*docs.columns)

@@ -95,6 +95,13 @@ def test_ngram_join_equals_brute_force(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_near_duplicates_go_by_row_where_ids_repeat(spark):
+    a, b, c = sentence(60), sentence(60), sentence(60)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, ""), (3, ""), (None, None)]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, ""), (3, ""), (None, None)], key=str)
+
+
 def test_language_sample_counts_repeated_texts_once(spark, monkeypatch):
     monkeypatch.setattr(language_id, "SAMPLE", 50)
     monkeypatch.setattr(language_id, "_fit", lambda rows, labels, languages: len(rows))
