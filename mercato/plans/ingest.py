@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans.storage import fresh_dir
 from mercato.sources import ingest
+from mercato.sources.landing import load_landing
 from mercato.sources.raw import RAW_COLUMNS, raw_schema, read_export_lines
 
 
@@ -53,6 +54,14 @@ def ingest_manifest_exports(
     return _read_table(spark, f"{out}/raw/{table}", table)
 
 
+def ingest_landing_folder(
+    spark: SparkSession, root: str, entries: Iterable[tuple[str, str]] = ingest.DEFAULT_MANIFEST, out_dir: str | None = None
+) -> DataFrame:
+    """All loads in their fixed order; returns what each landed file delivered, as kept in the load log."""
+    out = out_dir or fresh_dir(spark, "ingest_landing_folder")
+    return load_landing(read_export_lines(spark, root), f"{out}/raw", f"{out}/rejects", f"{out}/load_log", entries)
+
+
 def export_reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Every export record the tolerant loads skip, with file, line and reason."""
     return ingest.export_rejects(read_export_lines(spark, root))

@@ -74,7 +74,12 @@ def split_table(lines: DataFrame, table: str, files: Column, mapping: dict[str,
     header names to columns. Accepted rows also keep the record columns named
     in ``keep``, such as ``file_name``.
     """
-    data = exports.with_headers(exports.parsed_records(lines.where(files)))
+    return split_records(exports.parsed_records(lines.where(files)), table, mapping, keep)
+
+
+def split_records(parsed: DataFrame, table: str, mapping: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> Split:
+    """``split_table`` of records that are parsed already."""
+    data = exports.with_headers(parsed)
     columns = list(RAW_COLUMNS[table])
     good = data.where(F.col("field_count") == F.col("expected"))
     bound = good.select(*keep, *exports.bind_by_header(good, columns, mapping))
@@ -113,7 +118,11 @@ def unknown_header_columns(lines: DataFrame, files: Column, table: str) -> list[
 
     Returns at most a handful of names (header names are per file, not per row).
     """
-    parsed = exports.parsed_records(lines.where(files))
+    return unknown_columns(exports.parsed_records(lines.where(files)), table)
+
+
+def unknown_columns(parsed: DataFrame, table: str) -> list[str]:
+    """``unknown_header_columns`` of records that are parsed already."""
     first = parsed.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     names = (
         parsed.join(first, ["file_name", "line_no"])
@@ -148,15 +157,16 @@ def load_review_exports(lines: DataFrame, table_path: str, reject_path: str) ->
     return load_split(review_exports(lines), table_path, reject_path, "order_reviews")
 
 
+def require_sound(split: Split) -> None:
+    """Raise ``LoadError`` if any record is malformed."""
+    for r in split.rejected.limit(1).collect():
+        raise LoadError(f"{r['file_name']} line {r['line_no']}: {r['field_count']} fields, header has {r['expected']}")
+
+
 def load_translation_export(lines: DataFrame, table_path: str, file_name: str = TRANSLATION_FILE) -> dict[str, int]:
     """Strict load of the category translation: any malformed record fails before writing."""
     split = translation_export(lines, file_name)
-    malformed = split.rejected.limit(1).collect()
-    if malformed:
-        r = malformed[0]
-        raise LoadError(
-            f"{r['file_name']} line {r['line_no']}: {r['field_count']} fields, header has {r['expected']}"
-        )
+    require_sound(split)
     return load_split(split, table_path, None, "product_category_name_translation")
 
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.plans.storage import saved
+
 # Declared columns of the nine raw tables, in table order ("lenght" is the
 # source's spelling). Every column is nullable text.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -143,21 +145,29 @@ def read_export_files(spark: SparkSession, landing: str, glob: str = "*.csv") ->
     """Read the delimited files below ``landing`` as export lines (``file_name``, ``line_no``, ``line``).
 
     ``file_name`` is the path below ``landing``; files are found recursively
-    and matched by ``glob``. Each file is read whole by one task and split at
-    line feeds (a final line feed ends the last line rather than starting an
-    empty one), so a single file must fit in a task's memory; landings of
-    many files spread across the cluster.
+    and matched by ``glob``. Lines end at line feeds (a final line feed ends
+    the last line rather than starting an empty one); carriage returns stay.
+
+    A large file is read by many tasks, one block each. A line's number is its
+    place in its block plus the lines of the blocks before it, which takes one
+    row for each block. The lines are stored before they are numbered, so the
+    numbers hold however often they are read.
     """
-    files = spark.read.text(landing, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("_text")
-    )
     base = landing.rstrip("/")
     # Paths come back as URIs (file:/..., hdfs://host/...); keep what follows the landing folder.
-    relative = F.regexp_replace(F.col("_path"), r"^.*?" + _regex_escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
-    body = F.regexp_replace(F.col("_text"), "\n$", "")
-    return files.select(relative.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
+    relative = F.regexp_replace("_metadata.file_path", r"^.*?" + _regex_escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
+    lines = spark.read.text(landing, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=glob).select(
+        relative.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    lines = saved(lines, "landed-lines")
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", number.alias("line_no"), "line")
 
 
 def _regex_escape(text: str) -> str:

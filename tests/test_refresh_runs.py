@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -14,6 +15,7 @@ from mercato.sources import exports
 def test_second_run_loads_new_files_once(spark, tiny_dir):
     root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     shutil.copytree(tiny_dir, root, dirs_exist_ok=True)
+    os.chmod(root, 0o755)  # the copy takes over a read-only mode
     lines = spark.read.parquet(f"{tiny_dir}/mkt_export_lines.parquet")
     first = {r.table_name: r.rows for r in refresh_end_to_end(spark, root, out).collect()}
     # Made up for the test: one more seller file with one new seller.
