@@ -90,3 +90,27 @@ def running_total(
     if position:
         result = result.withColumn(position, (F.col("_c_run") + F.col("_c_off")).cast("long"))
     return result.drop("_bucket", "_w", "_one", "_t_run", "_c_run", "_t_off", "_c_off")
+
+
+def group_medians(counted: DataFrame, keys: list[str], value: str, n: str, width: int = 4096) -> DataFrame:
+    """The exact median of each group (``keys``, ``median`` double) from counted whole values.
+
+    ``counted`` has one row for each distinct ``value`` of a group and says how
+    often (``n``) it occurs; NULL values are left out. The median of an even
+    number of values is the mean of the middle two. Ranks are found in two
+    steps, first among ranges of ``width`` values and then inside the one or
+    two that hold the middle, so no task holds all values of a large group.
+    ``counted`` is read three times: give it a stored table.
+    """
+    known = counted.where(F.col(value).isNotNull()).withColumn("_range", F.floor(F.col(value) / width))
+    sizes = known.groupBy(*keys).agg(F.sum(n).alias("_size"))
+    before = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    skipped = lambda count, *by: F.coalesce(F.sum(count).over(before(*by)), F.lit(0))
+    ranges = known.groupBy(*keys, "_range").agg(F.sum(n).alias("_in"))
+    ranges = ranges.withColumn("_before", skipped("_in", *keys, "_range")).join(sizes, keys)
+    low, high = F.floor((F.col("_size") + 1) / 2), F.floor(F.col("_size") / 2) + 1
+    holds = lambda rank, count: (F.col("_before") < rank) & (rank <= F.col("_before") + F.col(count))
+    middle = ranges.where(holds(low, "_in") | holds(high, "_in")).drop("_in")
+    values = known.join(middle, [*keys, "_range"]).withColumn("_before", F.col("_before") + skipped(n, *keys, "_range", value))
+    share = lambda rank: F.sum(F.when(holds(rank, n), F.col(value)))
+    return values.groupBy(*keys).agg(((share(low) + share(high)) / 2).alias("median"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import quality as q
+from mercato.operators import validation as v
 from mercato.operators.staging import CONVERSIONS
-from mercato.plans.layers import Layers
+from mercato.plans.layers import Layers, StoredWarehouse
+from mercato.plans.storage import fresh_dir, saved
 from mercato.plans.warehouse_sql import CLEAN_CITY_SQL, WAREHOUSE_SQL
 
 # Raw tables whose staging keeps one row per raw row.
@@ -36,6 +39,55 @@ def type_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     return q.type_conversion_audit(parts)
 
 
+def validate_layers(spark: SparkSession, root: str, warehouse: StoredWarehouse | None = None, out_dir: str | None = None) -> DataFrame:
+    """Check every row of the raw, staging and warehouse layers: rows checked and failed per rule.
+
+    Failing rows go to the table ``quarantine`` below ``out_dir`` (a new folder
+    by default) with their ``table_name``, ``layer``, ``rule`` and the ``row``
+    as JSON; a rerun replaces it. The checked tables are only read, each in one
+    scan. The warehouse layer is built from ``root`` unless a stored one is
+    given.
+    """
+    out = out_dir or fresh_dir(spark, "validate_layers")
+    w = Layers(spark, root)
+    whole = lambda df: F.struct(*df.columns)
+    found = []
+
+    def check(table: str, df: DataFrame, rules: list[v.Rule]) -> None:
+        found.extend(v.check_rows(df, rules, f"{out}/quarantine/table_name={table}"))
+
+    # Orders are checked as landed and as staged, in the same scan.
+    orders, typed = w.raw("orders"), CONVERSIONS["orders"]
+    as_staged = F.struct(*[typed[c](F.col(c)).alias(c) if c in typed else F.col(c) for c in orders.columns])
+    check(
+        "orders",
+        orders.select(whole(orders).alias("landed"), as_staged.alias("staged")),
+        [
+            v.Rule("raw", "orders_key", v.blank(F.col("landed.order_id")), F.col("landed")),
+            v.Rule("staging", "orders_times", v.order_times_rule("staged"), F.col("staged")),
+        ],
+    )
+    for table, key in (("customers", "customer_id"), ("products", "product_id"), ("sellers", "seller_id")):
+        df = w.raw(table)
+        check(table, df, [v.Rule("raw", f"{table}_key", v.blank(F.col(key)), whole(df))])
+    amounts = lambda *columns: reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in columns])
+    places = [(F.col("geolocation_lat"), -34, 6), (F.col("geolocation_lng"), -74, -28)]
+    for table, rule, fails in (
+        ("order_items", "order_items_amounts", amounts("price", "freight_value")),
+        ("order_payments", "order_payments_amounts", amounts("payment_value")),
+        ("order_reviews", "order_reviews_score", v.outside(F.col("review_score"), 1, 5)),
+        ("geolocation", "geolocation_place", reduce(lambda a, b: a | b, [F.coalesce(v.outside(*p), F.lit(False)) for p in places])),
+    ):
+        df = w.staged(table)
+        check(table, df, [v.Rule("staging", rule, fails, whole(df))])
+    built = warehouse or w
+    facts = warehouse.fact_order_items if warehouse else saved(w.fact_order_items, "checked-items")
+    dimensions = {"product_id": built.dim_product, "seller_id": built.dim_seller, "customer_id": built.dim_customer}
+    rules = [v.Rule("warehouse", f"items_{c.removesuffix('_id')}", F.col(f"no_{c}"), whole(facts)) for c in dimensions]
+    check("fact_order_items", v.with_missing(facts, dimensions), rules)
+    return spark.createDataFrame(found, "layer string, rule string, checked_rows bigint, failed_rows bigint")
+
+
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys held by two or more raw rows, with copies and distinct versions, for every raw table."""
     w = Layers(spark, root)
@@ -191,3 +243,26 @@ def _reconciliation_sql() -> str:
 
 
 LAYER_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def _validity_sql() -> str:
+    blank = lambda c: rf"coalesce(regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '') = ''"
+    times = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+    late = " OR ".join(f"{b} < {a}" for i, a in enumerate(times) for b in times[i + 1 :])
+    absent = lambda c, dim: f"{c} IS NULL OR {c} NOT IN (SELECT {c} FROM {dim})"
+    rules = [("raw", f"{t}_key", f"mkt_{t}", blank(key)) for t, key in (("orders", "order_id"), ("customers", "customer_id"), ("products", "product_id"), ("sellers", "seller_id"))]
+    rules += [
+        ("staging", "orders_times", "stg_orders", late),
+        ("staging", "order_items_amounts", "stg_order_items", "price < 0 OR freight_value < 0"),
+        ("staging", "order_payments_amounts", "stg_order_payments", "payment_value < 0"),
+        ("staging", "order_reviews_score", "stg_order_reviews", "review_score NOT BETWEEN 1 AND 5"),
+        ("staging", "geolocation_place", "stg_geolocation", "geolocation_lat NOT BETWEEN -34 AND 6 OR geolocation_lng NOT BETWEEN -74 AND -28"),
+        *[("warehouse", f"items_{d}", "fact_order_items", absent(f"{d}_id", f"dim_{d}")) for d in ("product", "seller", "customer")],
+    ]
+    return WAREHOUSE_SQL + "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{rule}' AS rule, count(*) AS checked_rows, count(*) FILTER (WHERE {fails}) AS failed_rows FROM {table}"
+        for layer, rule, table, fails in rules
+    )
+
+
+VALIDATE_LAYERS_SQL = _validity_sql()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import baskets as bk
 from mercato.operators import customers as cu
 from mercato.operators import delivery as de
+from mercato.operators import forecast as fc
+from mercato.operators import nearest as ne
 from mercato.operators import payments as pay
 from mercato.operators import products as pr
 from mercato.operators import reviews as rv
@@ -269,6 +271,24 @@ def seller_customer_distance(spark: SparkSession, root: Source) -> DataFrame:
     )
 
 
+def nearest_seller_savings(spark: SparkSession, root: Source) -> DataFrame:
+    """How much shorter shipments would be from the nearest seller of the same product, per customer state."""
+    w = tables_of(spark, root)
+    return ne.nearest_seller_savings(w.fact_order_items, w.seller_locations, w.customer_locations, w.dim_location)
+
+
+def category_demand_forecast(spark: SparkSession, root: Source, held_out: int = fc.HELD_OUT) -> DataFrame:
+    """Units that each category sells in the latest months, forecast from the months before them."""
+    w = tables_of(spark, root)
+    return fc.category_demand_forecast(w.fact_order_items, w.dim_product, held_out)
+
+
+def seller_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per seller and month, and the mean and median hours until they were answered."""
+    w = tables_of(spark, root)
+    return rv.seller_response_times(w.order_reviews, w.fact_order_items)
+
+
 # payments
 def payment_type_mix(spark: SparkSession, root: Source) -> DataFrame:
     """Rows, orders, value and mean installments per payment type."""
@@ -659,3 +679,39 @@ SELECT o.category AS product_category_name, o.n AS delivered_orders, {_pct("o.la
        t.mean AS seller_avg_delay
 FROM own o LEFT JOIN theirs t ON o.category = t.category
 """
+
+SELLER_RESPONSE_TIMES_SQL = WAREHOUSE_SQL + """
+, answers AS (SELECT DISTINCT order_id, review_id, review_creation_date AS created, review_answer_timestamp AS answered
+              FROM stg_order_reviews WHERE review_creation_date IS NOT NULL)
+, sold AS (SELECT DISTINCT order_id, seller_id FROM fact_order_items WHERE seller_id IS NOT NULL)
+, hours AS (SELECT seller_id, CAST(date_trunc('month', created) AS DATE) AS month_start, date_diff('second', created, answered) / 3600.0 AS h
+            FROM answers JOIN sold USING (order_id))
+SELECT seller_id, month_start, count(*) AS reviews, count(h) AS answered_reviews, CAST(avg(h) AS DOUBLE) AS avg_hours, CAST(median(h) AS DOUBLE) AS median_hours
+FROM hours GROUP BY 1, 2
+"""
+
+NEAREST_SELLER_SAVINGS_SQL = WAREHOUSE_SQL + """
+, points AS (SELECT location_key, latitude, longitude FROM dim_location WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+, placed AS (
+  SELECT i.product_id, c.customer_state, sp.latitude AS slat, sp.longitude AS slng, cp.latitude AS clat, cp.longitude AS clng
+  FROM fact_order_items i
+  JOIN link_seller_location s ON i.seller_id = s.seller_id JOIN points sp ON s.location_key = sp.location_key
+  JOIN link_customer_location c ON i.customer_id = c.customer_id JOIN points cp ON c.location_key = cp.location_key
+  WHERE i.product_id IS NOT NULL
+)
+, offers AS (SELECT DISTINCT product_id, slat AS olat, slng AS olng FROM placed)
+, places AS (SELECT DISTINCT product_id, clat, clng FROM placed)
+, nearest AS (
+  SELECT p.product_id, clat, clng, min(2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(clat - olat) / 2), 2)
+           + cos(radians(olat)) * cos(radians(clat)) * pow(sin(radians(clng - olng) / 2), 2))))) AS nearest_km
+  FROM places p JOIN offers o ON p.product_id = o.product_id GROUP BY 1, 2, 3
+)
+, both_ways AS (
+  SELECT customer_state, nearest_km, 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(clat - slat) / 2), 2)
+           + cos(radians(slat)) * cos(radians(clat)) * pow(sin(radians(clng - slng) / 2), 2)))) AS km
+  FROM placed JOIN nearest USING (product_id, clat, clng)
+)
+SELECT customer_state, count(*) AS items, avg(km) AS avg_distance_km, avg(nearest_km) AS avg_nearest_km,
+       count(*) FILTER (WHERE nearest_km < km - 1) AS improvable_items
+FROM both_ways GROUP BY 1
+"""
