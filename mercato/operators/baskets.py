@@ -6,7 +6,6 @@ Several units of one product in an order count once.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,30 +42,30 @@ def market_basket_pairs(fact_items: DataFrame, min_orders: int = 2) -> DataFrame
     )
 
 
-def frequent_itemsets(fact_items: DataFrame, min_orders: int = 20, partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(fact_items: DataFrame, min_orders: int = 20) -> DataFrame:
     """Sets of two or more products contained in at least ``min_orders`` baskets.
 
-    Runs Spark's parallel FP-growth, which grows conditional trees per item
-    group across the cluster instead of listing subsets of each basket.
+    Sets grow by one product at a time. Each basket keeps the frequent sets it
+    holds; two of them that differ in their last product only make a candidate,
+    and candidates are counted over all baskets. A set can only be frequent if
+    both of these are, so rare products never meet. All steps are joins and
+    counts; no list of products or sets leaves the cluster.
     """
-    baskets = (
-        basket_rows(fact_items).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-    )
-    total = baskets.count()
-    if total == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint")
-    # FP-growth keeps sets with count >= ceil(minSupport * total); half an order of slack
-    # makes that ceiling exactly min_orders despite floating point rounding.
-    support = min(1.0, max(min_orders - 0.5, 0.0) / total)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0)
-    if partitions:
-        model = model.setNumPartitions(partitions)
-    found = model.fit(baskets).freqItemsets
-    return found.where((F.size("items") >= 2) & (F.col("freq") >= min_orders)).select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("orders"),
-    )
+    one = basket_rows(fact_items)
+    often = lambda sets, keys: sets.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    kept = one.join(often(one, ["product_id"]), "product_id", "left_semi")
+    held = saved(kept.select("order_id", F.array().cast("array<string>").alias("start"), F.col("product_id").alias("last")), "itemset-baskets")
+    items = F.concat("start", F.array("last"))
+    found = saved(held.limit(0).select(items.alias("items"), F.lit(0).cast("long").alias("orders")), "itemsets")
+    while True:
+        longer = held.withColumnRenamed("last", "next")
+        candidates = held.join(longer, ["order_id", "start"]).where(F.col("last") < F.col("next"))
+        candidates = candidates.select("order_id", items.alias("start"), F.col("next").alias("last"))
+        counts = saved(often(candidates, ["start", "last"]), "itemset-counts")
+        if counts.isEmpty():
+            return found.select("items", F.size("items").cast("int").alias("size"), "orders")
+        found = found.union(counts.select(items.alias("items"), "orders"))
+        held = saved(candidates.join(counts, ["start", "last"], "left_semi").select("order_id", "start", "last"), "itemset-baskets")
 
 
 def co_purchase_edges(fact_items: DataFrame) -> DataFrame:

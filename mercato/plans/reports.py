@@ -7,10 +7,12 @@ report's parameters, and returns the report as a lazy DataFrame. A
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import audience as au
 from mercato.operators import baskets as bk
 from mercato.operators import customers as cu
 from mercato.operators import delivery as de
@@ -23,6 +25,7 @@ from mercato.operators import sales as sa
 from mercato.operators import sellers as se
 from mercato.operators import warehouse as dw
 from mercato.plans.layers import Layers, StoredWarehouse, tables_of
+from mercato.plans.storage import saved
 from mercato.plans.warehouse_sql import WAREHOUSE_SQL
 
 Source = str | StoredWarehouse
@@ -271,6 +274,13 @@ def seller_customer_distance(spark: SparkSession, root: Source) -> DataFrame:
     )
 
 
+def customers_in_any_period(spark: SparkSession, root: Source, periods: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Orders and different customers of each period (by default all spans of whole months), from stored daily summaries."""
+    daily = saved(au.daily_customers(tables_of(spark, root).fact_orders), "daily-customers")
+    asked = au.month_spans(daily) if periods is None else spark.createDataFrame(periods, "first_day date, last_day date")
+    return au.customers_in_periods(daily, asked)
+
+
 def nearest_seller_savings(spark: SparkSession, root: Source) -> DataFrame:
     """How much shorter shipments would be from the nearest seller of the same product, per customer state."""
     w = tables_of(spark, root)

@@ -68,6 +68,8 @@ def oracle_queries() -> dict[str, str]:
         "seller_distribution": r.SELLER_DISTRIBUTION_SQL,
         "seller_customer_state_flows": r.SELLER_CUSTOMER_STATE_FLOWS_SQL,
         "seller_customer_distance": r.SELLER_CUSTOMER_DISTANCE_SQL,
+        "nearest_seller_savings": r.NEAREST_SELLER_SAVINGS_SQL,
+        "seller_response_times": r.SELLER_RESPONSE_TIMES_SQL,
         "payment_type_mix": r.PAYMENT_TYPE_MIX_SQL,
         "payment_reconciliation": r.PAYMENT_RECONCILIATION_SQL,
         "market_basket_pairs": r.MARKET_BASKET_PAIRS_SQL,
@@ -76,6 +78,7 @@ def oracle_queries() -> dict[str, str]:
         "category_delivery_performance": r.CATEGORY_DELIVERY_PERFORMANCE_SQL,
         "clean_city_audit": q.CLEAN_CITY_AUDIT_SQL,
         "type_conversion_audit": q.TYPE_CONVERSION_AUDIT_SQL,
+        "validate_layers": q.VALIDATE_LAYERS_SQL,
         "duplicate_key_report": q.DUPLICATE_KEY_REPORT_SQL,
         "orphan_reference_report": q.ORPHAN_REFERENCE_REPORT_SQL,
         "missing_category_translations": q.MISSING_CATEGORY_TRANSLATIONS_SQL,

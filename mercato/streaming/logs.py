@@ -33,7 +33,14 @@ def write_batch(df: DataFrame, table: str, batch_id: int, key: str | None = None
     if key is None:
         df.write.mode("overwrite").parquet(path)
     else:
-        df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        # One task writes a bucket, so a batch has one file for each.
+        bucketed = df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).repartition(BUCKET)
+        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def touched_buckets(keys: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """The buckets that hold ``keys``: at most ``buckets`` numbers, which keep a scan out of all other folders."""
+    return [r[0] for r in keys.select(bucket_of(F.col(key), buckets)).distinct().collect()]
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType, bucketed: bool = False) -> DataFrame:

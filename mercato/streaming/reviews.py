@@ -2,11 +2,12 @@
 
 Landed files arrive as Parquet files of export lines (``file_name``,
 ``line_no``, ``line``). The lines of one export file may arrive in several
-parts and micro-batches. A micro-batch keeps the lines not seen before, parses
-the files they belong to anew and whole with the batch loader's rules, and
-appends accepted rows, rejected records and the names of these files to
-per-batch folders; readers take each file from its newest batch. A file
-arriving again under the same name brings no new line and is ignored. A
+parts and micro-batches, each part with lines of its own. A landed part that
+holds any line number already seen for its file is the file arriving again
+under the same name, and is ignored whole, however many lines it has. A
+micro-batch parses the files of its new parts anew and whole with the batch
+loader's rules, and appends accepted rows, rejected records and the names of
+these files to per-batch folders; readers take each file from its newest batch. A
 replayed batch rewrites its own folders and only consults earlier batches, so
 a restart neither loses nor repeats a line.
 """
@@ -42,6 +43,8 @@ REJECTS = T.StructType(
 )
 
 
+#: Column that tells in which landed file a line came.
+SOURCE = "landed_in"
 REVIEWS = T.StructType([*FILES.fields, *raw_schema("order_reviews").fields])
 
 
@@ -56,12 +59,13 @@ class ReviewFileSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = batch.where(exports.file_filter(prefix="landing/reviews/")).dropDuplicates(["file_name", "line_no"]).persist()
-        # Only the storage buckets of these files are read, of which there is a fixed number.
-        hit = [r[0] for r in landed.select(logs.bucket_of(F.col("file_name"))).distinct().collect()]
+        if SOURCE not in batch.columns:
+            batch = batch.withColumn(SOURCE, F.lit(""))
+        landed = batch.where(exports.file_filter(prefix="landing/reviews/")).dropDuplicates([SOURCE, "file_name", "line_no"]).persist()
+        hit = logs.touched_buckets(landed, "file_name")
         known = logs.read_log(spark, self.lines, LINES, bucketed=True)
         known = known.where((F.col(logs.BATCH) < batch_id) & F.col(logs.BUCKET).isin(hit)).select(*LINES.names)
-        new = landed.select(*LINES.names).join(known, ["file_name", "line_no"], "left_anti").select(*LINES.names).persist()
+        new = new_parts(landed, known).select(*LINES.names).persist()
         try:
             logs.write_batch(new, self.lines, batch_id, "file_name")
             files = new.select("file_name").distinct()
@@ -75,6 +79,15 @@ class ReviewFileSink:
             landed.unpersist()
 
 
+def new_parts(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines of ``landed`` parts that repeat no ``known`` line, nor one of an earlier-named part of the same batch."""
+    places = landed.groupBy("file_name", "line_no").agg(F.min(SOURCE).alias("first"))
+    lines = landed.select(SOURCE, "file_name", "line_no").join(places, ["file_name", "line_no"])
+    seen = known.select("file_name", "line_no").distinct().withColumn("seen", F.lit(True))
+    repeats = lines.join(seen, ["file_name", "line_no"], "left").where(F.col("seen") | (F.col("first") < F.col(SOURCE)))
+    return landed.join(repeats.select(SOURCE, "file_name").distinct(), [SOURCE, "file_name"], "left_anti")
+
+
 def start_review_loader(lines_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ReviewFileSink(root))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
@@ -99,6 +112,7 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 def run_review_loader(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the landed review files to the end and return the raw review table."""
     stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = stream.select("*", F.col("_metadata.file_path").alias(SOURCE))
     query = start_review_loader(stream, out, f"{out}/checkpoints/reviews")
     query.awaitTermination()
     return read_reviews(spark, out)

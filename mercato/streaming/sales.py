@@ -1,19 +1,19 @@
 """Monthly revenue maintained while orders and items arrive as streams.
 
 Rows may arrive late: an item before its order, or a months-old order
-version. Each micro-batch
+version. The stream keeps a state for each order: its current row and one row
+for each of its items. Each micro-batch
 
-1. appends its raw orders and items to bucketed, per-batch logs;
-2. rebuilds the contribution of every order it touched (its purchase month,
-   value and whether it counts) from all logged rows of those orders only,
-   using the same staging and fact code as the batch warehouse;
-3. appends the change against each order's previous contribution as
+1. reads the state of the orders it touches (only their storage buckets) and
+   merges its own rows into it, by the rules of the batch warehouse;
+2. writes the merged state of these orders;
+3. appends what they add to each month now, less what they added before, as
    per-month deltas.
 
-The monthly table is the sum of all deltas, so months reported earlier are
+No batch reads earlier raw rows. The monthly table is the sum of all deltas, so months reported earlier are
 corrected when late rows arrive. Every write goes to the batch's own folder
-and reads only earlier batches' contributions, so a replayed batch rewrites
-the same output: with the stream checkpoint, a restart neither loses nor
+and reads only earlier batches' state, so a replayed batch rewrites the same
+output: with the stream checkpoint, a restart neither loses nor
 doubles rows.
 """
 
@@ -23,19 +23,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.staging import stage_order_items, stage_orders
-from mercato.operators.warehouse import CALENDAR_END, CALENDAR_START, current_orders, fact_order_items
+from mercato.operators.staging import ORDER_TIMES, stage_order_items, stage_orders
+from mercato.operators.warehouse import CALENDAR_END, CALENDAR_START, ORDER_COLUMNS, current_orders, fact_order_items, unique_items
 from mercato.sources.raw import RAW_COLUMNS, raw_schema
 from mercato.streaming import logs
 
-CONTRIBUTION = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("value", T.DecimalType(18, 2)),
-        T.StructField("counted", T.IntegerType()),
-    ]
+def _fields(**kinds: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+
+#: The current row of an order, as staged.
+ORDER_STATE = _fields(
+    **dict.fromkeys(ORDER_COLUMNS[:3], T.StringType()), **dict.fromkeys(ORDER_TIMES, T.TimestampNTZType()), order_estimated_delivery_date=T.DateType()
+)
+#: One row for each item of an order, as staged.
+ITEM_STATE = _fields(
+    order_id=T.StringType(), order_item_id=T.DecimalType(3, 0), product_id=T.StringType(), seller_id=T.StringType(),
+    price=T.DecimalType(18, 2), freight_value=T.DecimalType(18, 2), shipping_limit_date=T.TimestampNTZType(),
 )
 DELTA = T.StructType(
     [
@@ -52,23 +56,17 @@ def _key(d) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def contributions(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-    """Per order with a current row: its calendar month, value and whether it counts.
+def contributions(current: DataFrame, items: DataFrame) -> DataFrame:
+    """What each order adds to its calendar month: ``year``, ``month``, ``value``.
 
     An order counts in monthly sales when it has at least one item fact row
     and a purchase date inside the warehouse calendar.
     """
-    current = current_orders(stage_orders(raw_orders))
-    items = fact_order_items(stage_order_items(raw_items), current)
-    totals = items.groupBy("order_id", "date_key").agg(F.sum("price").cast("decimal(18,2)").alias("value"))
-    in_calendar = F.col("date_key").between(_key(CALENDAR_START), _key(CALENDAR_END))
+    facts = fact_order_items(items, current)
+    totals = facts.groupBy("order_id", "date_key").agg(F.sum("price").cast("decimal(18,2)").alias("value"))
     dk = F.col("date_key")
-    return totals.where(in_calendar).select(
-        "order_id",
-        (dk / 10000).cast("int").alias("year"),
-        ((dk / 100).cast("int") % 100).cast("int").alias("month"),
-        "value",
-        F.lit(1).alias("counted"),
+    return totals.where(dk.between(_key(CALENDAR_START), _key(CALENDAR_END))).select(
+        (dk / 10000).cast("int").alias("year"), ((dk / 100).cast("int") % 100).cast("int").alias("month"), "value"
     )
 
 
@@ -76,53 +74,43 @@ class MonthlySalesSink:
     """``foreachBatch`` sink over a folder of logs below ``root``."""
 
     def __init__(self, root: str, buckets: int = logs.DEFAULT_BUCKETS, compact_every: int | None = None):
-        self.root = root
         self.buckets = buckets
         self.compact_every = compact_every
-        self.orders_log = f"{root}/raw_orders"
-        self.items_log = f"{root}/raw_items"
-        self.contrib_log = f"{root}/contributions"
+        self.order_state = f"{root}/order_state"
+        self.item_state = f"{root}/item_state"
         self.delta_log = f"{root}/monthly_deltas"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.where(F.col("order_id").isNotNull()).persist()
         try:
-            self._process(spark, batch, batch_id)
+            self._process(batch.sparkSession, batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(F.col("kind") == "order").select(*RAW_COLUMNS["orders"])
-        items = batch.where(F.col("kind") == "item").select(*RAW_COLUMNS["order_items"])
-        logs.write_batch(orders, self.orders_log, batch_id, "order_id", self.buckets)
-        logs.write_batch(items, self.items_log, batch_id, "order_id", self.buckets)
-
-        touched = (
-            batch.where(F.col("order_id").isNotNull())
-            .select("order_id")
-            .distinct()
-            .withColumn(logs.BUCKET, logs.bucket_of(F.col("order_id"), self.buckets))
-        )
-        keys = [logs.BUCKET, "order_id"]
-
-        def history(path: str, table: str) -> DataFrame:
-            log = logs.read_log(spark, path, raw_schema(table), bucketed=True)
-            return log.where(F.col(logs.BATCH) <= batch_id).join(touched, keys, "left_semi")
+    def earlier(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], touched: DataFrame, hit: list[int], batch_id: int) -> DataFrame:
+        """The state of the ``touched`` orders before this batch, from the buckets ``hit``."""
+        log = logs.read_compacted(spark, path, schema, bucketed=True, before=batch_id)
+        rows = log.where(F.col(logs.BUCKET).isin(hit)).join(touched, "order_id", "left_semi")
+        return logs.latest(rows, keys, [c for c in schema.names if c not in keys]).select(*schema.names)
 
-        new = contributions(history(self.orders_log, "orders"), history(self.items_log, "order_items"))
-        previous = logs.read_compacted(spark, self.contrib_log, CONTRIBUTION, bucketed=True, before=batch_id)
-        previous = previous.join(touched, keys, "left_semi")
-        old = logs.latest(previous, ["order_id"], ["year", "month", "value", "counted"])
-
-        # Every touched order gets a row, so an order that stops counting clears its old one.
-        fresh = touched.select("order_id").join(new, "order_id", "left").select(
-            "order_id", "year", "month", "value", F.coalesce("counted", F.lit(0)).alias("counted")
-        )
-        logs.write_batch(fresh, self.contrib_log, batch_id, "order_id", self.buckets)
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("order_id").distinct()
+        hit = logs.touched_buckets(touched, "order_id", self.buckets)
+        old_orders = self.earlier(spark, self.order_state, ORDER_STATE, ["order_id"], touched, hit, batch_id)
+        old_items = self.earlier(spark, self.item_state, ITEM_STATE, ["order_id", "order_item_id"], touched, hit, batch_id)
+        orders = stage_orders(batch.where(F.col("kind") == "order").select(*RAW_COLUMNS["orders"]))
+        items = stage_order_items(batch.where(F.col("kind") == "item").select(*RAW_COLUMNS["order_items"]))
+        # Both choose the smallest version, so the kept one stands for all that came before.
+        current = current_orders(old_orders.unionByName(orders)).select(*ORDER_STATE.names)
+        unique = unique_items(old_items.unionByName(items), ("shipping_limit_date",)).select(*ITEM_STATE.names)
+        logs.write_batch(current, self.order_state, batch_id, "order_id", self.buckets)
+        logs.write_batch(unique, self.item_state, batch_id, "order_id", self.buckets)
+
+        def written(path: str, schema: T.StructType) -> DataFrame:
+            return logs.read_log(spark, path, schema, bucketed=True).where(F.col(logs.BATCH) == batch_id).select(*schema.names)
 
         def signed(df: DataFrame, sign: int) -> DataFrame:
-            return df.where(F.col("counted") == 1).select(
+            return df.select(
                 "year",
                 "month",
                 (F.coalesce("value", F.lit(0)) * sign).alias("v"),
@@ -130,9 +118,10 @@ class MonthlySalesSink:
                 F.lit(sign).cast("long").alias("c"),
             )
 
+        new = contributions(written(self.order_state, ORDER_STATE), written(self.item_state, ITEM_STATE))
         deltas = (
-            signed(fresh, 1)
-            .unionByName(signed(old, -1))
+            signed(new, 1)
+            .unionByName(signed(contributions(old_orders, old_items), -1))
             .groupBy("year", "month")
             .agg(
                 F.sum("v").cast("decimal(28,2)").alias("d_revenue"),
@@ -142,7 +131,8 @@ class MonthlySalesSink:
         )
         logs.write_batch(deltas, self.delta_log, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            logs.compact_latest(spark, self.contrib_log, CONTRIBUTION, ["order_id"], batch_id, True, self.buckets)
+            logs.compact_latest(spark, self.order_state, ORDER_STATE, ["order_id"], batch_id, True, self.buckets)
+            logs.compact_latest(spark, self.item_state, ITEM_STATE, ["order_id", "order_item_id"], batch_id, True, self.buckets)
             logs.compact_sums(spark, self.delta_log, DELTA, ["year", "month"], batch_id)
 
 
@@ -164,7 +154,7 @@ def start_monthly_sales(
 ):
     """Start the query that keeps the monthly deltas below ``root`` up to date.
 
-    With ``compact_every`` the contribution and delta logs are snapshotted
+    With ``compact_every`` the state and delta logs are snapshotted
     every that many batches, so each batch reads the newest snapshot plus the
     batches since.
     """

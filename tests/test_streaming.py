@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import shutil
+from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from mercato.plans import ingest as ingest_plans
 from mercato.plans import reports
 from mercato.plans.layers import Layers
 from mercato.sources.raw import raw_schema, read_export_lines, read_raw
+from mercato.streaming import logs
 from mercato.streaming import orders as so
 from mercato.streaming import reviews as sr
 from mercato.streaming import sales as ss
@@ -117,3 +118,31 @@ def test_review_file_landing_in_parts_loses_no_line(spark, odd_dir, tmp_path):
     sink(lines, 2)
     got = sr.read_reviews(spark, str(tmp_path / "r"))
     assert _rows(got) == _rows(ingest_plans.ingest_review_exports(spark, odd_dir, str(tmp_path / "batch")))
+
+
+def test_review_file_arriving_again_is_ignored_whole(spark, tmp_path):
+    # Made up for the test: a file, and a longer version under the same name in a later and in the same batch.
+    header = ",".join(raw_schema("order_reviews").names)
+    lines = lambda ids: [("landing/reviews/a.csv", i, line) for i, line in enumerate([header, *(f"{x},o,5,,,c,a" for x in ids)], 1)]
+    for name, versions in (("later", [["r1", "r2"], ["x1", "x2", "x3"]]), ("same", [["r1", "r2"], ["x1", "x2", "x3"]])):
+        for i, ids in enumerate(versions):
+            spark.createDataFrame(lines(ids), "file_name string, line_no long, line string").coalesce(1).write.parquet(str(tmp_path / name / f"f{i}"))
+        got = sr.run_review_loader(spark, str(tmp_path / name / "*"), str(tmp_path / f"{name}-out"), files_per_batch=1 if name == "later" else 9)
+        assert {r.review_id for r in got.collect()} in ({"r1", "r2"}, {"x1", "x2", "x3"})
+
+
+def test_monthly_sales_batch_reads_touched_buckets_only(spark, tmp_path):
+    orders = spark.createDataFrame([(f"o{i}", "c", "delivered", "2018-01-02 00:00:00", None, None, None, None) for i in range(300)], raw_schema("orders"))
+    items = spark.createDataFrame([(f"o{i}", "1", "p", "s", None, "1.50", "0") for i in range(300)], raw_schema("order_items"))
+    sink = ss.MonthlySalesSink(str(tmp_path / "m"))
+    sink(ss.tagged_stream(orders, items.where("order_id <> 'o7'")), 0)
+    assert [tuple(r)[3:] for r in ss.read_monthly_sales(spark, str(tmp_path / "m")).collect()] == [(Decimal("448.50"), 299)]
+    shutil.rmtree(tmp_path / "m" / "order_state" / "batch_id=0" / f"key_bucket={other_bucket(spark)}")
+    sink(ss.tagged_stream(orders.limit(0), items.where("order_id = 'o7'")), 1)
+    assert [tuple(r)[3:] for r in ss.read_monthly_sales(spark, str(tmp_path / "m")).collect()] == [(Decimal("450.00"), 300)]
+
+
+def other_bucket(spark) -> int:
+    """A storage bucket without order o7."""
+    own = spark.range(1).select(logs.bucket_of(F.lit("o7"))).first()[0]
+    return next(b for b in range(64) if b != own)
