@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts
+from mercato.llm.dictionaries import Splitter, answer_tokens, asked_tokens, assemble, coded_blocks
 from mercato.llm.texts import extended, pack, pieces, spans, unpack
 
 #: How the published rank files split a text before merging.
@@ -28,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LATIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 #: Pre-tokens put back into place, and ids decoded, at one time.
 STEP = 1 << 19
-NOT_LATIN = "[^\x00-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]"
+NOT_LATIN = "[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]"
 
 
 def rank_table(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -43,10 +44,38 @@ def vocabulary(spark: SparkSession, folder: str | None = None, file: str = "byte
     return rank_table(spark, path if "://" in path else "file://" + os.path.abspath(path))
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    plain, full, other = re.compile(LATIN_SPLIT), regex.compile(SPLIT), re.compile(NOT_LATIN)
-    found = [pa.array((full if other.search(t) else plain).findall(t) if t else [], pa.large_string()) for t in texts.to_pylist()]
-    return pa.concat_arrays(found), np.fromiter(map(len, found), np.int64, len(found))
+@cache
+def stand_ins() -> dict[int, str]:
+    """Characters that the tokenizer's library puts into another class than the module that splits here, each with one that both agree on.
+
+    The two may know different versions of Unicode.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([i]): i for i in range(256)}
+    found = {}
+    for kind, like in ((r"\p{L}", "a"), (r"\p{N}", "0"), (r"\s", "\t"), (r"[^\s\p{L}\p{N}]", "_")):
+        # Only what the pattern matches is encoded, byte by byte.
+        theirs = bytes(tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)).decode()
+        found |= {ord(c): like for c in set(theirs) - set(regex.findall(kind, every))}
+    return found
+
+
+def pre_tokens(other_class: dict[int, str]) -> Splitter:
+    """The function that cuts texts into what is encoded on its own."""
+    odd = re.compile("[" + "".join(map(re.escape, map(chr, other_class))) + "]" if other_class else r"(?!)")
+
+    def pieces_of(text: str) -> list[str]:
+        if not re.search(NOT_LATIN, text):
+            return re.findall(LATIN_SPLIT, text)
+        if odd.search(text):
+            return [text[m.start() : m.end()] for m in regex.finditer(SPLIT, text.translate(other_class))]
+        return regex.findall(SPLIT, text)
+
+    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        found = [pa.array(pieces_of(t) if t else [], pa.large_string()) for t in texts.to_pylist()]
+        return pa.concat_arrays(found), np.fromiter(map(len, found), np.int64, len(found))
+
+    return split
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -55,10 +84,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: s
     One row for each input row, repeated ids included; a NULL or empty text
     has no tokens. Only the two named columns are read, so others may have
     any name. Ids equal those of encoding each text alone.
+
+    ``docs`` should come from a stored table, as it is read twice.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.lit(False).alias("counted"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    texts = code_texts(rows, _pre_tokens, "bpe-pieces")
+    split = pre_tokens(stand_ins())
 
     def answer(table: pa.Table) -> pa.Table:
         codec = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
@@ -91,8 +122,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: s
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))
         return pa.table({id: block["ids"].combine_chunks().flatten(), "ids": lists})
 
-    answers = answer_tokens(texts, answer, "block long, slots binary, sizes binary, pieces binary")
-    return assemble(texts, answers, build, f"`{id}` {docs.schema[id].dataType.simpleString()}, ids array<int>")
+    # The texts are cut twice: storing their tokens would take more disk than the texts themselves.
+    answers = answer_tokens(coded_blocks(rows, split, positions=False), answer, "block long, slots binary, sizes binary, pieces binary")
+    return assemble(coded_blocks(rows, split, tokens=False), answers, build, f"`{id}` {docs.schema[id].dataType.simpleString()}, ids array<int>")
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: str = "decoded") -> DataFrame:

@@ -12,6 +12,7 @@ is broadcast or collected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -30,12 +31,22 @@ Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
 def code_texts(rows: DataFrame, split: Splitter, name: str) -> DataFrame:
-    """A written table of the blocks of ``rows`` (``id``, ``text``, ``counted``).
+    """``coded_blocks`` as a written table."""
+    return saved(coded_blocks(rows, split), name)
+
+
+def coded_blocks(rows: DataFrame, split: Splitter, positions: bool = True, tokens: bool = True) -> DataFrame:
+    """The blocks of ``rows`` (``id``, ``text``, ``counted``).
 
     One row for each block holds its ids and flags, the ``total`` of tokens in
     ``counted`` texts, the text lengths and the token numbers; the rows with a ``share`` hold a part of its distinct tokens:
     their numbers, how often they occur in texts that are ``counted``, and
     the tokens.
+
+    ``positions`` and ``tokens`` choose the rows to make, for callers that cut
+    the texts twice rather than store all of this. A block's number then holds
+    a checksum of its token numbers: should a repeated task have read the rows
+    in another order, the two readings don't fit and the job fails.
     """
     shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -45,7 +56,7 @@ def code_texts(rows: DataFrame, split: Splitter, name: str) -> DataFrame:
     )
 
     def blocks(batches):
-        base = TaskContext.get().partitionId() << 32
+        base = TaskContext.get().partitionId() << 44
         for n, batch in enumerate(pieces(batches, "text", BLOCK_BYTES)):
             flat, lengths = split(batch["text"])
             codes, distinct = coded(flat)
@@ -54,24 +65,25 @@ def code_texts(rows: DataFrame, split: Splitter, name: str) -> DataFrame:
             share = hashes(distinct) % shares
             order = np.argsort(share, kind="stable")
             cuts = np.searchsorted(share[order], np.arange(shares + 1))
-            parts = [(s, order[a:b]) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            parts = [(s, order[a:b]) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a and tokens]
             empty = [None] * len(parts)
-            yield pa.RecordBatch.from_pydict(
+            made = pa.RecordBatch.from_pydict(
                 {
-                    "block": [base + n] * (1 + len(parts)),
+                    "block": [base + (n << 32) + zlib.crc32(codes)] * (1 + len(parts)),
                     "share": pa.array([None, *(s for s, _ in parts)], pa.int32()),
                     "ids": pa.array([batch["id"].to_pylist(), *empty], pa.list_(batch["id"].type)),
                     "counted": pa.array([batch["counted"].to_pylist(), *empty], pa.list_(pa.bool_())),
                     "total": pa.array([int(use.sum()), *empty], pa.int64()),
                     "lengths": pa.array([pack(lengths), *empty], pa.binary()),
-                    "codes": pa.array([pack(codes), *empty], pa.binary()),
+                    "codes": pa.array([pack(codes) if positions else None, *empty], pa.binary()),
                     "slots": pa.array([None, *(pack(p) for _, p in parts)], pa.binary()),
                     "counts": pa.array([None, *(pack(counts[p]) for _, p in parts)], pa.binary()),
                     "tokens": pa.array([None, *(pack_strings(distinct.take(pa.array(p))) for _, p in parts)], pa.binary()),
                 }
             )
+            yield made if positions else made.slice(1)
 
-    return saved(rows.select("id", "text", "counted").mapInArrow(blocks, schema), name)
+    return rows.select("id", "text", "counted").mapInArrow(blocks, schema)
 
 
 def asked_tokens(table: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -52,6 +53,18 @@ def test_bpe_equals_whole_text_encoding_and_round_trips(spark, docs, empty):
     assert bpe.encode(empty, ranks).count() == 0
 
 
+def test_bpe_splits_at_every_character_as_the_library(spark):
+    codec = tiktoken.Encoding("whole", pat_str=bpe.SPLIT, mergeable_ranks=bpe.vocabulary(spark), special_tokens={})
+    split = bpe.pre_tokens(bpe.stand_ins())
+    texts = [f"it{c}'s {c}{c}x{c}1 {c}" for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)])]
+    flat, lengths = split(pa.array(texts, pa.string()))
+    pieces, ends = flat.to_pylist(), np.cumsum(lengths)
+    known = {}
+    for text, start, end in zip(texts, ends - lengths, ends):
+        ids = [i for piece in pieces[start:end] for i in known.setdefault(piece, codec.encode_ordinary(piece))]
+        assert ids == codec.encode_ordinary(text), repr(text)
+
+
 def test_class_model_counts_and_beats_word_counts(spark, docs, empty):
     rows = class_lm.score_texts(docs, F.col("doc_id") != 5).collect()
     assert len(rows) == docs.count() and all(np.isfinite(r.score) for r in rows)
