@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import groups, long_hashes, mixed, pieces, words
+from mercato.llm.texts import groups, long_hashes, mixed, pieces, slices, words
 from mercato.operators.components import connected_components
 from mercato.plans.storage import saved
 
@@ -41,11 +41,19 @@ FIRST = 32
 #: First n-grams that a pair must have in common, if it has that many.
 SHARED = 4
 #: Bytes of text held as n-grams at one time.
-PIECE = 12 << 20
+PIECE = 4 << 20
 
 
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     """The hashes of each text's distinct n-grams, sorted; a shorter text's whole sequence is its only one."""
+    found = [[] for _ in range(len(texts))]
+    for rows, part, whole in slices(texts, WORDS - 1):
+        for row, ngrams in zip(rows, _slice_sets(part, whole)):
+            found[row].append(ngrams)
+    return [sets[0] if len(sets) == 1 else np.unique(np.concatenate(sets)) for sets in found]
+
+
+def _slice_sets(texts: pa.Array, whole: bool) -> list[np.ndarray]:
     flat, lengths = words(texts)
     word = long_hashes(flat)
     rolled = np.zeros(max(0, len(word) - WORDS + 1), np.uint64)
@@ -55,7 +63,7 @@ def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     for start, n in zip(np.cumsum(lengths) - lengths, lengths):
         if n >= WORDS:
             found.append(np.unique(rolled[start : start + n - WORDS + 1]))
-        elif n:
+        elif n and whole:
             part = xxhash.xxh3_64_intdigest(word[start : start + n].tobytes(), seed=1)
             found.append(np.array([part], np.uint64))
         else:

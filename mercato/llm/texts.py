@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -13,7 +14,10 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text that a task holds as words at one time (a single longer text is held alone).
 PIECE_BYTES = 32 << 20
+#: Bytes of text whose words are worked on at one time where only a summary of them is kept.
+SLICE_BYTES = 1 << 20
 
+_BLANK, _WORD = re.compile(r"[\t-\r ]"), re.compile(r"[^\t-\r ]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -48,6 +52,34 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(keep), np.diff(ends[offsets])
 
 
+def slices(texts: pa.Array, overlap: int = 0, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array, bool]]:
+    """All texts in runs of about ``limit`` bytes: their positions, the texts, and whether these have all their words.
+
+    A longer text is cut between words. Each of its slices but the first
+    starts with the last ``overlap`` words of what came before, so every run of
+    one word more is in some slice.
+    """
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    long = lengths > limit
+    part = np.cumsum(np.where(long, 0, lengths), dtype=np.int64) // limit
+    cuts = [0, *(np.flatnonzero((np.diff(part) > 0) | long[1:] | long[:-1]) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a and not long[a]:
+            # Copied, as Arrow's ASCII functions misread a string array that starts inside another's buffer.
+            yield np.arange(a, b), pa.concat_arrays([texts.slice(a, b - a)]), True
+        elif b > a:
+            text, start, before, all_before = texts[a].as_py(), 0, [], True
+            while start < len(text):
+                blank = _BLANK.search(text, start + limit)
+                end = blank.start() if blank else len(text)
+                piece = text[start:end]
+                yield np.array([a]), pa.array([" ".join([*before, piece])], pa.large_string()), all_before and end == len(text)
+                seen = [*before, *_WORD.findall(piece)]
+                all_before = all_before and len(seen) <= overlap
+                before = seen[max(0, len(seen) - overlap) :]
+                start = end
+
+
 def coded(flat: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each word's number in the list of distinct words, and that list."""
     d = flat.dictionary_encode()

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import coded, extended, hashes, mixed, pack, pieces, unpack, words
+from mercato.llm.texts import coded, extended, hashes, mixed, pack, pieces, slices, unpack, words
 
 #: Places that features are hashed to; place 0 is the bias.
 PLACES = 1 << 20
@@ -55,6 +55,16 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(places) % np.uint64(PLACES - 1) + np.uint64(1)).astype(np.int64)
 
 
+def distinct_features(texts: pa.Array, used: np.ndarray) -> np.ndarray:
+    """Each text's distinct features among the ``used`` places (a flag for each), as row * ``PLACES`` + place, ascending."""
+    found = [np.zeros(0, np.int64)]
+    for rows, part, _ in slices(texts, overlap=2):
+        row, places = features(part)
+        kept = np.flatnonzero(used[places])
+        found.append(np.unique(rows[row[kept]] * PLACES + places[kept]))
+    return np.unique(np.concatenate(found))
+
+
 @dataclass(frozen=True)
 class Weights:
     """The places with a weight, in ascending order, their weights, and the bias."""
@@ -67,9 +77,7 @@ class Weights:
         """The probability that each text is toxic."""
         table = np.zeros(PLACES, np.float32)
         table[self.places] = self.values
-        rows, places = features(texts)
-        found = np.flatnonzero(table[places])
-        pairs = np.unique(rows[found] * PLACES + places[found])
+        pairs = distinct_features(texts, table != 0)
         total = self.bias + np.bincount(pairs // PLACES, table[pairs % PLACES], len(texts))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
@@ -105,9 +113,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Weig
     rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(shards)).cast("int"))
 
     def extract(batches):
-        for batch in pieces(batches, "text"):
-            at, places = features(batch["text"])
-            pairs = np.unique(at * PLACES + places)
+        every = np.ones(PLACES, bool)
+        for batch in pieces(batches, "text", 4 << 20):
+            pairs = distinct_features(batch["text"], every)
             parts = np.split(pairs % PLACES, np.searchsorted(pairs // PLACES, np.arange(1, batch.num_rows)))
             packed = [pack(np.append(0, p)) for p in parts]
             yield pa.RecordBatch.from_pydict({"shard": batch["shard"], "label": batch["label"], "places": packed})

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pytest
 import tiktoken
 
 from mercato.llm import bpe, chat_format, class_lm, embedding_dedup, language_id, line_dedup, line_rules, ngram_join, source_mix, toxicity
+from mercato.llm.texts import slices as cut_texts
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, id string"
@@ -91,6 +93,28 @@ def test_class_model_score_does_not_depend_on_the_place_of_a_text(spark):
     assert len({round(r.score, 6) for r in class_lm.score_texts(table, F.lit(True)).collect()}) == 1
 
 
+def test_long_texts_in_slices_give_the_same(monkeypatch):
+    texts = pa.array([sentence(3000), None, "short", "", "giant" * 900 + " a b c " + sentence(700), "x" * 9000, sentence(40), "two words"], pa.string())
+    every = np.ones(toxicity.PLACES, bool)
+    whole = [ngram_join.ngram_sets(texts), toxicity.distinct_features(texts, every)]
+    monkeypatch.setattr(ngram_join, "slices", lambda t, overlap: cut_texts(t, overlap, 500))
+    monkeypatch.setattr(toxicity, "slices", lambda t, overlap: cut_texts(t, overlap, 500))
+    assert all((a == b).all() and len(a) == len(b) for a, b in zip(whole[0], ngram_join.ngram_sets(texts)))
+    assert (whole[1] == toxicity.distinct_features(texts, every)).all()
+
+
+def test_one_very_long_text_takes_little_memory():
+    # numpy reports what its arrays take to tracemalloc.
+    text = pa.array([" ".join(RANDOM.choices(WORDS, k=10_000)) * 1000], pa.large_string())
+    assert len(text[0].as_py()) > 50 << 20
+    used = np.ones(toxicity.PLACES, bool)
+    for work in (ngram_join.ngram_sets, lambda t: toxicity.distinct_features(t, used)):
+        tracemalloc.start()
+        work(text)
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+        tracemalloc.stop()
+
+
 def test_ngram_join_equals_brute_force(docs, empty):
     found = {(r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
     sets = {}
