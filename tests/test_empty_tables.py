@@ -14,7 +14,7 @@ FUNCTIONS = [
     for mod in (tables, reports, quality)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if fn.__module__ == mod.__name__ and not name.startswith("_")
-] + [ingest.export_reject_report]
+] + [ingest.export_reject_report, ingest.ingest_landing_folder]
 
 
 @pytest.fixture(scope="module")

@@ -29,6 +29,9 @@ REPORTS = [
     reports.customers_by_location,
     reports.market_basket_pairs,
     reports.seller_customer_distance,
+    reports.nearest_seller_savings,
+    reports.seller_response_times,
+    reports.category_demand_forecast,
     quality.orphan_reference_report,
     quality.duplicate_key_report,
     order_fact,
