@@ -94,8 +94,7 @@ def near_vectors(
     double precision is at least ``threshold``. ``component_id`` is the
     smallest id reached over links; ``kept`` marks the row of that id. A
     vector that is NULL, empty, zero or holds a NULL, NaN or infinite number
-    links with nothing, nor do vectors of unequal length, for which the job
-    stops with an error. Equal vectors are compared once, however many there
+    links with nothing, nor do vectors of unequal length with each other. Equal vectors are compared once, however many there
     are, and rows with equal ids are vectors of their own.
     """
     if id != "vec_id" or vector != "embedding" or label != "label":
@@ -110,8 +109,12 @@ def near_vectors(
             held = [np.array(v, np.float64).tobytes() for v in batch["values"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"id": batch["id"], "label": batch["label"], "vector": held})
 
-    label_kind = rows.schema["label"].dataType.simpleString()
-    given = rows.where(F.coalesce(sound, F.lit(False))).select(F.col("vec_id").alias("id"), "label", values.alias("values"))
+    # Zeros behind shorter vectors change no cosine; their length joins the label, so only equal lengths meet.
+    label_kind, size = "string", F.size("embedding")
+    good = rows.where(F.coalesce(sound, F.lit(False)))
+    longest = good.agg(F.coalesce(F.max(size), F.lit(0))).first()[0]
+    padded = F.concat(values, F.array_repeat(F.lit(0.0), F.lit(longest) - size))
+    given = good.select(F.col("vec_id").alias("id"), F.concat_ws(":", size.cast("string"), F.col("label").cast("string")).alias("label"), padded.alias("values"))
     given = given.mapInArrow(as_bytes, f"id {kind}, label {label_kind}, vector binary")
     given = saved(given.withColumn("key", F.xxhash64("label", "vector")), "vectors")
     distinct = given.groupBy("key").agg(F.first("label").alias("label"), F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"))

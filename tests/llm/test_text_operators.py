@@ -171,6 +171,13 @@ def test_line_dedup_allows_more_edits_in_longer_lines(spark):
     assert [r.removed_lines for r in got] == [0, 1] + [0, 1, 0, 0] * 11
 
 
+def test_line_dedup_finds_long_lines_without_blanks(spark):
+    lines = ["".join(RANDOM.choices("abcdefghijklmnop", k=n)) for n in (110, 150, 150, 400)]
+    rows = [x for line in lines for x in (line, line[:70] + "z" + line[71:])]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [0, 1] * 4
+
+
 def test_line_dedup_removes_short_repeats(spark):
     text = f"A short line of text\n}}\n\n{sentence(20)}"
     rows = [(1, text), (2, text), (3, "A short line of text\n}\nA new short line"), (4, "}"), (5, "\n"), (6, None)]
@@ -217,11 +224,12 @@ def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
     vectors = [(centres[i % 12] + rng.normal(size=16) * 0.2).tolist() for i in range(240)]
-    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, vectors[0], vectors[0]]
+    shorter = [v[:15] for v in vectors[:24]]
+    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, vectors[0], vectors[0], [0.5], *shorter]
     rows = [(i, v, None if i == 7 else i % 2) for i, v in enumerate(vectors + odd)]
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     good = [(i, np.float32(v).astype(float), l) for i, v, l in rows if v and l is not None and None not in v and np.isfinite(v).all() and any(v)]
-    links = {i: [j for j, w, m in good if j != i and l == m and v @ w / np.linalg.norm(v) / np.linalg.norm(w) >= 0.93] for i, v, l in good}
+    links = {i: [j for j, w, m in good if j != i and l == m and len(v) == len(w) and v @ w / np.linalg.norm(v) / np.linalg.norm(w) >= 0.93] for i, v, l in good}
     name = {i: i for i, _, _ in rows}
     for _ in range(30):
         for i in links:
