@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts
+from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts, in_place
 from mercato.llm.texts import coded, hashes, pack, pieces, unpack, words
 from mercato.plans.storage import saved
 
@@ -200,7 +200,8 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     )
     answers = saved(answer_tokens(texts, answer, schema), "lm-words")
     model = _fit(rows.where("counted").select("text"), answers.where(F.col("block").isNull()), total)
-    model, found = _own_classes(texts, answers.where(F.col("block").isNotNull()), model)
+    held = in_place(texts)
+    model, found = _own_classes(held, answers.where(F.col("block").isNotNull()), model)
 
     def build(block: pa.Table, found: pa.Table) -> pa.Table:
         joined = lambda name, width: np.concatenate([unpack(x, width) for x in found[name].to_pylist()])
@@ -226,7 +227,7 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
         )
 
     return assemble(
-        texts,
+        held,
         found.select("block", "slots", "known", "kind"),
         build,
         f"`{id}` {docs.schema[id].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +99,17 @@ def answer_tokens(coded_texts: DataFrame, answer: Callable[[pa.Table], pa.Table]
     return asked.groupBy("share").applyInArrow(answer, schema)
 
 
+def in_place(coded_texts: DataFrame) -> DataFrame:
+    """The blocks' own rows, dealt out by block once and kept so on the executors' disks, for ``assemble`` to use again and again.
+
+    What a lost executor held is dealt out anew from ``coded_texts``.
+    ``spark.catalog.clearCache()`` frees the disks after use.
+    """
+    parts = int(coded_texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = coded_texts.where(F.col("share").isNull()).select("share", "block", "ids", "counted", "lengths", "codes")
+    return held.repartition(parts, "block").persist(StorageLevel.DISK_ONLY)
+
+
 def assemble(coded_texts: DataFrame, answers: DataFrame, build: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """``build`` of each block's row and the answers to its tokens."""
     held = coded_texts.where(F.col("share").isNull()).select("block", "ids", "counted", "lengths", "codes")
