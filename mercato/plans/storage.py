@@ -50,6 +50,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Successive:
+    """A table that a loop writes anew in each round, from the one before; only the newest stays."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._round = spark, fresh_dir(spark, name), 0
+
+    def _path(self, number: int) -> str:
+        return _join(self._folder, str(number))
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read back; the table that the last call returned is removed."""
+        path = self._path(self._round)
+        df.write.parquet(path)
+        if self._round:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(self._path(self._round - 1))
+            old.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
+        self._round += 1
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table without its bucket column."""
     df = spark.read.parquet(path)
