@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans.storage import saved
+from mercato.plans.storage import Successive, saved
 
 CLUSTERS = 16
 ROUNDS = 3
@@ -156,10 +156,11 @@ def cluster_vectors(
         return place
 
     names = ["id", "point", "cluster", "distance", "distances", "seen"]
-    placed = saved(points.mapInArrow(start, kept), "centroid-distances")
+    table = Successive(rows.sparkSession, "centroid-distances")
+    placed = table.write(points.mapInArrow(start, kept))
     for _ in range(rounds):
         history.append(_means(placed, history[-1]))
-        placed = saved(placed.mapInArrow(again(list(history)), kept), "centroid-distances")
+        placed = table.write(placed.mapInArrow(again(list(history)), kept))
     return placed.select(F.col("id").alias(id), "cluster", "distance"), history[-1]
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.dictionaries import answer_tokens, asked_tokens, assemble, code_texts, in_place
 from mercato.llm.texts import coded, hashes, pack, pieces, unpack, words
-from mercato.plans.storage import saved
+from mercato.plans.storage import Successive, saved
 
 #: The token after every text's last word. No word can hold a line feed.
 END = "\n"
@@ -328,8 +328,9 @@ def _own_classes(texts: DataFrame, answers: DataFrame, model: Model) -> tuple[Mo
         return pa.table({c: pa.array([*found[c].to_pylist(), None], found.schema.field(c).type) for c in found.column_names} | added)
 
     found = answers.select("block", "share", "slots", "known", "unit", "word", "dealt").mapInArrow(start, held)
+    table = Successive(texts.sparkSession, "lm-neighbours")
     for sweep in range(SWEEPS + 1):
-        seen = saved(assemble(texts, found, neighbours, f"{held}, keys binary, n binary, pairs array<long>"), "lm-neighbours")
+        seen = table.write(assemble(texts, found, neighbours, f"{held}, keys binary, n binary, pairs array<long>"))
         pairs = np.zeros(CLASSES**2)
         for r in seen.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
             pairs[r.pos] = r.n
