@@ -109,9 +109,17 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _newest(spark, root, "rejects", REJECTS).select(*REJECT_COLUMNS)
 
 
-def run_review_loader(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landed review files to the end and return the raw review table."""
-    stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+#: Landed bytes that a micro-batch takes. Its fixed cost is that of a dozen small jobs, so many small files share one.
+BATCH_BYTES = 256 << 20
+
+
+def run_review_loader(spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the landed review files to the end and return the raw review table.
+
+    A micro-batch takes files up to ``BATCH_BYTES``, or ``files_per_batch`` of them where that is given.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(LINES).option(*limit).parquet(landing)
     stream = stream.select("*", F.col("_metadata.file_path").alias(SOURCE))
     query = start_review_loader(stream, out, f"{out}/checkpoints/reviews")
     query.awaitTermination()

@@ -146,3 +146,14 @@ def other_bucket(spark) -> int:
     """A storage bucket without order o7."""
     own = spark.range(1).select(logs.bucket_of(F.lit("o7"))).first()[0]
     return next(b for b in range(64) if b != own)
+
+
+def test_small_review_files_share_micro_batches(spark, tmp_path):
+    # Made up for the test: thirty exports of one review each.
+    header = ",".join(raw_schema("order_reviews").names)
+    lines = [(f"landing/reviews/{i}.csv", n, line) for i in range(30) for n, line in ((1, header), (2, f"r{i},o,5,,,c,a"))]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string").withColumn("part", F.col("file_name"))
+    table.repartition("part").write.partitionBy("part").parquet(str(tmp_path / "landing"))
+    got = sr.run_review_loader(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "out"))
+    assert {r.review_id for r in got.collect()} == {f"r{i}" for i in range(30)}
+    assert len(list((tmp_path / "out" / "loaded_files").glob("batch_id=*"))) == 1
