@@ -178,6 +178,22 @@ def test_line_dedup_finds_long_lines_without_blanks(spark):
     assert [r.removed_lines for r in got] == [0, 1] * 4
 
 
+def test_line_dedup_misses_no_pair_within_the_edits(spark):
+    rows = []
+    long_words = lambda n: " ".join("".join(RANDOM.choices("abcdefghij", k=18)) for _ in range(n))
+    for n, text in [*((n, sentence) for n in (*range(40, 110, 3), *range(110, 2000, 90))), *((n, long_words) for n in range(300, 2000, 100))]:
+        base = text(n)[:n]
+        # Each edit falls on the end of the first words' windows that no edit has reached, so few survive.
+        places, last = set(), -1
+        for start in (i for i in range(n - 12) if not i or base[i - 1] == " "):
+            if start > last and len(places) < max(2, n // 20):
+                last = start + 11
+                places.add(last)
+        rows += [base, "".join("z" if i in places else c for i, c in enumerate(base))]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [0, 1] * (len(rows) // 2)
+
+
 def test_line_dedup_removes_short_repeats(spark):
     text = f"A short line of text\n}}\n\n{sentence(20)}"
     rows = [(1, text), (2, text), (3, "A short line of text\n}\nA new short line"), (4, "}"), (5, "\n"), (6, None)]
