@@ -3,8 +3,8 @@
 The search is exact. Items are reduced to distinct pairs of a product and a
 buyer's location. One seller of the product is known for each pair, the one who
 sent the item, and no seller farther away matters. Locations are put into cubes
-around the globe whose edge is at least that distance, so the nearest seller is
-in the buyer's cube or in one that touches it. Sellers of one product are thus
+around the globe whose edge is at least twice that distance, so the nearest
+seller is in one of the few cubes within that distance of the buyer: two along each axis at most. Sellers of one product are thus
 spread over cubes, however many there are.
 """
 
@@ -25,11 +25,25 @@ LEVELS = 1 + math.ceil(math.log2(math.pi * EARTH_RADIUS_KM / CUBE_KM))
 WORTH_KM = 1.0
 
 
-def _cube(latitude: Column, longitude: Column, level: Column, step: tuple[Column, ...]) -> list[Column]:
-    """The cube of a location on the globe, moved by ``step`` cubes."""
-    phi, theta, edge = F.radians(latitude), F.radians(longitude), F.pow(F.lit(2.0), level) * CUBE_KM
-    place = (F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi))
-    return [(F.floor(p * EARTH_RADIUS_KM / edge) + s).cast("int").alias(name) for name, p, s in zip("xyz", place, step)]
+def _place(latitude: Column, longitude: Column) -> tuple[Column, ...]:
+    """A location on the globe in km from its centre, along three axes."""
+    phi, theta = F.radians(latitude), F.radians(longitude)
+    return tuple(p * EARTH_RADIUS_KM for p in (F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi)))
+
+
+def _cube(place: Column, level: Column) -> Column:
+    """The number of the cube around ``place`` along its axis."""
+    return F.floor(place / (F.pow(F.lit(2.0), level) * CUBE_KM)).cast("int")
+
+
+def cubes_around(wanted: DataFrame) -> DataFrame:
+    """``wanted`` once for each cube (``level``, ``x``, ``y``, ``z``) within ``known_km`` of the buyer's location: eight at most."""
+    # A little more than the known distance, against rounding.
+    reach = F.col("known_km") * (1 + 1e-9) + 1e-6
+    around = wanted.withColumn("level", F.greatest(F.ceil(F.log2(2 * reach / CUBE_KM)), F.lit(0)).cast("int"))
+    for axis, place in zip("xyz", _place(F.col("buyer_lat"), F.col("buyer_lng"))):
+        around = around.withColumn(axis, F.explode(F.sequence(_cube(place - reach, F.col("level")), _cube(place + reach, F.col("level")))))
+    return around.drop("known_km")
 
 
 def nearest_sellers(shipments: DataFrame) -> DataFrame:
@@ -40,17 +54,12 @@ def nearest_sellers(shipments: DataFrame) -> DataFrame:
     ``distance_km``. Returns ``product_id``, ``buyer_key``, ``nearest_km``.
     """
     wanted = shipments.groupBy("product_id", "buyer_key", "buyer_lat", "buyer_lng").agg(F.min("distance_km").alias("known_km"))
-    level = F.greatest(F.ceil(F.log2(F.greatest(F.col("known_km") * (1 + 1e-9), F.lit(1e-9)) / CUBE_KM)), F.lit(0)).cast("int")
-    steps = F.sequence(F.lit(-1), F.lit(1))
-    around = wanted.withColumn("level", level)
-    for name in ("dx", "dy", "dz"):
-        around = around.withColumn(name, F.explode(steps))
-    around = around.select("*", *_cube(F.col("buyer_lat"), F.col("buyer_lng"), F.col("level"), (F.col("dx"), F.col("dy"), F.col("dz"))))
-    sellers = shipments.select("product_id", "seller_key", "seller_lat", "seller_lng").distinct()
+    sellers = shipments.select("product_id", "seller_lat", "seller_lng").distinct()
     sellers = sellers.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
-    sellers = sellers.select("*", *_cube(F.col("seller_lat"), F.col("seller_lng"), F.col("level"), (F.lit(0),) * 3))
+    cubes = [_cube(place, F.col("level")).alias(axis) for axis, place in zip("xyz", _place(F.col("seller_lat"), F.col("seller_lng")))]
+    sellers = sellers.select("*", *cubes)
     distance = great_circle_km(F.col("seller_lat"), F.col("seller_lng"), F.col("buyer_lat"), F.col("buyer_lng"))
-    return around.join(sellers, ["product_id", "level", "x", "y", "z"]).groupBy("product_id", "buyer_key").agg(F.min(distance).alias("nearest_km"))
+    return cubes_around(wanted).join(sellers, ["product_id", "level", "x", "y", "z"]).groupBy("product_id", "buyer_key").agg(F.min(distance).alias("nearest_km"))
 
 
 def nearest_seller_savings(fact_items: DataFrame, linked_sellers: DataFrame, linked_customers: DataFrame, locations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import forecast
 from mercato.operators.common import group_medians
-from mercato.operators.nearest import nearest_sellers
+from mercato.operators.nearest import cubes_around, nearest_sellers
 from mercato.operators.sellers import great_circle_km
 from mercato.plans import reports as r
 from mercato.plans.layers import Layers
@@ -72,3 +72,10 @@ def test_forecast_of_one_month_repeats_its_rate(spark):
     units = spark.createDataFrame([("a", 24000, 31), ("b", 24000, 62), ("a", 24001, 9)], "product_category_name string, month int, units long")
     got = {(str(x.month_start), x.product_category_name): round(x.predicted_items, 6) for x in forecast.forecast_months(units, F.lit(24001), 2).collect()}
     assert got == {("2000-02-01", "a"): 29, ("2000-02-01", "b"): 58, ("2000-03-01", "a"): 31, ("2000-03-01", "b"): 62}
+
+
+def test_few_cubes_are_searched_for_each_buyer(spark):
+    rows = [(i, float(i % 170 - 85), float(i * 7 % 360 - 180), float(i % 40) ** 2.6) for i in range(800)]
+    found = cubes_around(spark.createDataFrame(rows, "buyer_key int, buyer_lat double, buyer_lng double, known_km double"))
+    counts = [r["count"] for r in found.groupBy("buyer_key").count().collect()]
+    assert len(counts) == 800 and max(counts) <= 8
