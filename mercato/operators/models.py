@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.common import scalar
+from mercato.plans.storage import saved
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 MISSING = -1.0
@@ -153,6 +154,8 @@ def late_delivery_model(features: DataFrame) -> DataFrame:
     """
     delivered = features.where(F.col("delivery_delay").isNotNull())
     data = _prepared(delivered, PURCHASE_NUMERIC, [(F.col("delivery_delay") > 0).cast("double").alias("label")])
+    # Every stage of the fit reads the features again, so they are computed once.
+    data = saved(data, "late-delivery-features")
     return fit_and_score(
         data.where(~held_out("order_id")),
         data.where(held_out("order_id")),

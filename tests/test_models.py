@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from mercato.operators import models as operators
 from mercato.operators.models import held_out
 from mercato.plans import models
 from mercato.plans.layers import Layers
@@ -38,3 +40,15 @@ def test_repeat_purchase_model_scores_held_out_customers(spark, small_dir):
     rows = scored.collect()
     assert rows and all(0.0 <= r["repeat_probability"] <= 1.0 for r in rows)
     assert all(r["customer_unique_id"][-1] in "012" for r in rows)
+
+
+@pytest.mark.parametrize("name", ["late_delivery_model"])
+def test_features_are_stored_before_the_fit(spark, monkeypatch, name):
+    numbers = {*operators.PURCHASE_NUMERIC, *operators.REVIEW_NUMERIC, "avg_review_score"} - {"delivered", "late_days"}
+    texts = {*operators.PURCHASE_CATEGORICAL, *operators.REVIEW_CATEGORICAL}
+    features = spark.range(20).select(
+        F.col("id").cast("string").alias("order_id"), *[F.lit(1.0).alias(c) for c in sorted(numbers)], *[F.lit("x").alias(c) for c in sorted(texts)]
+    )
+    monkeypatch.setattr(operators, "fit_and_score", lambda train, test, *rest: train.unionByName(test))
+    used = getattr(operators, name)(features)
+    assert used.count() == 20 and used.inputFiles()
