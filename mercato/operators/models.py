@@ -205,6 +205,7 @@ def low_review_model(features: DataFrame) -> DataFrame:
         F.coalesce("order_status", F.lit("unknown")).alias("order_status"),
         (F.col("avg_review_score") <= 2).cast("double").alias("label"),
     )
+    data = saved(data, "low-review-features")
     return fit_and_score(
         data.where(~held_out("order_id")),
         data.where(held_out("order_id")),
@@ -278,6 +279,7 @@ def repeat_purchase_model(
         cut = F.lit(cutoff).cast("date")
     hist = customer_history(fact_orders, customers, reviews, cut, horizon_days)
     data = hist.select("customer_unique_id", *[_num(c).alias(c) for c in HISTORY_NUMERIC], "state", "label")
+    data = saved(data, "repeat-purchase-features")
     scored = fit_and_score(
         data.where(~held_out("customer_unique_id")),
         data.where(held_out("customer_unique_id")),

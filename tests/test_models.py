@@ -42,7 +42,7 @@ def test_repeat_purchase_model_scores_held_out_customers(spark, small_dir):
     assert all(r["customer_unique_id"][-1] in "012" for r in rows)
 
 
-@pytest.mark.parametrize("name", ["late_delivery_model"])
+@pytest.mark.parametrize("name", ["late_delivery_model", "low_review_model"])
 def test_features_are_stored_before_the_fit(spark, monkeypatch, name):
     numbers = {*operators.PURCHASE_NUMERIC, *operators.REVIEW_NUMERIC, "avg_review_score"} - {"delivered", "late_days"}
     texts = {*operators.PURCHASE_CATEGORICAL, *operators.REVIEW_CATEGORICAL}
