@@ -194,6 +194,18 @@ def test_line_dedup_misses_no_pair_within_the_edits(spark):
     assert [r.removed_lines for r in got] == [0, 1] * (len(rows) // 2)
 
 
+def test_line_dedup_finds_lines_with_characters_put_in_or_left_out(spark):
+    rows = []
+    for n in [*range(42, 130, 2), 400, 900]:
+        base, edits = sentence(n)[:n], max(2, n // 20)
+        places = [(i + 1) * n // (edits + 1) for i in range(edits)]
+        longer = "".join("#" + c if i in places else c for i, c in enumerate(base))
+        mixed = "".join(("" if places.index(i) % 2 else "#" + c) if i in places else c for i, c in enumerate(base))
+        rows += [base, longer if n % 4 else mixed]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [0, 1] * (len(rows) // 2)
+
+
 def test_line_dedup_removes_short_repeats(spark):
     text = f"A short line of text\n}}\n\n{sentence(20)}"
     rows = [(1, text), (2, text), (3, "A short line of text\n}\nA new short line"), (4, "}"), (5, "\n"), (6, None)]
