@@ -96,6 +96,11 @@ def read_compacted(
     return log.unionByName(base.select(*log.columns))
 
 
+def write_snapshot(rows: DataFrame, table: str, upto: int) -> None:
+    """Store ``rows`` as what the log holds over batches up to ``upto``."""
+    rows.write.mode("overwrite").parquet(f"{snapshot_path(table)}/{SNAPSHOT}={upto}")
+
+
 def compact_latest(
     spark: SparkSession,
     table: str,
@@ -115,11 +120,11 @@ def compact_latest(
     snap = latest(rows, keys, columns)
     if bucketed:
         snap = snap.withColumn(BUCKET, bucket_of(F.col(keys[0]), buckets))
-    snap.write.mode("overwrite").parquet(f"{snapshot_path(table)}/{SNAPSHOT}={upto}")
+    write_snapshot(snap, table, upto)
 
 
 def compact_sums(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], upto: int) -> None:
     """Snapshot the per-key sums of an additive log over batches up to ``upto``."""
     rows = read_compacted(spark, table, schema, before=upto + 1)
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
-    rows.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{snapshot_path(table)}/{SNAPSHOT}={upto}")
+    write_snapshot(rows.groupBy(*keys).agg(*sums), table, upto)

@@ -1,46 +1,55 @@
 """Monthly revenue maintained while orders and items arrive as streams.
 
 Rows may arrive late: an item before its order, or a months-old order
-version. The stream keeps a state for each order: its current row and one row
-for each of its items. Each micro-batch
+version. The stream keeps a log of the versions of every order and item that
+arrived, with the columns that choose between versions and those that sales
+need. The version that counts is the smallest, as in the batch warehouse, so
+it can be told from any number of versions. Each micro-batch
 
-1. reads the state of the orders it touches (only their storage buckets) and
-   merges its own rows into it, by the rules of the batch warehouse;
-2. writes the merged state of these orders;
-3. appends what they add to each month now, less what they added before, as
-   per-month deltas.
+1. writes its own versions to the log;
+2. reads the earlier versions of the orders it touches (only their storage
+   buckets), and in one pass tells what each order adds to its month with and
+   without the new versions;
+3. appends the differences as per-month deltas.
 
 No batch reads earlier raw rows. The monthly table is the sum of all deltas, so months reported earlier are
 corrected when late rows arrive. Every write goes to the batch's own folder
-and reads only earlier batches' state, so a replayed batch rewrites the same
+and reads only earlier batches' versions, so a replayed batch rewrites the same
 output: with the stream checkpoint, a restart neither loses nor
 doubles rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.staging import ORDER_TIMES, stage_order_items, stage_orders
-from mercato.operators.warehouse import CALENDAR_END, CALENDAR_START, ORDER_COLUMNS, current_orders, fact_order_items, unique_items
+from mercato.functions import date_key
+from mercato.operators.staging import stage_order_items, stage_orders
+from mercato.operators.warehouse import CALENDAR_END, CALENDAR_START, ITEM_CHOICE, ORDER_CHOICE
 from mercato.sources.raw import RAW_COLUMNS, raw_schema
 from mercato.streaming import logs
 
-def _fields(**kinds: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
-
-
-#: The current row of an order, as staged.
-ORDER_STATE = _fields(
-    **dict.fromkeys(ORDER_COLUMNS[:3], T.StringType()), **dict.fromkeys(ORDER_TIMES, T.TimestampNTZType()), order_estimated_delivery_date=T.DateType()
-)
-#: One row for each item of an order, as staged.
-ITEM_STATE = _fields(
-    order_id=T.StringType(), order_item_id=T.DecimalType(3, 0), product_id=T.StringType(), seller_id=T.StringType(),
-    price=T.DecimalType(18, 2), freight_value=T.DecimalType(18, 2), shipping_limit_date=T.TimestampNTZType(),
+#: A version of an order (without item id) or of an item. From ``missing`` on, the columns are in the order that chooses the version.
+VERSION = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_item_id", T.DecimalType(3, 0)),
+        T.StructField("missing", T.IntegerType()),
+        T.StructField("order_status", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_purchase_timestamp", T.TimestampNTZType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("seller_id", T.StringType()),
+        T.StructField("price", T.DecimalType(18, 2)),
+    ]
 )
+VERSION_KEYS = ["order_id", "order_item_id"]
+#: Bits for each row of a batch in the table that tells which orders it touches (about one byte a row).
+BITS_PER_ROW = 8
+#: Batches of more rows do without that table, and read all orders in their buckets.
+MOST_MARKED = 50_000_000
 DELTA = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -56,18 +65,67 @@ def _key(d) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def contributions(current: DataFrame, items: DataFrame) -> DataFrame:
-    """What each order adds to its calendar month: ``year``, ``month``, ``value``.
+def versions(batch: DataFrame) -> DataFrame:
+    """The order and item versions among the raw rows of ``batch`` (tagged with their ``kind``)."""
+    orders = stage_orders(batch.where(F.col("kind") == "order").select(*RAW_COLUMNS["orders"]))
+    items = stage_order_items(batch.where(F.col("kind") == "item").select(*RAW_COLUMNS["order_items"]))
+    # Later columns of the choice decide only between versions that are equal in all that sales need.
+    orders = orders.select("order_id", F.expr(ORDER_CHOICE[0]).alias("missing"), *ORDER_CHOICE[1:4])
+    items = items.where(F.col("order_item_id").isNotNull()).select(*VERSION_KEYS, *ITEM_CHOICE[:3])
+    rows = orders.unionByName(items, allowMissingColumns=True).where(F.col("order_id").isNotNull())
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in VERSION.fields])
 
-    An order counts in monthly sales when it has at least one item fact row
-    and a purchase date inside the warehouse calendar.
+
+def _chosen(rows: DataFrame, **when: Column) -> DataFrame:
+    """The smallest version of every order and item among the rows that meet each condition, as a struct of that name."""
+    version = F.struct(*[c for c in VERSION.names if c not in VERSION_KEYS])
+    return rows.groupBy(*VERSION_KEYS).agg(*[F.min(F.when(c, version)).alias(name) for name, c in when.items()])
+
+
+def monthly_deltas(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What the versions ``arrived`` change in each month, given the ``earlier`` versions of their orders.
+
+    An order counts in monthly sales when it has an item and its current row
+    a purchase date inside the warehouse calendar. Other orders among the
+    earlier versions change nothing.
     """
-    facts = fact_order_items(items, current)
-    totals = facts.groupBy("order_id", "date_key").agg(F.sum("price").cast("decimal(18,2)").alias("value"))
-    dk = F.col("date_key")
-    return totals.where(dk.between(_key(CALENDAR_START), _key(CALENDAR_END))).select(
-        (dk / 10000).cast("int").alias("year"), ((dk / 100).cast("int") % 100).cast("int").alias("month"), "value"
+    rows = earlier.withColumn("_old", F.lit(True)).unionByName(arrived.withColumn("_old", F.lit(False)))
+    chosen = _chosen(rows, now=F.lit(True), before=F.col("_old"))
+    is_item = F.col("order_item_id").isNotNull()
+    totals = chosen.groupBy("order_id").agg(
+        *[
+            total.alias(f"{side}_{name}")
+            for side in ("now", "before")
+            for name, total in (
+                ("date", F.max(date_key(F.col(f"{side}.order_purchase_timestamp")))),
+                ("items", F.count(F.when(is_item & F.col(side).isNotNull(), 1))),
+                ("value", F.sum(f"{side}.price").cast("decimal(18,2)")),
+            )
+        ]
     )
+    sides = [
+        F.struct(*[F.col(f"{side}_{c}").alias(c) for c in ("date", "items", "value")], F.lit(sign).alias("sign"))
+        for side, sign in (("now", 1), ("before", -1))
+    ]
+    counted = totals.select(F.inline(F.array(*sides))).where((F.col("items") > 0) & F.col("date").between(_key(CALENDAR_START), _key(CALENDAR_END)))
+    return counted.groupBy((F.col("date") / 10000).cast("int").alias("year"), ((F.col("date") / 100).cast("int") % 100).cast("int").alias("month")).agg(
+        F.sum(F.coalesce("value", F.lit(0)) * F.col("sign")).cast("decimal(28,2)").alias("d_revenue"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("sign")).otherwise(0)).alias("d_valued"),
+        F.sum("sign").alias("d_orders"),
+    )
+
+
+def touching(rows: DataFrame, arrived: DataFrame, size: int) -> DataFrame:
+    """``rows`` without most of the orders that are not among the ``size`` rows ``arrived``, and without moving them.
+
+    Each arrived order sets the bit at its hash in a table that every task gets.
+    """
+    place = F.pmod(F.xxhash64("order_id"), F.lit(BITS_PER_ROW * max(size, 64)))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = arrived.groupBy(word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    found = rows.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    return found.where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
 class MonthlySalesSink:
@@ -77,63 +135,30 @@ class MonthlySalesSink:
         self.buckets = buckets
         self.compact_every = compact_every
         self.order_state = f"{root}/order_state"
-        self.item_state = f"{root}/item_state"
         self.delta_log = f"{root}/monthly_deltas"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("order_id").isNotNull()).persist()
-        try:
-            self._process(batch.sparkSession, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def earlier(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], touched: DataFrame, hit: list[int], batch_id: int) -> DataFrame:
-        """The state of the ``touched`` orders before this batch, from the buckets ``hit``."""
-        log = logs.read_compacted(spark, path, schema, bucketed=True, before=batch_id)
-        rows = log.where(F.col(logs.BUCKET).isin(hit)).join(touched, "order_id", "left_semi")
-        return logs.latest(rows, keys, [c for c in schema.names if c not in keys]).select(*schema.names)
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("order_id").distinct()
-        hit = logs.touched_buckets(touched, "order_id", self.buckets)
-        old_orders = self.earlier(spark, self.order_state, ORDER_STATE, ["order_id"], touched, hit, batch_id)
-        old_items = self.earlier(spark, self.item_state, ITEM_STATE, ["order_id", "order_item_id"], touched, hit, batch_id)
-        orders = stage_orders(batch.where(F.col("kind") == "order").select(*RAW_COLUMNS["orders"]))
-        items = stage_order_items(batch.where(F.col("kind") == "item").select(*RAW_COLUMNS["order_items"]))
-        # Both choose the smallest version, so the kept one stands for all that came before.
-        current = current_orders(old_orders.unionByName(orders)).select(*ORDER_STATE.names)
-        unique = unique_items(old_items.unionByName(items), ("shipping_limit_date",)).select(*ITEM_STATE.names)
-        logs.write_batch(current, self.order_state, batch_id, "order_id", self.buckets)
-        logs.write_batch(unique, self.item_state, batch_id, "order_id", self.buckets)
-
-        def written(path: str, schema: T.StructType) -> DataFrame:
-            return logs.read_log(spark, path, schema, bucketed=True).where(F.col(logs.BATCH) == batch_id).select(*schema.names)
-
-        def signed(df: DataFrame, sign: int) -> DataFrame:
-            return df.select(
-                "year",
-                "month",
-                (F.coalesce("value", F.lit(0)) * sign).alias("v"),
-                (F.col("value").isNotNull().cast("long") * sign).alias("n"),
-                F.lit(sign).cast("long").alias("c"),
-            )
-
-        new = contributions(written(self.order_state, ORDER_STATE), written(self.item_state, ITEM_STATE))
-        deltas = (
-            signed(new, 1)
-            .unionByName(signed(contributions(old_orders, old_items), -1))
-            .groupBy("year", "month")
-            .agg(
-                F.sum("v").cast("decimal(28,2)").alias("d_revenue"),
-                F.sum("n").alias("d_valued"),
-                F.sum("c").alias("d_orders"),
-            )
-        )
+        spark = batch.sparkSession
+        logs.write_batch(versions(batch), self.order_state, batch_id, "order_id", self.buckets)
+        arrived = logs.read_log(spark, self.order_state, VERSION, bucketed=True).where(F.col(logs.BATCH) == batch_id)
+        deltas = monthly_deltas(self.earlier(spark, arrived, batch_id), arrived.select(*VERSION.names))
         logs.write_batch(deltas, self.delta_log, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            logs.compact_latest(spark, self.order_state, ORDER_STATE, ["order_id"], batch_id, True, self.buckets)
-            logs.compact_latest(spark, self.item_state, ITEM_STATE, ["order_id", "order_item_id"], batch_id, True, self.buckets)
-            logs.compact_sums(spark, self.delta_log, DELTA, ["year", "month"], batch_id)
+            self.compact(spark, batch_id)
+
+    def earlier(self, spark: SparkSession, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The versions before this batch of all orders that ``arrived``, and of a few others, which change nothing."""
+        hit = [r[0] for r in arrived.select(logs.BUCKET).distinct().collect()]
+        rows = logs.read_compacted(spark, self.order_state, VERSION, bucketed=True, before=batch_id).where(F.col(logs.BUCKET).isin(hit))
+        size = arrived.count()
+        return touching(rows, arrived, size).select(*VERSION.names) if size <= MOST_MARKED else rows.select(*VERSION.names)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Snapshot the version that counts of every order and item, and the monthly sums, over batches up to ``upto``."""
+        rows = logs.read_compacted(spark, self.order_state, VERSION, bucketed=True, before=upto + 1)
+        counts = _chosen(rows, now=F.lit(True)).select(*VERSION_KEYS, "now.*")
+        logs.write_snapshot(counts.withColumn(logs.BUCKET, logs.bucket_of(F.col("order_id"), self.buckets)), self.order_state, upto)
+        logs.compact_sums(spark, self.delta_log, DELTA, ["year", "month"], upto)
 
 
 def tagged_stream(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:

@@ -157,3 +157,27 @@ def test_small_review_files_share_micro_batches(spark, tmp_path):
     got = sr.run_review_loader(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "out"))
     assert {r.review_id for r in got.collect()} == {f"r{i}" for i in range(30)}
     assert len(list((tmp_path / "out" / "loaded_files").glob("batch_id=*"))) == 1
+
+
+def test_large_batch_leaves_versions_of_other_orders_where_they_are(spark):
+    rows = spark.range(20000).select(F.concat(F.lit("o"), "id").alias("order_id"))
+    arrived = rows.where(F.substring("order_id", 2, 9).cast("int") % 20 == 0)
+    found = {r.order_id for r in ss.touching(rows, arrived, arrived.count()).collect()}
+    assert {f"o{i}" for i in range(0, 20000, 20)} <= found
+    assert len(found) < 6000
+
+
+def test_monthly_sales_log_holds_arrived_versions_only(spark, tmp_path):
+    order = lambda day, status: [("o1", "c", status, f"2018-0{day}-02 00:00:00", None, None, None, None)]
+    items = [("o1", str(i), "p", "s", None, "2.00", "0") for i in range(1, 6)]
+    sink = ss.MonthlySalesSink(str(tmp_path / "m"), compact_every=2)
+    as_orders = lambda rows: spark.createDataFrame(rows, raw_schema("orders"))
+    as_items = lambda rows: spark.createDataFrame(rows, raw_schema("order_items"))
+    sink(ss.tagged_stream(as_orders(order(3, "shipped")), as_items(items)), 0)
+    # A version with a smaller status moves the order to its own month, with all items that came before.
+    sink(ss.tagged_stream(as_orders(order(5, "delivered")), as_items([])), 1)
+    sink(ss.tagged_stream(as_orders(order(7, "unavailable")), as_items([("o1", "5", "a", "s", None, "1.00", "0")])), 2)
+    got = [(r.month, r.revenue, r.orders) for r in ss.read_monthly_sales(spark, str(tmp_path / "m")).collect()]
+    assert got == [(5, Decimal("9.00"), 1)]
+    log = spark.read.parquet(str(tmp_path / "m" / "order_state"))
+    assert sorted(r["count"] for r in log.groupBy("batch_id").count().collect()) == [1, 2, 6]
