@@ -140,6 +140,15 @@ def refresh_warehouse(
         )
     # Materialise the touched keys so the append below cannot change them.
     run = uuid.uuid4().hex
+
+    def keep(name: str, df: DataFrame | None) -> DataFrame | None:
+        """``df`` written once, as every merge reads its keys several times."""
+        if df is None:
+            return None
+        path = f"{scratch_root}/{run}/keys/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     saved: dict[str, DataFrame | None] = {}
     for name, df in (
         ("orders", orders),
@@ -149,12 +158,7 @@ def refresh_warehouse(
         ("products", product_ids),
         ("categories", categories),
     ):
-        if df is None:
-            saved[name] = None
-            continue
-        path = f"{scratch_root}/{run}/keys/{name}"
-        df.distinct().write.mode("overwrite").parquet(path)
-        saved[name] = spark.read.parquet(path)
+        saved[name] = keep(name, None if df is None else df.distinct())
 
     append_raw(raw_root, batch)
     layers = Layers(spark, raw_root)
@@ -179,11 +183,11 @@ def refresh_warehouse(
             parts.append(near.select(key))
         return _union(parts)
 
-    customers = touched_people(saved["customers"], layers.dim_customer, "customer_id", "customer_zip_code_prefix")
+    customers = keep("linked_customers", touched_people(saved["customers"], layers.dim_customer, "customer_id", "customer_zip_code_prefix"))
     if customers is not None:
         rebuilt = dw.link_customer_location(layers.dim_customer.join(customers, "customer_id", "left_semi"), locations)
         merge("dim_customer", customers, rebuilt)
-    sellers = touched_people(saved["sellers"], layers.dim_seller, "seller_id", "seller_zip_code_prefix")
+    sellers = keep("linked_sellers", touched_people(saved["sellers"], layers.dim_seller, "seller_id", "seller_zip_code_prefix"))
     if sellers is not None:
         rebuilt = dw.link_seller_location(layers.dim_seller.join(sellers, "seller_id", "left_semi"), locations)
         merge("dim_seller", sellers, rebuilt)
@@ -193,21 +197,21 @@ def refresh_warehouse(
         cats = saved["categories"].select(F.col("product_category_name").alias("_category"))
         raw_products = layers.raw("products")
         named = raw_products.join(cats, trim_space(raw_products["product_category_name"]) == cats["_category"], "left_semi")
-        products = _union([products, named.select("product_id").where(F.col("product_id").isNotNull())])
+        products = keep("named_products", _union([products, named.select("product_id").where(F.col("product_id").isNotNull())]))
     if products is not None:
         merge("dim_product", products, layers.dim_product.join(products, "product_id", "left_semi"))
 
     # Facts of touched orders, and of every order of a touched customer.
-    if saved["orders"] is not None:
-        current = layers.current_orders.join(saved["orders"], "order_id", "left_semi")
-        staged_items = layers.order_items.join(saved["orders"], "order_id", "left_semi")
-        merge("fact_order_items", saved["orders"], dw.fact_order_items(staged_items, current))
     fact_orders = saved["orders"]
     if saved["customers"] is not None:
         of_customers = layers.current_orders.join(saved["customers"], "customer_id", "left_semi").select("order_id")
-        fact_orders = _union([fact_orders, of_customers])
+        fact_orders = keep("fact_orders", _union([fact_orders, of_customers]))
     if fact_orders is not None:
-        current = layers.current_orders.join(fact_orders, "order_id", "left_semi")
+        # The current rows of these orders serve both facts.
+        current = keep("current_orders", layers.current_orders.join(fact_orders, "order_id", "left_semi"))
+        if saved["orders"] is not None:
+            staged_items = layers.order_items.join(saved["orders"], "order_id", "left_semi")
+            merge("fact_order_items", saved["orders"], dw.fact_order_items(staged_items, current))
         item_fact = read_table(spark, paths["fact_order_items"]).join(fact_orders, "order_id", "left_semi")
         reviews = layers.order_reviews.join(fact_orders, "order_id", "left_semi")
         people = read_table(spark, paths["dim_customer"])
