@@ -6,7 +6,7 @@ Several units of one product in an order count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.components import connected_components
@@ -21,12 +21,16 @@ def basket_rows(fact_items: DataFrame) -> DataFrame:
 def market_basket_pairs(fact_items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of different products held together by at least ``min_orders`` orders.
 
-    A pair can only reach ``min_orders`` if both of its products do, so
-    baskets are first cut to products bought in that many orders (the
-    a-priori rule) before pairing products within each order. Pairs are then
-    counted with a combining aggregation.
+    Orders with a single product hold no pair, so they go first. A pair can
+    only reach ``min_orders`` if both of its products do, so baskets are then
+    cut to products bought in that many of these orders (the a-priori rule)
+    before pairing products within each order. Pairs are then counted with a
+    combining aggregation.
     """
-    rows = basket_rows(fact_items)
+    items = fact_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition("order_id")
+    order = Window.partitionBy("order_id")
+    several = F.min("product_id").over(order) < F.max("product_id").over(order)
+    rows = saved(items.distinct().withColumn("_several", several).where("_several").select("order_id", "product_id"), "baskets")
     frequent = (
         rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders).select("product_id")
     )

@@ -50,25 +50,17 @@ def customer_lifetime_value(fact_orders: DataFrame) -> DataFrame:
 def retention_cohorts(fact_orders: DataFrame) -> DataFrame:
     """Active customers by month of first purchase and whole months since.
 
-    Orders reduce to distinct (customer, month) pairs first, so a heavy buyer
-    contributes at most one row per month.
+    Each task first reduces a customer's orders to the set of their months, so
+    a heavy buyer adds at most one short list to what moves.
     """
     ts = F.col("order_purchase_timestamp")
-    active = (
-        _people(fact_orders)
-        .where(ts.isNotNull())
-        .select("customer_unique_id", F.trunc(ts.cast("date"), "month").alias("month"))
-        .distinct()
-    )
-    cohorts = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    months = F.collect_set(F.trunc(ts.cast("date"), "month"))
+    active = _people(fact_orders).where(ts.isNotNull()).groupBy("customer_unique_id").agg(months.alias("months"))
+    active = active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     since = (
         (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     ).cast("int")
-    counts = (
-        active.join(cohorts, "customer_unique_id")
-        .groupBy("cohort_month", since.alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("active_customers"))
-    )
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
         Window.partitionBy("cohort_month")
     )

@@ -41,7 +41,8 @@ def top_sellers(fact_items: DataFrame, n: int = 10) -> DataFrame:
 
 def seller_orders(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Distinct (seller, order) pairs with the order's delivery and review measures."""
-    pairs = _selling(fact_items).select("seller_id", "order_id").distinct()
+    # Dealt out by order at once, the items need not move again to meet their order.
+    pairs = _selling(fact_items).select("seller_id", "order_id").repartition("order_id").distinct()
     measures = fact_orders.select("order_id", "delivery_days", "delivery_delay", "avg_review_score")
     return pairs.join(measures, "order_id")
 

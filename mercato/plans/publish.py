@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import jobs, reports
@@ -45,5 +46,13 @@ def publish_business_reports(spark: SparkSession, root: str, out_dir: str | None
     out = out_dir or stable_dir(spark, "published", root)
     jobs.build_warehouse(spark, root, f"{out}/warehouse")
     stored = StoredWarehouse(spark, f"{out}/warehouse")
-    counts = [(r.__name__, int(jobs.write_table(r(spark, stored), f"{out}/reports/{r.__name__}")["rows"])) for r in PUBLISHED]
+    # Most reports count by person or by order, so the stored facts are dealt out that way once for all of them.
+    kept = {"fact_orders": "customer_unique_id", "fact_order_items": "order_id"}
+    kept = {name: getattr(stored, name).repartition(key).persist(StorageLevel.MEMORY_AND_DISK) for name, key in kept.items()}
+    vars(stored).update(kept)
+    try:
+        counts = [(r.__name__, int(jobs.write_table(r(spark, stored), f"{out}/reports/{r.__name__}")["rows"])) for r in PUBLISHED]
+    finally:
+        for table in kept.values():
+            table.unpersist()
     return spark.createDataFrame(counts, "report_name string, rows bigint")

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from mercato.operators.sellers import seller_orders
 from mercato.plans import quality, reports
 from mercato.plans.layers import Layers
 
@@ -74,3 +75,22 @@ def test_order_fact_shuffles(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", old_aqe)
     assert plan.count("Scan parquet") == 4
     assert plan.count("Exchange") == 7
+
+
+def test_items_move_once_to_meet_their_orders(spark):
+    items = spark.createDataFrame([("s1", "o1"), ("s1", "o1"), ("s2", "o1")], "seller_id string, order_id string")
+    orders = spark.createDataFrame([("o1", 3, -1, 4.0)], "order_id string, delivery_days int, delivery_delay int, avg_review_score double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = seller_orders(items, orders)
+        assert _plan(pairs).count("Arguments: hashpartitioning(") == 2
+        assert sorted(r.seller_id for r in pairs.collect()) == ["s1", "s2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_deciding_column_is_packed_once(spark, small_dir):
+    plan = Layers(spark, small_dir).dim_customer._jdf.queryExecution().analyzed().toString()
+    packed = plan[plan.index("min(named_struct(") :].split("\n")[0]
+    assert packed.count("customer_city#") == 1
