@@ -4,7 +4,7 @@ A streaming sink that writes micro-batch ``N`` to its own folder
 ``<table>/batch_id=N`` with ``overwrite`` is idempotent: when Structured
 Streaming replays a batch after a failure, the replay replaces the same
 folder with the same rows. Readers see the union of all batch folders, with
-``batch_id`` as a column, and take the newest version of each key.
+``batch_id`` as a column, and tell from them what holds now.
 
 Rows inside a batch folder are partitioned by a hash bucket of the key, so a
 job that needs only some keys reads only their buckets (partition pruning).
@@ -54,12 +54,6 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType, bucketed: bo
         return spark.createDataFrame([], full)
 
 
-def latest(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest row of each key (highest ``batch_id``), without the log columns."""
-    newest = F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(c) for c in columns]))
-    return df.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in columns])
-
-
 SNAPSHOT = "upto"
 
 
@@ -101,28 +95,6 @@ def write_snapshot(rows: DataFrame, table: str, upto: int) -> None:
     rows.write.mode("overwrite").parquet(f"{snapshot_path(table)}/{SNAPSHOT}={upto}")
 
 
-def compact_latest(
-    spark: SparkSession,
-    table: str,
-    schema: T.StructType,
-    keys: list[str],
-    upto: int,
-    bucketed: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Snapshot the newest row of every key over batches up to ``upto``.
-
-    A bucketed log keeps its bucket column (a hash of the first key) in the
-    snapshot, so readers that prune by bucket still find snapshot rows.
-    """
-    rows = read_compacted(spark, table, schema, bucketed, before=upto + 1)
-    columns = [f.name for f in schema.fields if f.name not in keys]
-    snap = latest(rows, keys, columns)
-    if bucketed:
-        snap = snap.withColumn(BUCKET, bucket_of(F.col(keys[0]), buckets))
-    write_snapshot(snap, table, upto)
-
-
 def compact_sums(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], upto: int) -> None:
     """Snapshot the per-key sums of an additive log over batches up to ``upto``."""
     rows = read_compacted(spark, table, schema, before=upto + 1)

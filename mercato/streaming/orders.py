@@ -1,17 +1,20 @@
 """Keep a current-orders table up to date from a stream of raw order rows.
 
 The current row of an order is a minimum over all its versions (see
-``mercato.operators.warehouse.current_orders``), so it can be maintained as a
-streaming aggregation: Spark keeps one row per order id in its state store,
-checkpointed with the stream, and emits the orders that changed in each
-micro-batch. The sink appends those changes to a per-batch log; the table is
-the newest row per order id. A late, less complete version never wins,
-exact repeats change nothing, and a restart resumes from the checkpoint.
+``mercato.operators.warehouse.current_orders``), so it can be told from any
+earlier minimum and the versions that came later. The table is kept that way:
+each micro-batch writes its staged versions to its own folder, every few
+batches all versions so far are merged into a snapshot with one row per order
+id, and a reader merges the newest snapshot with the versions since. A late,
+less complete version never wins, exact repeats change nothing, and a restart
+resumes from the checkpoint: a replayed batch replaces its own folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mercato.operators.staging import stage_orders
 from mercato.operators.warehouse import ORDER_COLUMNS, current_orders
@@ -19,30 +22,13 @@ from mercato.streaming import logs
 from mercato.sources.raw import raw_schema
 
 
-def order_updates(raw_orders: DataFrame) -> DataFrame:
-    """Streaming current rows per order id from a stream of raw order rows."""
-    return current_orders(stage_orders(raw_orders))
+def order_versions(raw_orders: DataFrame) -> DataFrame:
+    """The staged versions among raw order rows, without those that name no order."""
+    return stage_orders(raw_orders).where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
 
 
-def current_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], raw_schema("orders"))
-    return current_orders(stage_orders(empty)).schema
-
-
-# State store that keeps state on local disk (with changelog checkpoints) instead of in the heap.
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-
-
-def prefer_disk_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already chose a provider.
-
-    The query keeps one row per order id; on the heap-backed default that
-    state must fit in executor memory, which it does not at warehouse scale.
-    """
-    if spark.conf.get(STATE_STORE_CONF, HEAP_PROVIDER) == HEAP_PROVIDER:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+def version_schema(spark: SparkSession) -> StructType:
+    return order_versions(spark.createDataFrame([], raw_schema("orders"))).schema
 
 
 def start_order_upserts(
@@ -55,32 +41,24 @@ def start_order_upserts(
 ):
     """Start the query that merges arriving order versions into ``table``.
 
-    With ``compact_every`` the table is snapshotted every that many batches,
-    so reading it costs the newest snapshot plus the batches since.
+    With ``compact_every`` the table is merged into a snapshot every that many
+    batches, so reading it costs the newest snapshot plus the batches since.
     """
     spark = raw_stream.sparkSession
-    prefer_disk_state(spark)
-    schema = current_schema(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        logs.write_batch(batch.select(*ORDER_COLUMNS), table, batch_id, key="order_id")
+        logs.write_batch(batch, table, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            logs.compact_latest(spark, table, schema, ["order_id"], batch_id, bucketed=True)
+            logs.write_snapshot(read_current_orders(spark, table, before=batch_id + 1), table, batch_id)
 
-    writer = (
-        order_updates(raw_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-    )
+    writer = order_versions(raw_stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained table: the newest row of every order id."""
-    log = logs.read_compacted(spark, table, current_schema(spark), bucketed=True)
-    return logs.latest(log, ["order_id"], list(ORDER_COLUMNS[1:])).select(*ORDER_COLUMNS)
+def read_current_orders(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The maintained table: the current row of every order id (over the batches below ``before``)."""
+    return current_orders(logs.read_compacted(spark, table, version_schema(spark), before=before))
 
 
 def run_order_upserts(

@@ -59,6 +59,18 @@ def test_order_upserts_equal_current_orders_across_restart(spark, odd_dir, tmp_p
     assert _rows(got) == _rows(expected)
 
 
+def test_order_upserts_merge_versions_without_stream_state(spark, tmp_path):
+    # Made up for the test: a full version comes before, between and after poorer ones, some of them repeated.
+    full = ("o1", "c", "delivered", "2018-01-02 00:00:00", "2018-01-02 01:00:00", None, None, None)
+    poor = ("o1", "c", "created", "2018-01-02 00:00:00", None, None, None, None)
+    other, nameless = ("o2", *poor[1:]), (None, *full[1:])
+    for i, rows in enumerate([[poor, other], [full, full, nameless], [poor], [other, poor]]):
+        spark.createDataFrame(rows, raw_schema("orders")).coalesce(1).write.parquet(str(tmp_path / f"landing/f{i}"))
+    got = so.run_order_upserts(spark, str(tmp_path / "landing/*"), str(tmp_path / "out"), compact_every=3)
+    assert sorted((r.order_id, r.order_status) for r in got.collect()) == [("o1", "delivered"), ("o2", "created")]
+    assert not (tmp_path / "out/checkpoints/current_orders/state").exists()
+
+
 def test_monthly_sales_stream_equals_batch(spark, odd_dir, tmp_path):
     o = str(tmp_path / "orders")
     i = str(tmp_path / "items")
